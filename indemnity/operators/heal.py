@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indemnity.operators.overlap import greatest_overlapping
-from indemnity.operators.quarantine import Split, attach, marker, split_by_key
+from indemnity.operators.quarantine import Split, attach, marker, split_by_key, split_flagged
 
 # Quarantine reasons, one per removal rule.
 REASONS = {
@@ -457,12 +457,12 @@ def heal(
     splits: list[Split] = []
 
     def removal(step: str, split: Split) -> DataFrame:
-        removed = materialize(split.removed, f"{step}_removed")
-        kept = materialize(split.kept, f"{step}_kept")
-        done = Split(kept, removed, split.table, split.reason)
+        # One materialised frame per step; kept and removed rows are two
+        # filters of it, so the rule's joins run once.
+        done = split_flagged(materialize(split.flagged, step), split.table, split.reason)
         splits.append(done)
-        touched[step] = removed
-        return kept
+        touched[step] = done.removed
+        return done.kept
 
     def repair(step: str, flagged: DataFrame) -> DataFrame:
         flagged = materialize(flagged, step)

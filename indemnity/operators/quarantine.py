@@ -46,6 +46,7 @@ class Split:
     removed: DataFrame
     table: str
     reason: str
+    flagged: DataFrame | None = None
 
     def quarantine(self) -> DataFrame:
         """The removed rows in quarantine form."""
@@ -108,4 +109,12 @@ def split_by_key(
     out = joined.withColumn("_removed", removed_flag)
     kept = out.where(~F.col("_removed")).select(*base_cols)
     removed = out.where(F.col("_removed")).select(*base_cols)
-    return Split(kept, removed, table, reason)
+    return Split(kept, removed, table, reason, out.select(*base_cols, "_removed"))
+
+
+def split_flagged(flagged: DataFrame, table: str, reason: str) -> Split:
+    """A ``Split`` from a frame carrying the boolean ``_removed`` column."""
+    cols = [c for c in flagged.columns if c != "_removed"]
+    kept = flagged.where(~F.col("_removed")).select(*cols)
+    removed = flagged.where(F.col("_removed")).select(*cols)
+    return Split(kept, removed, table, reason, flagged)

@@ -87,9 +87,16 @@ def report(spark: SparkSession, rows: list[tuple], schema: T.StructType = REPORT
 # ------------------------------------------------------------ ingest
 
 
-def parquet_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the ``.parquet`` entries directly inside ``folder``, in name order (not recursive)."""
-    return [name for name, _ in list_entries(spark, folder) if name.endswith(".parquet")]
+def parquet_files(spark: SparkSession, folder: str, tables=None) -> list[str]:
+    """Names of the ``.parquet`` entries directly inside ``folder``, in name order (not recursive).
+
+    With ``tables``, only the entries whose stem is one of them.
+    """
+    names = [name for name, _ in list_entries(spark, folder) if name.endswith(".parquet")]
+    if tables is not None:
+        wanted = set(tables)
+        names = [n for n in names if n[: -len(".parquet")] in wanted]
+    return names
 
 
 INGEST_SCHEMA = T.StructType(
@@ -102,7 +109,9 @@ INGEST_SCHEMA = T.StructType(
 )
 
 
-def ingest_directory(spark: SparkSession, source: str, dest: str, on_error: str = "raise") -> DataFrame:
+def ingest_directory(
+    spark: SparkSession, source: str, dest: str, on_error: str = "raise", tables=None
+) -> DataFrame:
     """Load every ``.parquet`` file of ``source`` as the table named by its stem under ``dest``.
 
     Files are taken in name order and written unchanged, each replacing
@@ -110,12 +119,12 @@ def ingest_directory(spark: SparkSession, source: str, dest: str, on_error: str
     first failing file stops the job (earlier files stay loaded) and the
     report is ``table_name, rows``; with ``on_error="skip"`` a failing file
     is reported as ``failed`` with its error, leaves its destination as it
-    was, and the job goes on.
+    was, and the job goes on. ``tables`` limits the load to those stems.
     """
     if on_error not in ("raise", "skip"):
         raise ValueError("on_error must be 'raise' or 'skip'")
     results = []
-    for name in parquet_files(spark, source):
+    for name in parquet_files(spark, source, tables):
         stem = name[: -len(".parquet")]
         try:
             df = spark.read.parquet(f"{source.rstrip('/')}/{name}")
@@ -144,14 +153,14 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+def profile_tables(spark: SparkSession, folder: str, tables=None) -> DataFrame:
     """Row count and column layout (position, name, type, nullability) of every Parquet file in ``folder``.
 
     A file that cannot be read gives one row with its error. The row
     count is a distributed count; only the schema travels to the driver.
     """
     rows = []
-    for name in parquet_files(spark, folder):
+    for name in parquet_files(spark, folder, tables):
         stem = name[: -len(".parquet")]
         try:
             df = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
