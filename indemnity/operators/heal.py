@@ -55,6 +55,10 @@ def _plus_year(day: Column) -> Column:
     return F.add_months(day, 12)
 
 
+def _identity(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 # ---------------------------------------------------------------- customers
 
 
@@ -180,7 +184,9 @@ def repair_policies(policies: DataFrame, as_of: dt.date | str | None = None) ->
     return repair_policies_flagged(policies, as_of).drop("_repaired")
 
 
-def overlapping_policy_ids(policies: DataFrame, active_status: str = ACTIVE_STATUS) -> DataFrame:
+def overlapping_policy_ids(
+    policies: DataFrame, active_status: str = ACTIVE_STATUS, stage=None
+) -> DataFrame:
     """Policy ids removed by the pair-ranking overlap rule, one row per (customer, id).
 
     Candidates are rows with the exact status and all of customer, id,
@@ -194,8 +200,11 @@ def overlapping_policy_ids(policies: DataFrame, active_status: str = ACTIVE_STAT
     No pair is ever materialised: "has a partner" comes from
     ``greatest_overlapping`` (a partner exists when the greatest
     overlapping id is above the row's own), and only the single first id
-    per customer needs its pairs counted, against that customer's rows.
+    per customer needs its pairs counted, against that customer's later
+    rows. ``stage(df, name)`` may materialise the partner flags, which
+    three branches of the plan read.
     """
+    stage = stage or _identity
     cand = policies.where(
         (F.col("status") == active_status)
         & F.col("customer_id").isNotNull()
@@ -206,18 +215,24 @@ def overlapping_policy_ids(policies: DataFrame, active_status: str = ACTIVE_STAT
         F.col("customer_id").alias("o"), F.col("policy_id").alias("p"), F.col("start_date").alias("s"), F.col("end_date").alias("e")
     )
     best = greatest_overlapping(cand, "o", "s", "e", "p")
-    with_partner = attach(cand, best, ["o", "s", "e"]).where(F.col("best") > F.col("p"))
+    flagged = stage(
+        attach(cand, best, ["o", "s", "e"]).select("o", "p", "s", "e", F.coalesce(F.col("best") > F.col("p"), F.lit(False)).alias("has")),
+        "overlap_partners",
+    )
+    partnered = flagged.where(F.col("has"))
 
     # The first pair's a-side per customer: earliest start, then smallest id.
-    first = with_partner.groupBy("o").agg(F.min(F.struct("s", "p")).alias("_f")).select("o", F.col("_f.p").alias("fp"))
+    first = partnered.groupBy("o").agg(F.min(F.struct("s", "p")).alias("_f")).select("o", F.col("_f.p").alias("fp"))
 
-    # Count the pairs whose a-side carries the first id (only 1 versus more matters).
+    # Count the pairs whose a-side carries the first id (only 1 versus more
+    # matters): the first id's periods against the customer's later rows.
+    near = flagged.join(first, "o").where(F.col("p") >= F.col("fp"))
     first_rows = (
-        cand.join(first.withColumnRenamed("fp", "p"), ["o", "p"])
+        near.where(F.col("p") == F.col("fp"))
         .groupBy("o", F.col("s").alias("rs"), F.col("e").alias("re"))
         .agg(F.count(F.lit(1)).alias("m"))
     )
-    later = cand.join(first, "o").where(F.col("p") > F.col("fp")).select("o", "s", "e")
+    later = near.where(F.col("p") > F.col("fp")).select("o", "s", "e")
     pairs = (
         later.join(first_rows, "o")
         .where((F.col("rs") <= F.col("e")) & (F.col("re") >= F.col("s")))
@@ -225,15 +240,15 @@ def overlapping_policy_ids(policies: DataFrame, active_status: str = ACTIVE_STAT
         .agg(F.sum("m").alias("pairs"))
     )
     spared = first.join(pairs, "o").where(F.col("pairs") == 1).select("o", F.col("fp").alias("p"), F.lit(True).alias("_spared"))
-    offending = with_partner.select("o", "p").distinct()
+    offending = partnered.select("o", "p").distinct()
     return attach(offending, spared, ["o", "p"]).where(F.col("_spared").isNull()).select(
         F.col("o").alias("customer_id"), F.col("p").alias("policy_id")
     )
 
 
-def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS) -> Split:
+def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS, stage=None) -> Split:
     """Quarantine overlapping active policies by the pair-ranking rule, removing by policy id."""
-    bad = marker(overlapping_policy_ids(policies, active_status).select("policy_id"), "_off")
+    bad = marker(overlapping_policy_ids(policies, active_status, stage).select("policy_id"), "_off")
     flagged = attach(policies, bad, ["policy_id"])
     return split_by_key(
         flagged, "policy_id", F.col("_off"), "policies", REASONS["overlapping_policies"], policies.columns
@@ -432,10 +447,6 @@ class Healed:
         return out
 
 
-def _identity(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
 def heal(
     customers: DataFrame,
     policies: DataFrame,
@@ -472,7 +483,7 @@ def heal(
     c = repair("repair_customers", repair_customers_flagged(customers))
     c = removal("dedupe_customers", dedupe_customers(c))
     p = repair("repair_policies", repair_policies_flagged(policies, as_of))
-    p = removal("overlapping_policies", overlapping_policies(p))
+    p = removal("overlapping_policies", overlapping_policies(p, stage=materialize))
     p = removal("orphan_policies", orphan_policies(p, c))
     k = repair("repair_claims", repair_claims_flagged(claims, p))
     k = removal("orphan_claims", orphan_claims(k, p))
