@@ -59,6 +59,12 @@ def _identity(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _checkpoint(df: DataFrame, name: str) -> DataFrame:
+    # A reliable checkpoint: written to the shared checkpoint folder, so it
+    # survives the loss of the executor that computed it.
+    return df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- customers
 
 
@@ -453,7 +459,7 @@ def heal(
     claims: DataFrame,
     payments: DataFrame,
     as_of: dt.date | str | None = None,
-    materialize=_identity,
+    materialize=None,
 ) -> Healed:
     """Run the ten heal steps in order, each on the result of the one before.
 
@@ -462,8 +468,13 @@ def heal(
     the surviving policies and claims. ``materialize(df, name)`` is called
     on every intermediate result; a pipeline passes a function that writes
     the frame and reads it back, so each later step starts from a short
-    plan and a lost executor recomputes one step, not the cascade.
+    plan and a lost executor recomputes one step, not the cascade. The
+    default checkpoints each step into the session's checkpoint folder.
+    Each step reads its input several times, so the cascade is never run
+    as one lazy plan.
     """
+    if materialize is None:
+        materialize = _checkpoint
     touched: dict[str, DataFrame] = {}
     splits: list[Split] = []
 
