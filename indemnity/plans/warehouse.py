@@ -126,6 +126,7 @@ def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of:
     outputs = dict(run.tables)
     outputs["quarantine"] = run.quarantine
     S.snapshot(spark, outputs, dest, label)
+    S.remove_own_folder(spark, f"{dest.rstrip('/')}/_work-{label}")
     published = S.latest_snapshot(spark, dest, label).tables
     return quality_scores({t: published[t] for t in MAIN_TABLES}, published["quarantine"]).select(
         "table_name", F.col("cleaned").alias("kept"), "quarantined"
@@ -210,6 +211,7 @@ def warehouse_run(
     outputs["policy_summary"] = M.policy_summary(run.tables["customers"], run.tables["policies"])
     outputs["claims_trends"] = M.claims_trends(run.tables["claims"])
     written = S.snapshot(spark, outputs, root, label)
+    S.remove_own_folder(spark, work)
     log.info("published warehouse label %s", label)
     return written.select("table_name", "rows")
 
