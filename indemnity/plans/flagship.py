@@ -17,6 +17,11 @@ from indemnity.plans.healing import EXTRACT_DATE
 from indemnity.plans.warehouse import heal_typed_folder
 
 
+def cleaned_top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the most premium after the full clean-up of ``folder``."""
+    return cleaned_top_customers(spark, folder)
+
+
 def cleaned_top_customers(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest total premium over the healed customers and policies."""
     run = heal_typed_folder(spark, folder, as_of)

@@ -272,3 +272,19 @@ def test_heal_cascade_invariants(spark, data_root):
     # Claims are removed after the claim repair, so amount and fraud flag may differ.
     untouched = [c for c in parsed.columns if c not in ("claim_amount", "fraud_flag")]
     assert parsed.select(untouched).exceptAll(typed["claims"].select(untouched)).count() == 0
+
+
+def test_overlap_rule_on_one_heavy_customer(spark):
+    # One customer owning most policies, many of them identical periods: the
+    # shape of a group scheme. The rule must not pair them all up.
+    rnd = random.Random(42)
+    rows = []
+    for i in range(400):
+        if i % 3 == 0:
+            start, end = D(2024, 1, 1), D(2024, 12, 31)
+        else:
+            start = D(2018, 1, 1) + dt.timedelta(days=rnd.randint(0, 2500))
+            end = start + dt.timedelta(days=rnd.randint(0, 700))
+        rows.append(_pol(f"{rnd.randint(1, 10**6):07d}", "group", start, end))
+    rows += [_pol(str(i), f"small{i % 7}", D(2020, 1, 1) + dt.timedelta(days=i * 40), D(2021, 1, 1)) for i in range(30)]
+    assert _removed_ids(spark, rows) == _brute_force_offenders(rows)

@@ -6,10 +6,24 @@ on the smallest tables and on the copy with NULLs and repeated keys.
 
 import pytest
 
-from indemnity.plans import basic, healing, loading, reporting, validation
+from indemnity.plans import (
+    basic,
+    cascade_sql,
+    flagship,
+    healing,
+    loading,
+    maintenance,
+    quality_reports,
+    reporting,
+    validation,
+    warehouse,
+)
 from tests.compare import assert_same
 
+# Jobs whose SQL sits in the same module.
 MODULES = (loading, validation, healing, reporting, basic)
+# Jobs over the heal cascade and operations, whose SQL restates the cascade in one place.
+CASCADE_JOBS = (warehouse, quality_reports, maintenance, flagship)
 
 
 def _pairs():
@@ -18,6 +32,10 @@ def _pairs():
         for name in dir(mod):
             if name.endswith("_job") and hasattr(mod, name[:-4].upper() + "_SQL"):
                 out.append(pytest.param(getattr(mod, name), getattr(mod, name[:-4].upper() + "_SQL"), id=name[:-4]))
+    for mod in CASCADE_JOBS:
+        for name in dir(mod):
+            if name.endswith("_job") and hasattr(cascade_sql, name[:-4].upper() + "_SQL"):
+                out.append(pytest.param(getattr(mod, name), getattr(cascade_sql, name[:-4].upper() + "_SQL"), id=name[:-4]))
     return out
 
 
@@ -25,7 +43,7 @@ PAIRS = _pairs()
 
 
 def test_pairs_found():
-    assert len(PAIRS) >= 55
+    assert len(PAIRS) >= 70
 
 
 @pytest.mark.parametrize("job, sql", PAIRS)
