@@ -27,7 +27,7 @@ from indemnity.operators.quarantine import QUARANTINE_SCHEMA
 from indemnity.plans.healing import EXTRACT_DATE
 from indemnity.session import scratch_path
 from indemnity.sources import storage as S
-from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed
+from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed, table_path
 
 log = logging.getLogger(__name__)
 
@@ -109,10 +109,27 @@ def run_heal(spark: SparkSession, typed: dict[str, DataFrame], as_of: dt.date, w
     return HealRun(healed, healed.tables, quarantine)
 
 
+_HEAL_RUNS: dict[tuple, HealRun] = {}
+
+
 def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> HealRun:
-    """Conform the main tables of a raw folder and heal them in a fresh run folder."""
-    typed = {t: read_typed(spark, folder, t) for t in MAIN_TABLES}
-    return run_heal(spark, typed, as_of, scratch_path(spark, "heal"))
+    """Conform the main tables of a raw folder and heal them in a fresh run folder.
+
+    Reports over the same extract reuse one staged heal within a Spark
+    application: the run is kept under a key of the folder, the run date
+    and the sizes and modification times of the four source files, so a
+    changed extract is healed again.
+    """
+    key = (
+        spark.sparkContext.applicationId,
+        folder,
+        as_of,
+        S.fingerprint(spark, [table_path(folder, t) for t in MAIN_TABLES]),
+    )
+    if key not in _HEAL_RUNS:
+        typed = {t: read_typed(spark, folder, t) for t in MAIN_TABLES}
+        _HEAL_RUNS[key] = run_heal(spark, typed, as_of, scratch_path(spark, "heal"))
+    return _HEAL_RUNS[key]
 
 
 def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of: dt.date, label: str | None = None) -> DataFrame:

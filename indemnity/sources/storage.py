@@ -42,6 +42,18 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return sorted((s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Sizes and modification times of the files under ``paths``: changes whenever the data does."""
+    out = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
+    return tuple(sorted(out))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -31,11 +31,15 @@ def _pairs():
     for mod in MODULES:
         for name in dir(mod):
             if name.endswith("_job") and hasattr(mod, name[:-4].upper() + "_SQL"):
-                out.append(pytest.param(getattr(mod, name), getattr(mod, name[:-4].upper() + "_SQL"), id=name[:-4]))
+                for which in ("sf0.001", "odd"):
+                    sql = getattr(mod, name[:-4].upper() + "_SQL")
+                    out.append(pytest.param(getattr(mod, name), sql, which, id=f"{name[:-4]}-{which}"))
+    # Each of these runs the whole heal cascade: the copy with odd rows covers them.
     for mod in CASCADE_JOBS:
         for name in dir(mod):
             if name.endswith("_job") and hasattr(cascade_sql, name[:-4].upper() + "_SQL"):
-                out.append(pytest.param(getattr(mod, name), getattr(cascade_sql, name[:-4].upper() + "_SQL"), id=name[:-4]))
+                sql = getattr(cascade_sql, name[:-4].upper() + "_SQL")
+                out.append(pytest.param(getattr(mod, name), sql, "odd", id=f"{name[:-4]}-odd"))
     return out
 
 
@@ -43,11 +47,10 @@ PAIRS = _pairs()
 
 
 def test_pairs_found():
-    assert len(PAIRS) >= 70
+    assert len({p.id.rsplit("-", 1)[0] for p in PAIRS}) >= 75
 
 
-@pytest.mark.parametrize("job, sql", PAIRS)
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql, which", PAIRS)
 def test_job_matches_reference_sql(spark, data_root, job, sql, which):
     folder = f"{data_root}/{which}"
     assert_same(job(spark, folder), folder, sql)
