@@ -71,3 +71,17 @@ def sql_query_job(spark: SparkSession, folder: str) -> DataFrame:
     tables["policy_summary"] = policy_summary(typed["customers"], typed["policies"])
     tables["claims_trends"] = claims_trends(typed["claims"])
     return S.run_sql(spark, tables, CLAIMS_SINCE_SQL, {"since": dt.date(2025, 1, 1)})
+
+
+_RAW_NAMES = ", ".join(f"'{t}'" for t in RAW_TABLES)
+
+PROFILE_TABLES_SQL = f"""
+WITH counts AS ({" UNION ALL ".join(f"SELECT '{t}' AS t, count(*) AS n FROM {t}" for t in RAW_TABLES)})
+SELECT c.table_name, counts.n::BIGINT AS row_count, c.ordinal_position::INTEGER AS position, c.column_name,
+    CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+        WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int'
+        WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(c.data_type) END AS data_type,
+    c.is_nullable = 'YES' AS nullable, NULL::VARCHAR AS error
+FROM information_schema.columns c JOIN counts ON counts.t = c.table_name
+WHERE c.table_name IN ({_RAW_NAMES})
+"""

@@ -21,7 +21,7 @@ from indemnity.plans import (
 from tests.compare import assert_same
 
 # Jobs whose SQL sits in the same module.
-MODULES = (loading, validation, healing, reporting, basic)
+MODULES = (loading, validation, healing, reporting, basic, maintenance)
 # Jobs over the heal cascade and operations, whose SQL restates the cascade in one place.
 CASCADE_JOBS = (warehouse, quality_reports, maintenance, flagship)
 
