@@ -486,14 +486,15 @@ def heal(
         touched[step] = done.removed
         return done.kept
 
-    def repair(step: str, flagged: DataFrame) -> DataFrame:
-        flagged = materialize(flagged, step)
+    def repair(step: str, flagged: DataFrame, stage: bool = True) -> DataFrame:
+        # A repair without a join is a projection: nothing to gain from staging it.
+        flagged = materialize(flagged, step) if stage else flagged
         touched[step] = flagged.where(F.col("_repaired"))
         return flagged.drop("_repaired")
 
     c = repair("repair_customers", repair_customers_flagged(customers))
     c = removal("dedupe_customers", dedupe_customers(c))
-    p = repair("repair_policies", repair_policies_flagged(policies, as_of))
+    p = repair("repair_policies", repair_policies_flagged(policies, as_of), stage=False)
     p = removal("overlapping_policies", overlapping_policies(p, stage=materialize))
     p = removal("orphan_policies", orphan_policies(p, c))
     k = repair("repair_claims", repair_claims_flagged(claims, p))

@@ -273,3 +273,30 @@ FROM (
 ) t
 """
 )
+
+
+REPAIR_CLAIMS_FIXPOINT_SQL = with_typed(
+    """
+SELECT claim_id, amt AS claim_amount, flag AS fraud_flag,
+    (SELECT coalesce(max(r), 0) FROM it WHERE r > 0 AND changed)::INTEGER AS rounds
+FROM it WHERE r = 6
+""",
+    (
+        "base",
+        """SELECT row_number() OVER () AS rid, k.claim_id, k.claim_amount AS amt, k.fraud_flag AS flag, k.delay_days,
+               k.adjusted_amount AS adj, pc.cov, pc.policy_id IS NOT NULL AS has
+           FROM typed_claims k LEFT JOIN (SELECT policy_id, min(coverage_amount) AS cov FROM typed_policies
+                                          WHERE policy_id IS NOT NULL GROUP BY policy_id) pc ON pc.policy_id = k.policy_id""",
+    ),
+    (
+        "it",
+        """SELECT 0 AS r, rid, claim_id, amt, flag, delay_days, adj, cov, has, false AS changed FROM base
+           UNION ALL
+           SELECT r + 1, rid, claim_id, new_amt, new_flag, delay_days, adj, cov, has,
+                  (new_amt IS DISTINCT FROM amt) OR (new_flag IS DISTINCT FROM flag)
+           FROM (SELECT *,
+                   CASE WHEN has AND amt <= 0 THEN abs(amt) WHEN has AND amt > cov THEN cov ELSE amt END AS new_amt,
+                   CASE WHEN has AND flag AND (delay_days <= 30 OR adj <= amt) THEN false ELSE flag END AS new_flag
+                 FROM it WHERE r < 6) step""",
+    ),
+).replace("WITH ", "WITH RECURSIVE ", 1)

@@ -218,7 +218,9 @@ def warehouse_run(
     label = label or _unique_label(spark, root)
     work = f"{root.rstrip('/')}/_work-{label}"
     stage = Stager(spark, f"{work}/typed")
-    typed = {t: stage(df, t) for t, df in conform_all(spark, source).items()}
+    # The main tables are read several times by the heal, so they are staged;
+    # the lookups are only published, and conform inside the final write.
+    typed = {t: stage(df, t) if t in MAIN_TABLES else df for t, df in conform_all(spark, source).items()}
     if gate:
         V.require_valid(V.validation_report(typed, as_of))
     run = run_heal(spark, typed, as_of, f"{work}/heal")
