@@ -20,24 +20,13 @@ from pyspark.sql import functions as F
 from indemnity.operators import heal as H
 from indemnity.plans.typed_sql import AS_OF, with_typed
 from indemnity.session import scratch_path
+from indemnity.sources.storage import Stager
 from indemnity.sources.tables import read_typed
 
 # Business date at which the date rules (future start, past renewal) are judged.
 EXTRACT_DATE = dt.date(2026, 1, 1)
 
 
-def _stager(spark: SparkSession, purpose: str):
-    """Materialises intermediate frames as tables in a fresh folder below the scratch root."""
-    folder = scratch_path(spark, purpose)
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    return stage
-
-
 def _typed(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     return [read_typed(spark, folder, t) for t in tables]
 
@@ -114,7 +103,7 @@ FROM typed_policies
 def overlapping_policies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Policies removed by the overlapping-active-policies rule, with the reason."""
     (policies,) = _typed(spark, folder, "policies")
-    split = H.overlapping_policies(policies, stage=_stager(spark, "overlap"))
+    split = H.overlapping_policies(policies, stage=Stager(spark, scratch_path(spark, "overlap")))
     return split.removed.select("policy_id", "customer_id", "start_date", F.lit(split.reason).alias("error_message"))
 
 

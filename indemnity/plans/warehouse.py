@@ -32,19 +32,6 @@ from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, rea
 log = logging.getLogger(__name__)
 
 
-class Stager:
-    """Writes intermediate frames under one run folder and reads them back."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        S.write_table(df, path)
-        return self.spark.read.parquet(path)
-
-
 def _unique_label(spark: SparkSession, root: str) -> str:
     label = S.new_label()
     if S.path_exists(spark, f"{root.rstrip('/')}/{label}"):
@@ -103,7 +90,7 @@ class HealRun:
 
 def run_heal(spark: SparkSession, typed: dict[str, DataFrame], as_of: dt.date, work: str) -> HealRun:
     """Heal the four typed main tables, staging every step under ``work``."""
-    stage = Stager(spark, work)
+    stage = S.Stager(spark, work)
     healed = H.heal(typed["customers"], typed["policies"], typed["claims"], typed["payments"], as_of, stage)
     quarantine = stage(healed.quarantine(), "quarantine")
     return HealRun(healed, healed.tables, quarantine)
@@ -217,7 +204,7 @@ def warehouse_run(
     """
     label = label or _unique_label(spark, root)
     work = f"{root.rstrip('/')}/_work-{label}"
-    stage = Stager(spark, f"{work}/typed")
+    stage = S.Stager(spark, f"{work}/typed")
     # The main tables are read several times by the heal, so they are staged;
     # the lookups are only published, and conform inside the final write.
     typed = {t: stage(df, t) if t in MAIN_TABLES else df for t, df in conform_all(spark, source).items()}

@@ -98,6 +98,24 @@ def write_and_count(df: DataFrame, path: str, partition_by: list[str] | None = N
     return int(obs.get["rows"])
 
 
+class Stager:
+    """Materialises intermediate frames as Parquet tables under one folder and reads them back.
+
+    Passed as ``materialize``/``stage`` to multi-step operators, it cuts
+    each step's plan to a scan of its written input, so later steps plan
+    quickly and a lost executor recomputes one step only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        write_table(df, path)
+        return self.spark.read.parquet(path)
+
+
 def report(spark: SparkSession, rows: list[tuple], schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
     """A small report DataFrame (one row per table) from driver-side results."""
     return spark.createDataFrame(rows, schema)
