@@ -38,8 +38,10 @@ _FRACTIONAL = (T.FloatType, T.DoubleType)
 def _iso_to_timestamp(text: Column) -> Column:
     # A cast from ISO text to TIMESTAMP_NTZ involves no time zone, so a
     # wall-clock time inside a daylight-saving gap is kept as written.
-    # try_cast turns impossible dates or times (30 February, 25:00) into NULL.
-    return text.try_cast(T.TimestampNTZType())
+    # try_cast turns impossible dates or times (30 February, 25:00) into NULL;
+    # a year 0000 does not exist in the calendar either.
+    ts = text.try_cast(T.TimestampNTZType())
+    return F.when(F.year(ts) >= 1, ts)
 
 
 def as_timestamp(col: Column, source: T.DataType) -> Column:

@@ -13,6 +13,10 @@ AS_OF = "DATE '2026-01-01'"
 
 
 def _date(col: str) -> str:
+    return _real_year(_date_raw(col))
+
+
+def _date_raw(col: str) -> str:
     t = f"trim({col})"
     return f"""(CASE
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d')
@@ -23,7 +27,16 @@ def _date(col: str) -> str:
     END)::DATE"""
 
 
+def _real_year(expr: str) -> str:
+    # No calendar has a year 0000.
+    return f"(CASE WHEN year({expr}) >= 1 THEN {expr} END)"
+
+
 def _timestamp(col: str) -> str:
+    return _real_year(_timestamp_raw(col))
+
+
+def _timestamp_raw(col: str) -> str:
     t = f"trim({col})"
     return f"""(CASE
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN TRY_CAST({t} AS TIMESTAMP)
