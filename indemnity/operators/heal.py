@@ -232,7 +232,7 @@ def overlapping_policy_ids(
 
     # Count the pairs whose a-side carries the first id (only 1 versus more
     # matters): the first id's periods against the customer's later rows.
-    near = flagged.join(first, "o").where(F.col("p") >= F.col("fp"))
+    near = attach(flagged, first, ["o"], how="inner").where(F.col("p") >= F.col("fp"))
     first_rows = (
         near.where(F.col("p") == F.col("fp"))
         .groupBy("o", F.col("s").alias("rs"), F.col("e").alias("re"))
@@ -240,14 +240,14 @@ def overlapping_policy_ids(
     )
     later = near.where(F.col("p") > F.col("fp")).select("o", "s", "e")
     pairs = (
-        later.join(first_rows, "o")
+        attach(later, first_rows, ["o"], how="inner")
         .where((F.col("rs") <= F.col("e")) & (F.col("re") >= F.col("s")))
         .groupBy("o")
         .agg(F.sum("m").alias("pairs"))
     )
     spared = first.join(pairs, "o").where(F.col("pairs") == 1).select("o", F.col("fp").alias("p"), F.lit(True).alias("_spared"))
     offending = partnered.select("o", "p").distinct()
-    return attach(offending, spared, ["o", "p"]).where(F.col("_spared").isNull()).select(
+    return attach(offending, spared, ["o", "p"], hot_key_rows=None).where(F.col("_spared").isNull()).select(
         F.col("o").alias("customer_id"), F.col("p").alias("policy_id")
     )
 
