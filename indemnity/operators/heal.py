@@ -55,10 +55,6 @@ def _plus_year(day: Column) -> Column:
     return F.add_months(day, 12)
 
 
-def _identity(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
 def _checkpoint(df: DataFrame, name: str) -> DataFrame:
     # A reliable checkpoint: written to the shared checkpoint folder, so it
     # survives the loss of the executor that computed it.
@@ -207,10 +203,10 @@ def overlapping_policy_ids(
     ``greatest_overlapping`` (a partner exists when the greatest
     overlapping id is above the row's own), and only the single first id
     per customer needs its pairs counted, against that customer's later
-    rows. ``stage(df, name)`` may materialise the partner flags, which
-    three branches of the plan read.
+    rows. ``stage(df, name)`` materialises the partner flags, which three
+    branches of the plan read; the default is a reliable checkpoint.
     """
-    stage = stage or _identity
+    stage = stage or _checkpoint
     cand = policies.where(
         (F.col("status") == active_status)
         & F.col("customer_id").isNotNull()

@@ -70,12 +70,12 @@ def empty_quarantine(spark) -> DataFrame:
     return spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
-# A key with more rows than this is joined through a broadcast instead of a
-# shuffle partition of its own. There are at most rows / HOT_KEY_ROWS such keys.
+# A key with more rows than this is spread over several join tasks, one per
+# HOT_KEY_ROWS rows. There are at most rows / HOT_KEY_ROWS such keys.
 HOT_KEY_ROWS = 1_000_000
 # Hot keys are found on a fixed-seed sample of this fraction of the rows; a
-# key near the threshold that the sample misses or adds only changes which
-# join path its rows take, never the result.
+# key near the threshold that the sample misses or adds only changes how its
+# rows are spread, never the result.
 HOT_KEY_SAMPLE = 0.01
 
 
@@ -84,41 +84,46 @@ def attach(
 ) -> DataFrame:
     """Join ``lookup`` to ``df`` on equal keys, keeping ``df``'s columns first.
 
-    ``lookup`` must hold at most one row per key, so the join never
+    ``lookup`` should hold at most one row per key, so the join never
     multiplies rows of ``df``; NULL keys never match.
 
     A single key may own a large share of ``df`` (a group customer, a
     master policy, a burst of repeated rows). A shuffle join would send all
     of that key's rows to one task, and adaptive execution cannot split the
     partition when ``lookup`` is itself an aggregate. So the keys of ``df``
-    with more than ``hot_key_rows`` rows are found by a partial aggregate of
-    a small fixed-seed sample,
-    their rows are joined to a broadcast of just those keys' lookup rows
-    (at most one per key, and at most ``rows / hot_key_rows`` keys), and the
-    other rows take the ordinary shuffle join.
+    with more than ``hot_key_rows`` rows are found on a small fixed-seed
+    sample and salted: each of their rows draws one of ``n`` salts (``n``
+    sized so a salt holds about ``hot_key_rows`` rows) and their lookup row
+    is repeated once per salt, so the one shuffle join spreads the key over
+    ``n`` tasks. The repeated lookup rows number at most
+    ``rows / hot_key_rows`` plus the hot keys. With ``hot_key_rows=None``
+    the caller vouches for few rows per key and gets a plain join.
     """
     extra = [c for c in lookup.columns if c not in on]
     if hot_key_rows is None:
-        # The caller knows ``df`` holds few rows per key: a plain join.
         return df.join(lookup, on=on, how=how).select(*df.columns, *extra)
     not_null = None
     for c in on:
         not_null = F.col(c).isNotNull() if not_null is None else not_null & F.col(c).isNotNull()
+    threshold = hot_key_rows * HOT_KEY_SAMPLE
     hot = (
         df.where(not_null)
         .select(*on)
         .sample(fraction=HOT_KEY_SAMPLE, seed=17)
         .groupBy(*on)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows * HOT_KEY_SAMPLE)
-        .select(*on, F.lit(True).alias("_hot"))
+        .agg(F.count(F.lit(1)).alias("_seen"))
+        .where(F.col("_seen") > threshold)
+        .select(*on, F.ceil(F.col("_seen") / F.lit(threshold)).cast("int").alias("_salts"))
     )
-    tagged = df.join(F.broadcast(hot), on=on, how="left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    cold = tagged.where(~is_hot).drop("_hot").join(lookup, on=on, how=how)
-    hot_lookup = lookup.join(F.broadcast(hot.drop("_hot")), on=on, how="left_semi")
-    warm = tagged.where(is_hot).drop("_hot").join(F.broadcast(hot_lookup), on=on, how=how)
-    return cold.select(*df.columns, *extra).unionByName(warm.select(*df.columns, *extra))
+    # ``hot`` has at most rows / hot_key_rows entries: a proven broadcast bound.
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    rows = df.join(F.broadcast(hot), on=on, how="left").withColumn(
+        "_salt", F.floor(F.rand(seed=29) * salts).cast("int")
+    )
+    keyed = lookup.join(F.broadcast(hot), on=on, how="left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return rows.join(keyed, on=[*on, "_salt"], how=how).select(*df.columns, *extra)
 
 
 def marker(keys: DataFrame, name: str) -> DataFrame:
