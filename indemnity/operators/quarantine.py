@@ -73,10 +73,6 @@ def empty_quarantine(spark) -> DataFrame:
 # A key with more rows than this is spread over several join tasks, one per
 # HOT_KEY_ROWS rows. There are at most rows / HOT_KEY_ROWS such keys.
 HOT_KEY_ROWS = 1_000_000
-# Hot keys are found on a fixed-seed sample of this fraction of the rows; a
-# key near the threshold that the sample misses or adds only changes how its
-# rows are spread, never the result.
-HOT_KEY_SAMPLE = 0.01
 
 
 def attach(
@@ -88,16 +84,19 @@ def attach(
     multiplies rows of ``df``; NULL keys never match.
 
     A single key may own a large share of ``df`` (a group customer, a
-    master policy, a burst of repeated rows). A shuffle join would send all
-    of that key's rows to one task, and adaptive execution cannot split the
-    partition when ``lookup`` is itself an aggregate. So the keys of ``df``
-    with more than ``hot_key_rows`` rows are found on a small fixed-seed
-    sample and salted: each of their rows draws one of ``n`` salts (``n``
-    sized so a salt holds about ``hot_key_rows`` rows) and their lookup row
-    is repeated once per salt, so the one shuffle join spreads the key over
-    ``n`` tasks. The repeated lookup rows number at most
-    ``rows / hot_key_rows`` plus the hot keys. With ``hot_key_rows=None``
-    the caller vouches for few rows per key and gets a plain join.
+    master policy). A shuffle join would send all of that key's rows to one
+    task, and adaptive execution cannot split the partition when ``lookup``
+    is itself an aggregate. So the keys of ``df`` with more than
+    ``hot_key_rows`` rows are counted (partial aggregation keeps this to a
+    few rows per key and partition) and salted: each of their rows gets one
+    of ``n`` salts from a hash of its content (``n`` sized so a salt holds
+    about ``hot_key_rows`` rows) and their lookup row is repeated once per
+    salt, so the one shuffle join spreads the key over ``n`` tasks. Counts
+    and salts depend only on the data, never on row order, so a retried
+    task routes every row as before. The repeated lookup rows number at
+    most ``rows / hot_key_rows`` plus the hot keys. With
+    ``hot_key_rows=None`` the caller vouches for few rows per key and gets
+    a plain join.
     """
     extra = [c for c in lookup.columns if c not in on]
     if hot_key_rows is None:
@@ -105,20 +104,17 @@ def attach(
     not_null = None
     for c in on:
         not_null = F.col(c).isNotNull() if not_null is None else not_null & F.col(c).isNotNull()
-    threshold = hot_key_rows * HOT_KEY_SAMPLE
     hot = (
         df.where(not_null)
-        .select(*on)
-        .sample(fraction=HOT_KEY_SAMPLE, seed=17)
         .groupBy(*on)
         .agg(F.count(F.lit(1)).alias("_seen"))
-        .where(F.col("_seen") > threshold)
-        .select(*on, F.ceil(F.col("_seen") / F.lit(threshold)).cast("int").alias("_salts"))
+        .where(F.col("_seen") > hot_key_rows)
+        .select(*on, F.ceil(F.col("_seen") / F.lit(hot_key_rows)).cast("int").alias("_salts"))
     )
     # ``hot`` has at most rows / hot_key_rows entries: a proven broadcast bound.
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     rows = df.join(F.broadcast(hot), on=on, how="left").withColumn(
-        "_salt", F.floor(F.rand(seed=29) * salts).cast("int")
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), salts).cast("int")
     )
     keyed = lookup.join(F.broadcast(hot), on=on, how="left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
