@@ -73,6 +73,9 @@ def empty_quarantine(spark) -> DataFrame:
 # A key with more rows than this is spread over several join tasks, one per
 # HOT_KEY_ROWS rows. There are at most rows / HOT_KEY_ROWS such keys.
 HOT_KEY_ROWS = 1_000_000
+# Hot keys are counted on the rows whose content hash falls in one of this
+# many buckets: a sample that depends only on the data, not on row order.
+HOT_KEY_SAMPLE_BUCKETS = 100
 
 
 def attach(
@@ -87,8 +90,8 @@ def attach(
     master policy). A shuffle join would send all of that key's rows to one
     task, and adaptive execution cannot split the partition when ``lookup``
     is itself an aggregate. So the keys of ``df`` with more than
-    ``hot_key_rows`` rows are counted (partial aggregation keeps this to a
-    few rows per key and partition) and salted: each of their rows gets one
+    ``hot_key_rows`` rows are counted on a sample chosen by content hash
+    (one row in ``HOT_KEY_SAMPLE_BUCKETS``) and salted: each of their rows gets one
     of ``n`` salts from a hash of its content (``n`` sized so a salt holds
     about ``hot_key_rows`` rows) and their lookup row is repeated once per
     salt, so the one shuffle join spreads the key over ``n`` tasks. Counts
@@ -104,18 +107,19 @@ def attach(
     not_null = None
     for c in on:
         not_null = F.col(c).isNotNull() if not_null is None else not_null & F.col(c).isNotNull()
+    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    per_sampled_row = float(HOT_KEY_SAMPLE_BUCKETS)
+    threshold = hot_key_rows / per_sampled_row
     hot = (
-        df.where(not_null)
+        df.where(not_null & (F.pmod(content, F.lit(HOT_KEY_SAMPLE_BUCKETS)) == 0))
         .groupBy(*on)
         .agg(F.count(F.lit(1)).alias("_seen"))
-        .where(F.col("_seen") > hot_key_rows)
-        .select(*on, F.ceil(F.col("_seen") / F.lit(hot_key_rows)).cast("int").alias("_salts"))
+        .where(F.col("_seen") > threshold)
+        .select(*on, F.ceil(F.col("_seen") / F.lit(threshold)).cast("int").alias("_salts"))
     )
     # ``hot`` has at most rows / hot_key_rows entries: a proven broadcast bound.
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    rows = df.join(F.broadcast(hot), on=on, how="left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), salts).cast("int")
-    )
+    rows = df.join(F.broadcast(hot), on=on, how="left").withColumn("_salt", F.pmod(content, salts).cast("int"))
     keyed = lookup.join(F.broadcast(hot), on=on, how="left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )

@@ -34,7 +34,7 @@ def test_hot_key_join_matches_plain_join(spark):
 
 
 def test_hot_key_inner_join_multiplies_like_a_join(spark):
-    df = spark.createDataFrame([("a", 1)] * 5000 + [("b", 2)], "k string, v int")
+    df = spark.createDataFrame([("a", i) for i in range(5000)] + [("b", -1)], "k string, v int")
     lookup = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "k string, w string")
     got = attach(df, lookup, ["k"], how="inner", hot_key_rows=10)
     assert sorted(r.w for r in got.collect()) == ["x"] * 5000 + ["y"] * 5000
