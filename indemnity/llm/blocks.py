@@ -13,8 +13,6 @@ per query and reuses that exchange.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,11 +65,11 @@ def joined(column, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
-def answers(bucket: pa.Table, level: int, found: np.ndarray, item_bytes: int) -> pa.Table:
-    """``found`` (one byte per key, in the order of the bucket's rows) as one answer per block."""
-    sizes = np.array([len(k) for k in bucket.column("keys").to_pylist()], dtype=np.int64) // item_bytes
+def answers(bucket: pa.Table, level: int, found: np.ndarray, key_bytes: int) -> pa.Table:
+    """``found`` (one item per key, in the order of the bucket's rows) as one answer per block."""
+    sizes = np.array([len(k) for k in bucket.column("keys").to_pylist()], dtype=np.int64) // key_bytes * found.itemsize
     ends = np.cumsum(sizes)
-    raw = found.astype(np.uint8).tobytes()
+    raw = found.tobytes()
     return pa.table(
         {
             "block": bucket.column("block"),
@@ -82,10 +80,10 @@ def answers(bucket: pa.Table, level: int, found: np.ndarray, item_bytes: int) ->
     )
 
 
-def answer_of(replies: pa.Table, level: int) -> np.ndarray:
+def answer_of(replies: pa.Table, level: int, dtype=np.uint8) -> np.ndarray:
     """A level's answers for one block, in the order of its keys."""
     mine = replies.filter(pc.equal(replies.column("level"), level)).sort_by("bucket")
-    return joined(mine.column("found"), np.uint8)
+    return joined(mine.column("found"), dtype)
 
 
 def frequency_class(counts: np.ndarray) -> np.ndarray:
@@ -109,8 +107,3 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct values, the place of each value among them, and 16-bit counts."""
     distinct, place, counts = np.unique(values, return_inverse=True, return_counts=True)
     return distinct, place, np.minimum(counts, 65535).astype(np.uint16)
-
-
-def slices(table: pa.Table, rows: int = 2000) -> Iterator[pa.Table]:
-    for at in range(0, len(table), rows):
-        yield table.slice(at, rows)

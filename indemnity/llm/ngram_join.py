@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from indemnity.llm import blocks as B
 from indemnity.llm.common import fresh, read_table, staged
 from indemnity.llm.components import components
-from indemnity.llm.text_arrays import hashed_words, scramble, stretches
+from indemnity.llm.text_arrays import hashed_words, portions, scramble, stretches
 
 SHINGLE = 5
 PERCENT = 75
@@ -53,7 +53,7 @@ def _sets(size: int):
     """Size and identity (a hash of the set) of each row's shingles."""
 
     def describe(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole)):
             owner, hashes = _shingles(batch.column("text"), size)
             n = np.bincount(owner, minlength=len(batch))
             sums = np.zeros(len(hashes) + 1, dtype=np.uint64)

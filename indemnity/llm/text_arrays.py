@@ -8,6 +8,7 @@ words' hashes gives the hash of every window of consecutive words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,6 +87,15 @@ def texts_bytes(texts) -> tuple[np.ndarray, np.ndarray]:
     return raw[borders[0] : borders[-1]], borders - borders[0]
 
 
+def portions(batch: pa.RecordBatch, column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part has at most ``most`` bytes of text, or a single row."""
+    borders, start = texts_bytes(batch.column(column))[1], 0
+    while start < len(batch):
+        end = max(int(np.searchsorted(borders, borders[start] + most, side="right")) - 1, start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def word_borders(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word; no word reaches over a text's border."""
     n = len(raw)
