@@ -16,6 +16,7 @@ import numpy as np
 HIDDEN = 16
 STEPS = 32  # per window
 LANES = 512
+LEAST_WINDOWS = 64
 RATE = 0.01
 
 
@@ -56,9 +57,13 @@ class Lanes:
 
 
 def in_lanes(classes: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int = LANES) -> Lanes:
-    """Deal documents (``classes[borders[i]:borders[i+1]]``, each ending with class ``end``) to lanes of like length."""
+    """Deal documents (``classes[borders[i]:borders[i+1]]``, each ending with class ``end``) to lanes of like length.
+
+    Few tokens make fewer lanes, not shorter ones, so training always takes
+    many steps.
+    """
     sizes = np.diff(borders)
-    n = int(min(lanes, max(1, -(-sizes.sum() // max(sizes.max(initial=1), 1)))))
+    n = int(min(lanes, max(1, sizes.sum() // max(sizes.max(initial=1), LEAST_WINDOWS * STEPS))))
     heap = [(0, i) for i in range(n)]
     lane, first = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
     for doc in np.argsort(-sizes, kind="stable"):

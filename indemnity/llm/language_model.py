@@ -146,9 +146,14 @@ def _average(team: pa.Table) -> pa.Table:
     return pa.table([team.column("team")[:1].combine_chunks(), pa.array([int(tokens.sum())]), mean], names=team.column_names)
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """The network's parameters after one pass over ``row_key, text``; at most 64 sets of them reach the driver."""
-    flat = gru.pack_parameters(gru.new_parameters(CLASSES))
+def train(texts: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
+    """The network's parameters after one pass over ``row_key, text``; at most 64 sets of them reach the driver.
+
+    The network starts from the classes' frequencies.
+    """
+    start = gru.new_parameters(CLASSES)
+    start["bias"] = np.log((class_tokens + 0.5) / (class_tokens + 0.5).sum()).astype(np.float32)
+    flat = gru.pack_parameters(start)
     early = F.pmod("row_key", F.lit(4)) == 0
     for some in (texts.where(early), texts.where(~early)):
         learned = staged(some.mapInArrow(_learn(flat), LEARNED), "learned")
@@ -194,7 +199,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     class_sizes = np.log10(tokens + 0.5 * (distinct + 1))
     base = float(np.log10(tokens.sum() + 0.5 * (distinct.sum() + 1)))
 
-    parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"))
+    parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"), tokens)
     scored = keyed.select("doc_id", "held_out", "row_key", "text")
     scores = scored.select("row_key", "text").mapInArrow(_score(parameters, class_sizes), "row_key long, log_classes double")
     per_text = known.where("row_key is not null").dropDuplicates(["row_key"])

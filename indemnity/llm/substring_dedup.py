@@ -25,9 +25,9 @@ RESULT = "doc_id long, n_words long, n_removed long, kept string"
 
 
 def level_lengths(window: int, shortest: int = SHORTEST) -> list[int]:
-    """Window lengths from short to ``window``, each at most twice the one before."""
+    """Two or more window lengths from short to ``window``, each at most twice the one before."""
     out = [window]
-    while out[0] // 2 >= shortest:
+    while len(out) < 2 or out[0] // 2 >= shortest:
         out.insert(0, (out[0] + 1) // 2)
     return out
 

@@ -22,6 +22,7 @@ GRAMS = (3, 4)
 MAX_LABELLED = 5000
 STEPS = 25
 RATE = 0.5
+FIRST_SQUARE = 1e-4  # holds back n-grams that only a few URLs have
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 RULES = [
@@ -92,7 +93,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED, steps: int = STEPS)
         return UrlModel([0.0] * BUCKETS, -5.0)
     if positive in (0, n):
         return UrlModel([0.0] * BUCKETS, 5.0 if positive else -5.0)
-    model, squares = UrlModel([0.0] * BUCKETS, 0.0), [1e-12] * BUCKETS
+    model, squares = UrlModel([0.0] * BUCKETS, 0.0), [FIRST_SQUARE] * BUCKETS
     for _ in range(steps):  # each step moves every weight by its own rate, smaller the more it has moved
         share = F.when(F.col("y") == 1, 0.5 / positive).otherwise(0.5 / (n - positive))
         error = share * (model.blocked(F.col("g")) - F.col("y")) / F.sqrt(F.size("g"))

@@ -39,8 +39,8 @@ def sort_key(url: str | None) -> str:
     """``com,example,www)/path?query`` for ``http://www.example.com/path?query``; empty for NULL."""
     if url is None:
         return ""
-    host, rest = re.fullmatch(r"(?:.*?://)?([^/?#]*)(.*)", url, re.S).groups()
-    return (",".join(reversed(host.lower().split("."))) + ")" + rest).replace("\n", "%0A").replace("\t", "%09")
+    host, rest = re.fullmatch(r"(?:.*?://)?([^/?#]*)(.*)", _header(url)).groups()
+    return (",".join(reversed(host.lower().split("."))) + ")" + rest).replace("\t", "%09")
 
 
 def _member(data: bytes) -> bytes:
@@ -55,6 +55,7 @@ def _member(data: bytes) -> bytes:
 
 
 def _header(value: str) -> str:
+    """``value`` on one line; a URL with line breaks keeps them in escaped form."""
     return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
