@@ -161,7 +161,7 @@ def linked_sets(segments: DataFrame, percent: int = PERCENT) -> DataFrame:
             one, two = (open_groups.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root")]) for s in "ab")
             pairs = one.join(two, "gram").where("node_a < node_b and root_a != root_b")
             pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
-        pairs = staged(pairs.where(_could_match(PERCENT)).distinct(), "pairs")
+        pairs = staged(pairs.where(_could_match(percent)).distinct(), "pairs")
         found = staged(_alike(pairs, segments, percent), "alike")
         links = found if links is None else links.unionByName(found)
         roots = components(links)

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+PIECE_BYTES = 1 << 20  # hashed at a time, as that takes some 40 times the memory of the text
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -111,10 +112,20 @@ def word_borders(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
 
 
+def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    out, at = np.empty(len(starts), dtype=np.uint64), 0
+    while at < len(starts):
+        low = starts[at]
+        to = max(int(np.searchsorted(ends, low + PIECE_BYTES, side="right")), at + 1)
+        out[at:to] = stretches(raw[low : ends[to - 1]], starts[at:to] - low, ends[at:to] - low)
+        at = to
+    return out
+
+
 def hashed_words(texts, lower: bool = False) -> Words:
     """Hashes of the words of an Arrow string array, with A-Z lower-cased on request."""
     raw, borders = texts_bytes(texts)
     starts, ends = word_borders(raw, borders)
     if lower:
         raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
-    return Words(stretches(raw, starts, ends), np.searchsorted(starts, borders))
+    return Words(_word_hashes(raw, starts, ends), np.searchsorted(starts, borders))
