@@ -9,9 +9,12 @@ work of many tasks.
 Which pairs are worth counting follows from the frequencies. Two sets that
 are alike enough share an n-gram among the rarest of each, and a set with too
 many n-grams of its own has no partner at all. Within the group of sets that
-share a rare n-gram, all are first compared with one leader. Sets found in
-one component need no further comparison, and only pairs across components
-are then counted one by one. This finds the same components as all pairs.
+share a rare n-gram, all are first compared with one leader, the set with the
+fewest n-grams of its own. Sets found in one component need no further
+comparison, and only pairs across components are then counted one by one. A
+pair is left out early if its sets' profiles (how many shared n-grams fall in
+each of 64 buckets) allow too small an overlap. This finds the same
+components as all pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from indemnity.llm.text_arrays import hashed_words, portions, scramble, stretche
 SHINGLE = 5
 PERCENT = 75
 FRAGMENTS = 8
-LEADER_TURNS = 3
+LEADER_TURNS = 2
+PROFILE = 64
 NAMES = -1
 
 
@@ -87,11 +91,14 @@ def _ask(buckets: int, size: int):
     return ask
 
 
-SEGMENT = "row_key long, n long, fragment int, grams array<long>, rare array<long>"
+SEGMENT = "row_key long, n long, fragment int, grams array<long>, rare array<long>, profile array<int>"
 
 
 def _segments(size: int, percent: int, fragments: int):
-    """Cut the sets that can have a partner into fragments; ``rare`` are the n-grams a partner must share one of."""
+    """Cut the sets that can have a partner into fragments; ``rare`` are the n-grams a partner must share one of.
+
+    Rows with rare n-grams carry the set's profile.
+    """
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = _chosen(block, replies)
@@ -101,6 +108,8 @@ def _segments(size: int, percent: int, fragments: int):
         shared = frequency > 0
         owner, hashes, frequency = owner[shared], hashes[shared], frequency[shared]
         common = np.bincount(owner, minlength=len(block))
+        buckets = (hashes & np.uint64(PROFILE - 1)).astype(np.int64)
+        profiles = np.bincount(owner * PROFILE + buckets, minlength=len(block) * PROFILE).reshape(-1, PROFILE)
         needed = -(-percent * n // 100)  # of its n-grams a set must share with a partner at least
         prefix = common - needed + 1  # of the shared ones, as all others are rarer
         order = np.lexsort((hashes, frequency, owner))
@@ -114,6 +123,8 @@ def _segments(size: int, percent: int, fragments: int):
         new = np.flatnonzero(np.diff(place, prepend=-1)) if len(place) else np.zeros(0, dtype=np.int64)
         borders = np.append(new, len(place)).astype(np.int32)
         rare_borders = np.append(0, np.cumsum(rare))[borders].astype(np.int32)
+        with_rare = np.diff(rare_borders) > 0
+        profile_borders = np.append(0, np.cumsum(with_rare * PROFILE)).astype(np.int32)
         signed = hashes.view(np.int64)
         keys = block.column("row_key").to_numpy()
         return pa.table(
@@ -123,6 +134,7 @@ def _segments(size: int, percent: int, fragments: int):
                 "fragment": pa.array(part[new].astype(np.int32)),
                 "grams": pa.ListArray.from_arrays(borders, signed),
                 "rare": pa.ListArray.from_arrays(rare_borders, signed[rare]),
+                "profile": pa.ListArray.from_arrays(profile_borders, profiles[owner[new][with_rare]].astype(np.int32).ravel()),
             }
         )
 
@@ -140,35 +152,45 @@ def _alike(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 
 def _could_match(percent: int):
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    """Whether two sets' sizes and profiles leave room for enough overlap."""
+    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & ((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
 
 
 def linked_sets(segments: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, root`` for every set with a partner."""
-    postings = segments.select(F.explode("rare").alias("gram"), F.col("row_key").alias("node"), "n").withColumn("root", F.col("node"))
+    shared = F.aggregate("profile", F.lit(0), lambda total, x: total + x)
+    postings = segments.where(F.size("rare") > 0).select(
+        F.explode("rare").alias("gram"), F.col("row_key").alias("node"), "n", "profile",
+        (1 - shared / F.col("n")).alias("own"), F.col("row_key").alias("root"),
+    )
     postings, links, roots = staged(postings, "postings"), None, None
     for turn in range(LEADER_TURNS + 1):
+        last = turn == LEADER_TURNS
+        order = [F.xxhash64("node", F.lit(turn)).alias("h")]
+        order = [F.col("own"), *order] if last or turn == 0 else order
         groups = postings.groupBy("gram").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "n", "root")).alias("leader"),
+            F.min(F.struct(*order, "node", "n", "root", "profile")).alias("leader"),
             F.min("root").alias("low"), F.max("root").alias("high"),
         )
-        groups = staged(groups.where("low != high").select("gram", "leader"), "leaders")
-        if turn < LEADER_TURNS:
-            led = postings.join(groups, "gram").where("root != leader.root")
-            pairs = led.select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
-        else:
-            open_groups = postings.join(groups.select("gram"), "gram", "left_semi")
-            one, two = (open_groups.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root")]) for s in "ab")
-            pairs = one.join(two, "gram").where("node_a < node_b and root_a != root_b")
-            pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b")
-        pairs = staged(pairs.where(_could_match(percent)).distinct(), "pairs")
+        groups = staged(groups.where("low != high").select("gram", "leader.node", "leader.n", "leader.root", "leader.profile"), "leaders")
+        one = groups.toDF("gram", "a", "n_a", "root_a", "profile_a")
+        two = postings.select("gram", "node", "n", "root", "profile").toDF("gram", "b", "n_b", "root_b", "profile_b")
+        if last:  # whoever isn't in the leader's component meets the whole group
+            leaders = groups.select("gram", F.col("root").alias("main"))
+            two = two.join(leaders, "gram").where("root_b != main")
+            one = postings.select("gram", "node", "n", "root", "profile").toDF(*one.columns)
+        pairs = one.join(two, "gram").where(F.col("root_a") != F.col("root_b"))
+        pairs = pairs.where("root_a = main or a < b") if last else pairs
+        pairs = staged(pairs.where(_could_match(percent)).select("a", "b", "n_a", "n_b").distinct(), "pairs")
         found = staged(_alike(pairs, segments, percent), "alike")
         links = found if links is None else links.unionByName(found)
         roots = components(links)
-        if turn < LEADER_TURNS:
+        if not last:
             named = roots.withColumnRenamed("root", "new_root")
-            postings = postings.join(named, "node", "left").select("gram", "node", "n", F.coalesce("new_root", "node").alias("root"))
-            postings = staged(postings, "postings")
+            moved = postings.join(named, "node", "left").withColumn("root", F.coalesce("new_root", "node"))
+            postings = staged(moved.select(*postings.columns), "postings")
     return roots
 
 
