@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indemnity.operators.overlap import greatest_overlapping
-from indemnity.operators.quarantine import Split, attach, marker, split_by_key, split_flagged
+from indemnity.operators.quarantine import Split, attach, marker, split_by_key
+from indemnity.session import stored
 
 # Quarantine reasons, one per removal rule.
 REASONS = {
@@ -55,12 +56,6 @@ def _plus_year(day: Column) -> Column:
     return F.add_months(day, 12)
 
 
-def _checkpoint(df: DataFrame, name: str) -> DataFrame:
-    # A reliable checkpoint: written to the shared checkpoint folder, so it
-    # survives the loss of the executor that computed it.
-    return df.checkpoint(eager=True)
-
-
 # ---------------------------------------------------------------- customers
 
 
@@ -82,7 +77,7 @@ def customer_faults(customers: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.bool_or("_e").alias("_id_e"), F.bool_or("_r").alias("_id_r"), F.bool_or("_l").alias("_id_l"))
     )
-    joined = attach(own, by_id, ["customer_id"])
+    joined = attach(own, stored(by_id, "faults"), ["customer_id"])
     null_id = F.col("customer_id").isNull()
     return joined.select(
         *customers.columns,
@@ -142,7 +137,7 @@ def dedupe_customers(customers: DataFrame) -> Split:
     first = per_rank.groupBy("email").agg(
         F.min("_rank").alias("_first"), F.min_by("_n", "_rank").alias("_first_n")
     )
-    joined = attach(ranked, first, ["email"])
+    joined = attach(ranked, stored(first, "first_by_email"), ["email"])
     at_first = F.col("_rank") == F.col("_first")
     offends_keyed = F.col("email").isNotNull() & (~at_first | (F.col("_first_n") > 1))
     # Ties at the first rank share the id; with a NULL id one of them is
@@ -187,7 +182,7 @@ def repair_policies(policies: DataFrame, as_of: dt.date | str | None = None) ->
 
 
 def overlapping_policy_ids(
-    policies: DataFrame, active_status: str = ACTIVE_STATUS, stage=None
+    policies: DataFrame, active_status: str = ACTIVE_STATUS
 ) -> DataFrame:
     """Policy ids removed by the pair-ranking overlap rule, one row per (customer, id).
 
@@ -203,10 +198,9 @@ def overlapping_policy_ids(
     ``greatest_overlapping`` (a partner exists when the greatest
     overlapping id is above the row's own), and only the single first id
     per customer needs its pairs counted, against that customer's later
-    rows. ``stage(df, name)`` materialises the partner flags, which three
-    branches of the plan read; the default is a reliable checkpoint.
+    rows. The partner flags are stored, as three branches of the plan read
+    them.
     """
-    stage = stage or _checkpoint
     cand = policies.where(
         (F.col("status") == active_status)
         & F.col("customer_id").isNotNull()
@@ -217,8 +211,8 @@ def overlapping_policy_ids(
         F.col("customer_id").alias("o"), F.col("policy_id").alias("p"), F.col("start_date").alias("s"), F.col("end_date").alias("e")
     )
     best = greatest_overlapping(cand, "o", "s", "e", "p")
-    flagged = stage(
-        attach(cand, best, ["o", "s", "e"]).select("o", "p", "s", "e", F.coalesce(F.col("best") > F.col("p"), F.lit(False)).alias("has")),
+    flagged = stored(
+        attach(cand, stored(best, "overlap_best"), ["o", "s", "e"]).select("o", "p", "s", "e", F.coalesce(F.col("best") > F.col("p"), F.lit(False)).alias("has")),
         "overlap_partners",
     )
     partnered = flagged.where(F.col("has"))
@@ -228,7 +222,7 @@ def overlapping_policy_ids(
 
     # Count the pairs whose a-side carries the first id (only 1 versus more
     # matters): the first id's periods against the customer's later rows.
-    near = attach(flagged, first, ["o"], how="inner").where(F.col("p") >= F.col("fp"))
+    near = attach(flagged, stored(first, "overlap_first"), ["o"], how="inner").where(F.col("p") >= F.col("fp"))
     first_rows = (
         near.where(F.col("p") == F.col("fp"))
         .groupBy("o", F.col("s").alias("rs"), F.col("e").alias("re"))
@@ -236,22 +230,22 @@ def overlapping_policy_ids(
     )
     later = near.where(F.col("p") > F.col("fp")).select("o", "s", "e")
     pairs = (
-        attach(later, first_rows, ["o"], how="inner")
+        attach(later, stored(first_rows, "overlap_periods"), ["o"], how="inner")
         .where((F.col("rs") <= F.col("e")) & (F.col("re") >= F.col("s")))
         .groupBy("o")
         .agg(F.sum("m").alias("pairs"))
     )
     spared = first.join(pairs, "o").where(F.col("pairs") == 1).select("o", F.col("fp").alias("p"), F.lit(True).alias("_spared"))
     offending = partnered.select("o", "p").distinct()
-    return attach(offending, spared, ["o", "p"], hot_key_rows=None).where(F.col("_spared").isNull()).select(
+    return attach(offending, spared, ["o", "p"]).where(F.col("_spared").isNull()).select(
         F.col("o").alias("customer_id"), F.col("p").alias("policy_id")
     )
 
 
-def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS, stage=None) -> Split:
+def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS) -> Split:
     """Quarantine overlapping active policies by the pair-ranking rule, removing by policy id."""
-    bad = marker(overlapping_policy_ids(policies, active_status, stage).select("policy_id"), "_off")
-    flagged = attach(policies, bad, ["policy_id"])
+    bad = marker(overlapping_policy_ids(policies, active_status).select("policy_id"), "_off")
+    flagged = attach(policies, stored(bad, "overlapping"), ["policy_id"])
     return split_by_key(
         flagged, "policy_id", F.col("_off"), "policies", REASONS["overlapping_policies"], policies.columns
     )
@@ -260,7 +254,7 @@ def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS
 def orphan_policies(policies: DataFrame, customers: DataFrame) -> Split:
     """Quarantine policies whose customer id matches no customer (a NULL id never matches)."""
     known = marker(customers.select("customer_id"), "_known")
-    flagged = attach(policies, known, ["customer_id"])
+    flagged = attach(policies, stored(known, "customers"), ["customer_id"])
     return split_by_key(
         flagged, "policy_id", F.col("_known").isNull(), "policies", REASONS["orphan_policies"], policies.columns
     )
@@ -299,7 +293,7 @@ def repair_claims_with_cover(claims: DataFrame, cover: DataFrame) -> DataFrame:
 
 
 def repair_claims_flagged(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    return repair_claims_with_cover(claims, claim_cover(policies)).drop("_changed")
+    return repair_claims_with_cover(claims, stored(claim_cover(policies), "cover")).drop("_changed")
 
 
 def repair_claims_until_stable(claims: DataFrame, policies: DataFrame, max_rounds: int = 10) -> tuple[DataFrame, int]:
@@ -311,7 +305,7 @@ def repair_claims_until_stable(claims: DataFrame, policies: DataFrame, max_round
     within three passes and fraud flags only ever clear, so the loop ends;
     ``max_rounds`` only guards against a broken rule.
     """
-    cover = claim_cover(policies).checkpoint()
+    cover = stored(claim_cover(policies), "cover")
     current = claims
     rounds = 0
     for _ in range(max_rounds):
@@ -340,7 +334,7 @@ def repair_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 def orphan_claims(claims: DataFrame, policies: DataFrame) -> Split:
     """Quarantine claims whose policy id matches no policy."""
     known = marker(policies.select("policy_id"), "_known")
-    flagged = attach(claims, known, ["policy_id"])
+    flagged = attach(claims, stored(known, "policies"), ["policy_id"])
     return split_by_key(flagged, "claim_id", F.col("_known").isNull(), "claims", REASONS["orphan_claims"], claims.columns)
 
 
@@ -367,7 +361,7 @@ def claims_outside_period(claims: DataFrame, policies: DataFrame) -> Split:
         .distinct()
         .withColumn("_inside", F.lit(True))
     )
-    flagged = attach(claims, inside, ["policy_id", "claim_date"])
+    flagged = attach(claims, stored(inside, "inside"), ["policy_id", "claim_date"])
     return split_by_key(
         flagged, "claim_id", F.col("_inside").isNull(), "claims", REASONS["claims_outside_period"], claims.columns
     )
@@ -383,7 +377,7 @@ def invalid_payments(payments: DataFrame, policies: DataFrame, claims: DataFrame
     """
     live = marker(policies.where(F.col("status") != CANCELLED_STATUS).select("policy_id"), "_live")
     known = marker(claims.select("claim_id"), "_claim")
-    flagged = attach(attach(payments, live, ["policy_id"]), known, ["claim_id"])
+    flagged = attach(attach(payments, stored(live, "live_policies"), ["policy_id"]), stored(known, "claims"), ["claim_id"])
     offends = F.col("_live").isNull() | F.col("_claim").isNull()
     return split_by_key(flagged, "payment_id", offends, "payments", REASONS["invalid_payments"], payments.columns)
 
@@ -395,7 +389,7 @@ def repair_payments_flagged(payments: DataFrame, claims: DataFrame) -> DataFrame
         .agg(F.max("resolved_date").alias("_res"))
         .withColumn("_has_claim", F.lit(True))
     )
-    j = attach(payments, resolved, ["claim_id"])
+    j = attach(payments, stored(resolved, "resolved"), ["claim_id"])
     has = F.coalesce(F.col("_has_claim"), F.lit(False))
     midnight = F.col("_res").cast(T.TimestampNTZType())
     early = F.col("transaction_date") < midnight
@@ -455,43 +449,32 @@ def heal(
     claims: DataFrame,
     payments: DataFrame,
     as_of: dt.date | str | None = None,
-    materialize=None,
 ) -> Healed:
     """Run the ten heal steps in order, each on the result of the one before.
 
     Removals cascade: policies are checked against the surviving
     customers, claims against the surviving policies, payments against
-    the surviving policies and claims. ``materialize(df, name)`` is called
-    on every intermediate result; a pipeline passes a function that writes
-    the frame and reads it back, so each later step starts from a short
-    plan and a lost executor recomputes one step, not the cascade. The
-    default checkpoints each step into the session's checkpoint folder.
-    Each step reads its input several times, so the cascade is never run
-    as one lazy plan.
+    the surviving policies and claims. Steps hand on what they found (ids,
+    covers, dates) as small stored tables and read only the columns their
+    rule needs. The full rows are joined to these findings when the healed
+    tables are written, once each.
     """
-    if materialize is None:
-        materialize = _checkpoint
     touched: dict[str, DataFrame] = {}
     splits: list[Split] = []
 
     def removal(step: str, split: Split) -> DataFrame:
-        # One materialised frame per step; kept and removed rows are two
-        # filters of it, so the rule's joins run once.
-        done = split_flagged(materialize(split.flagged, step), split.table, split.reason)
-        splits.append(done)
-        touched[step] = done.removed
-        return done.kept
-
-    def repair(step: str, flagged: DataFrame, stage: bool = True) -> DataFrame:
-        # A repair without a join is a projection: nothing to gain from staging it.
-        flagged = materialize(flagged, step) if stage else flagged
+        splits.append(split)
+        touched[step] = split.removed
+        return split.kept
+
+    def repair(step: str, flagged: DataFrame) -> DataFrame:
         touched[step] = flagged.where(F.col("_repaired"))
         return flagged.drop("_repaired")
 
     c = repair("repair_customers", repair_customers_flagged(customers))
     c = removal("dedupe_customers", dedupe_customers(c))
-    p = repair("repair_policies", repair_policies_flagged(policies, as_of), stage=False)
-    p = removal("overlapping_policies", overlapping_policies(p, stage=materialize))
+    p = repair("repair_policies", repair_policies_flagged(policies, as_of))
+    p = removal("overlapping_policies", overlapping_policies(p))
     p = removal("orphan_policies", orphan_policies(p, c))
     k = repair("repair_claims", repair_claims_flagged(claims, p))
     k = removal("orphan_claims", orphan_claims(k, p))

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indemnity.session import stored
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -46,7 +48,6 @@ class Split:
     removed: DataFrame
     table: str
     reason: str
-    flagged: DataFrame | None = None
 
     def quarantine(self) -> DataFrame:
         """The removed rows in quarantine form."""
@@ -70,60 +71,17 @@ def empty_quarantine(spark) -> DataFrame:
     return spark.createDataFrame([], QUARANTINE_SCHEMA)
 
 
-# A key with more rows than this is spread over several join tasks, one per
-# HOT_KEY_ROWS rows. There are at most rows / HOT_KEY_ROWS such keys.
-HOT_KEY_ROWS = 1_000_000
-# Hot keys are counted on the rows whose content hash falls in one of this
-# many buckets: a sample that depends only on the data, not on row order.
-HOT_KEY_SAMPLE_BUCKETS = 100
-
-
-def attach(
-    df: DataFrame, lookup: DataFrame, on: list[str], how: str = "left", hot_key_rows: int | None = HOT_KEY_ROWS
-) -> DataFrame:
+def attach(df: DataFrame, lookup: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``df`` on equal keys, keeping ``df``'s columns first.
 
     ``lookup`` should hold at most one row per key, so the join never
-    multiplies rows of ``df``; NULL keys never match.
-
-    A single key may own a large share of ``df`` (a group customer, a
-    master policy). A shuffle join would send all of that key's rows to one
-    task, and adaptive execution cannot split the partition when ``lookup``
-    is itself an aggregate. So the keys of ``df`` with more than
-    ``hot_key_rows`` rows are counted on a sample chosen by content hash
-    (one row in ``HOT_KEY_SAMPLE_BUCKETS``) and salted: each of their rows gets one
-    of ``n`` salts from a hash of its content (``n`` sized so a salt holds
-    about ``hot_key_rows`` rows) and their lookup row is repeated once per
-    salt, so the one shuffle join spreads the key over ``n`` tasks. Counts
-    and salts depend only on the data, never on row order, so a retried
-    task routes every row as before. The repeated lookup rows number at
-    most ``rows / hot_key_rows`` plus the hot keys. With
-    ``hot_key_rows=None`` the caller vouches for few rows per key and gets
-    a plain join.
+    multiplies rows of ``df``; NULL keys never match. Where one key may own a
+    large share of ``df`` (a group customer, a master policy, missing ids),
+    pass a ``stored`` lookup: adaptive execution splits such a key only if
+    both sides come from plain scans.
     """
     extra = [c for c in lookup.columns if c not in on]
-    if hot_key_rows is None:
-        return df.join(lookup, on=on, how=how).select(*df.columns, *extra)
-    not_null = None
-    for c in on:
-        not_null = F.col(c).isNotNull() if not_null is None else not_null & F.col(c).isNotNull()
-    content = F.xxhash64(*[F.col(c) for c in df.columns])
-    per_sampled_row = float(HOT_KEY_SAMPLE_BUCKETS)
-    threshold = hot_key_rows / per_sampled_row
-    hot = (
-        df.where(not_null & (F.pmod(content, F.lit(HOT_KEY_SAMPLE_BUCKETS)) == 0))
-        .groupBy(*on)
-        .agg(F.count(F.lit(1)).alias("_seen"))
-        .where(F.col("_seen") > threshold)
-        .select(*on, F.ceil(F.col("_seen") / F.lit(threshold)).cast("int").alias("_salts"))
-    )
-    # ``hot`` has at most rows / hot_key_rows entries: a proven broadcast bound.
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    rows = df.join(F.broadcast(hot), on=on, how="left").withColumn("_salt", F.pmod(content, salts).cast("int"))
-    keyed = lookup.join(F.broadcast(hot), on=on, how="left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return rows.join(keyed, on=[*on, "_salt"], how=how).select(*df.columns, *extra)
+    return df.join(lookup, on=on, how=how).select(*df.columns, *extra)
 
 
 def marker(keys: DataFrame, name: str) -> DataFrame:
@@ -142,25 +100,17 @@ def split_by_key(
 
     ``offends`` is evaluated on ``flagged``; a NULL result counts as not
     offending. Rows with a NULL key are removed only when they offend.
-    The offending keys are reduced to distinct values before the join back,
-    and each key occurs once on the build side, so a heavily repeated key
-    cannot multiply rows. ``columns`` are the table's own columns; helper
+    The offending keys are found on the few columns the rule needs, written
+    as distinct values and joined back, so a heavily repeated key cannot
+    multiply rows and the full rows are read once. ``columns`` are the table's own columns; helper
     columns of ``flagged`` beyond them are dropped from both outputs.
     """
     base_cols = list(columns) if columns is not None else list(flagged.columns)
     with_flag = flagged.withColumn(_OFFENDS, F.coalesce(offends, F.lit(False)))
-    bad_keys = marker(with_flag.where(F.col(_OFFENDS)).select(key), _HIT)
+    bad_keys = stored(marker(with_flag.where(F.col(_OFFENDS)).select(key), _HIT), "offending")
     joined = attach(with_flag, bad_keys, [key])
     removed_flag = F.coalesce(F.col(_HIT), F.lit(False)) | (F.col(key).isNull() & F.col(_OFFENDS))
     out = joined.withColumn("_removed", removed_flag)
     kept = out.where(~F.col("_removed")).select(*base_cols)
     removed = out.where(F.col("_removed")).select(*base_cols)
-    return Split(kept, removed, table, reason, out.select(*base_cols, "_removed"))
-
-
-def split_flagged(flagged: DataFrame, table: str, reason: str) -> Split:
-    """A ``Split`` from a frame carrying the boolean ``_removed`` column."""
-    cols = [c for c in flagged.columns if c != "_removed"]
-    kept = flagged.where(~F.col("_removed")).select(*cols)
-    removed = flagged.where(F.col("_removed")).select(*cols)
-    return Split(kept, removed, table, reason, flagged)
+    return Split(kept, removed, table, reason)

@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indemnity.session import stored
+
 
 def equal_width_histogram(values: DataFrame, column: str, bins: int, count_name: str = "customers") -> DataFrame:
     """Counts in ``bins`` equal-width bins over ``[min, max]`` of a column, NULLs dropped.
@@ -72,6 +74,7 @@ def exact_median_value(values: DataFrame, column: str) -> float | None:
     With an even count it is the mean of the two middle values.
     """
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    v = stored(v, "median")  # read by every pass
     n = v.count()
     if n == 0:
         return None

@@ -9,11 +9,15 @@ others in a single ten-row report.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indemnity.operators.quarantine import attach, marker
+from indemnity.session import stored
+
+log = logging.getLogger(__name__)
 
 # Address pattern for customer emails; the end anchor admits no trailing newline.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
@@ -87,6 +91,13 @@ def require_valid(report: DataFrame) -> DataFrame:
     return report
 
 
+def reported(listed: DataFrame, what: str) -> DataFrame:
+    """``listed``, stored, with the number of its rows logged as a warning."""
+    listed = stored(listed, "listed")
+    log.warning("%s: %d", what, listed.count())
+    return listed
+
+
 def invalid_ages(customers: DataFrame) -> DataFrame:
     """Customers whose age is missing or under 18 (age 18 passes)."""
     return customers.where(F.col("age").isNull() | (F.col("age") < ADULT_AGE)).select("customer_id", "age")
@@ -104,7 +115,7 @@ def with_not_in(children: DataFrame, key: str, parents: DataFrame, parent_key: s
         F.count(F.lit(1)).alias("_parents"), F.count_if(F.col(parent_key).isNull()).alias("_null_parents")
     )
     known = marker(parents.select(F.col(parent_key).alias(key)), "_known")
-    joined = attach(children, known, [key]).crossJoin(facts)
+    joined = attach(children, stored(known, "known"), [key]).crossJoin(F.broadcast(facts))
     flag = (
         F.when(F.col("_parents") == 0, F.lit(True))
         .when(F.col("_null_parents") > 0, F.lit(False))
@@ -135,7 +146,7 @@ def impute_age(customers: DataFrame) -> DataFrame:
     """
     age_type = customers.schema["age"].dataType
     mean = customers.agg(F.round(F.avg("age"), 0).cast(age_type).alias("_mean"))
-    joined = customers.crossJoin(mean)
+    joined = customers.crossJoin(F.broadcast(mean))
     fixed = F.when(
         F.col("_mean").isNotNull() & (F.col("age").isNull() | (F.col("age") < ADULT_AGE)), F.col("_mean")
     ).otherwise(F.col("age"))

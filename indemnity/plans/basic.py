@@ -37,10 +37,8 @@ def basic_run(spark: SparkSession, source: str, dest: str, tables=RAW_TABLES) ->
     policies = spark.read.parquet(f"{base}/raw/policies")
     claims = spark.read.parquet(f"{base}/raw/claims")
 
-    bad_ages = V.invalid_ages(customers).count()
-    orphans = V.orphan_policy_ids(policies, customers).count()
-    log.info("customers with a missing or under-18 age: %d", bad_ages)
-    log.info("policies whose customer is not among the customers: %d", orphans)
+    V.reported(V.invalid_ages(customers), "customers with a missing or under-18 age")
+    V.reported(V.orphan_policy_ids(policies, customers), "policies whose customer is not among the customers")
 
     S.write_table(V.impute_age(customers), f"{base}/clean/customers")
     S.write_table(V.drop_orphan_policies(policies, customers), f"{base}/clean/policies")

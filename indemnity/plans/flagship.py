@@ -24,5 +24,5 @@ def cleaned_top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_top_customers(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest total premium over the healed customers and policies."""
-    run = heal_typed_folder(spark, folder, as_of)
-    return top_by_premium(policy_summary(run.tables["customers"], run.tables["policies"]), n)
+    tables = heal_typed_folder(spark, folder, as_of)
+    return top_by_premium(policy_summary(tables["customers"], tables["policies"]), n)

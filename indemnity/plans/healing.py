@@ -1,8 +1,8 @@
 """Healing jobs over a folder of raw extracts: each step alone, and the whole cascade.
 
 Each job reads the raw tables, conforms them to their typed contracts and
-runs one heal step (or all ten), returning the rows the step changed or
-removed. Date rules are evaluated at ``as_of``; jobs pin it to
+runs one heal step, returning the rows the step changed or removed. Steps
+that remove rows also write the kept table and the quarantine. Date rules are evaluated at ``as_of``; jobs pin it to
 ``EXTRACT_DATE`` by default so a rerun over the same extract gives the
 same answer on any day.
 
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indemnity.operators import heal as H
+from indemnity.operators.quarantine import Split
 from indemnity.plans.typed_sql import AS_OF, with_typed
 from indemnity.session import scratch_path
-from indemnity.sources.storage import Stager
+from indemnity.sources import storage as S
 from indemnity.sources.tables import read_typed
 
 # Business date at which the date rules (future start, past renewal) are judged.
@@ -31,6 +32,17 @@ def _typed(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     return [read_typed(spark, folder, t) for t in tables]
 
 
+def publish_split(spark: SparkSession, split: Split, dest: str | None = None) -> DataFrame:
+    """Write the kept rows as the table under ``dest`` and add the removed ones to its quarantine; return the removed rows.
+
+    ``dest`` is a fresh folder by default.
+    """
+    base = (dest or scratch_path(spark, "healed")).rstrip("/")
+    S.write_table(split.kept, f"{base}/{split.table}")
+    S.append_table(split.quarantine(), f"{base}/quarantine", ["table_name"])
+    return split.removed
+
+
 def repair_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customers after the customer repair: id and the four repairable columns, one row per input row."""
     (customers,) = _typed(spark, folder, "customers")
@@ -60,11 +72,11 @@ FROM (
 )
 
 
-def dedupe_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_customers_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Customers removed as later duplicates of an email, with the reason."""
     (customers,) = _typed(spark, folder, "customers")
     split = H.dedupe_customers(customers)
-    return split.removed.select("customer_id", "email", "created_at", F.lit(split.reason).alias("error_message"))
+    return publish_split(spark, split, dest).select("customer_id", "email", "created_at", F.lit(split.reason).alias("error_message"))
 
 
 DEDUPE_CUSTOMERS_SQL = with_typed(
@@ -100,11 +112,11 @@ FROM typed_policies
 )
 
 
-def overlapping_policies_job(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_policies_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Policies removed by the overlapping-active-policies rule, with the reason."""
     (policies,) = _typed(spark, folder, "policies")
-    split = H.overlapping_policies(policies, stage=Stager(spark, scratch_path(spark, "overlap")))
-    return split.removed.select("policy_id", "customer_id", "start_date", F.lit(split.reason).alias("error_message"))
+    split = H.overlapping_policies(policies)
+    return publish_split(spark, split, dest).select("policy_id", "customer_id", "start_date", F.lit(split.reason).alias("error_message"))
 
 
 OVERLAP_PAIRS_SQL = """
@@ -131,11 +143,11 @@ WHERE policy_id IN (SELECT a_id FROM ranked WHERE rn > 1)
 )
 
 
-def orphan_policies_job(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_policies_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Policies removed because their customer does not exist."""
     policies, customers = _typed(spark, folder, "policies", "customers")
     split = H.orphan_policies(policies, customers)
-    return split.removed.select("policy_id", "customer_id", F.lit(split.reason).alias("error_message"))
+    return publish_split(spark, split, dest).select("policy_id", "customer_id", F.lit(split.reason).alias("error_message"))
 
 
 ORPHAN_POLICIES_SQL = with_typed(
@@ -183,11 +195,11 @@ def repair_claims_fixpoint_job(spark: SparkSession, folder: str, max_rounds: int
     return fixed.select("claim_id", "claim_amount", "fraud_flag", F.lit(rounds).cast("int").alias("rounds"))
 
 
-def orphan_claims_job(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_claims_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Claims removed because their policy does not exist."""
     claims, policies = _typed(spark, folder, "claims", "policies")
     split = H.orphan_claims(claims, policies)
-    return split.removed.select("claim_id", "policy_id", F.lit(split.reason).alias("error_message"))
+    return publish_split(spark, split, dest).select("claim_id", "policy_id", F.lit(split.reason).alias("error_message"))
 
 
 ORPHAN_CLAIMS_SQL = with_typed(
@@ -202,11 +214,11 @@ WHERE (k.claim_id IS NOT NULL AND k.claim_id IN (
 )
 
 
-def claims_outside_period_job(spark: SparkSession, folder: str) -> DataFrame:
+def claims_outside_period_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Claims removed because no period of their policy contains the claim date."""
     claims, policies = _typed(spark, folder, "claims", "policies")
     split = H.claims_outside_period(claims, policies)
-    return split.removed.select("claim_id", "policy_id", "claim_date", F.lit(split.reason).alias("error_message"))
+    return publish_split(spark, split, dest).select("claim_id", "policy_id", "claim_date", F.lit(split.reason).alias("error_message"))
 
 
 _OUTSIDE = """NOT EXISTS (SELECT 1 FROM typed_policies p WHERE p.policy_id = {k}.policy_id
@@ -222,11 +234,11 @@ WHERE (k.claim_id IS NOT NULL AND k.claim_id IN (SELECT q.claim_id FROM typed_cl
 )
 
 
-def invalid_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_payments_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Payments removed for lacking a non-cancelled policy or an existing claim."""
     payments, policies, claims = _typed(spark, folder, "payments", "policies", "claims")
     split = H.invalid_payments(payments, policies, claims)
-    return split.removed.select("payment_id", "policy_id", "claim_id", F.lit(split.reason).alias("error_message"))
+    return publish_split(spark, split, dest).select("payment_id", "policy_id", "claim_id", F.lit(split.reason).alias("error_message"))
 
 
 _BAD_PAYMENT = """(NOT EXISTS (SELECT 1 FROM typed_policies p WHERE p.policy_id = {y}.policy_id AND p.status <> 'Cancelled')

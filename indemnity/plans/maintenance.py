@@ -18,18 +18,18 @@ from indemnity.sources.tables import RAW_TABLES, read_raw, read_typed
 
 
 def ingest_directory_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the insurance extracts of ``folder`` one file per table, stopping at the first error."""
-    return S.ingest_directory(spark, folder, scratch_path(spark, "ingest"), tables=RAW_TABLES)
+    """Load every Parquet file of ``folder`` as a table, stopping at the first error."""
+    return S.ingest_directory(spark, folder, scratch_path(spark, "ingest"))
 
 
 def ingest_tolerant_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the insurance extracts of ``folder``, reporting and skipping files that fail."""
-    return S.ingest_directory(spark, folder, scratch_path(spark, "ingest"), on_error="skip", tables=RAW_TABLES)
+    """Load every Parquet file of ``folder`` as a table, reporting and skipping files that fail."""
+    return S.ingest_directory(spark, folder, scratch_path(spark, "ingest"), on_error="skip")
 
 
 def profile_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts and column layouts of the insurance extracts of ``folder``."""
-    return S.profile_tables(spark, folder, tables=RAW_TABLES)
+    """Row counts and column layouts of the Parquet files of ``folder``."""
+    return S.profile_tables(spark, folder)
 
 
 def snapshot_tables_job(spark: SparkSession, folder: str) -> DataFrame:

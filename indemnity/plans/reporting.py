@@ -14,6 +14,8 @@ from indemnity.operators import analytics as A
 from indemnity.operators import explore as E
 from indemnity.operators import marts as M
 from indemnity.plans.typed_sql import with_typed
+from indemnity.session import scratch_path
+from indemnity.sources.storage import write_table
 from indemnity.sources.tables import read_typed
 
 
@@ -29,6 +31,14 @@ def typed_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ marts
 
+
+def publish_mart(spark: SparkSession, mart: DataFrame, name: str, dest: str | None = None) -> DataFrame:
+    """Replace the mart ``name`` under ``dest`` (by default a fresh folder) and return it as written."""
+    path = f"{(dest or scratch_path(spark, 'marts')).rstrip('/')}/{name}"
+    write_table(mart, path)
+    return spark.read.parquet(path)
+
+
 SUMMARY_BODY = """
 SELECT c.customer_id, concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS name,
     count(p.policy_id) AS total_policies,
@@ -49,27 +59,26 @@ def _on_summary(sql: str) -> str:
     return with_typed(sql, ("summary", SUMMARY_BODY), ("trends", TRENDS_BODY))
 
 
-def policy_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+def policy_summary_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Per customer: name, number of policies, number active, total premium."""
-    return typed_summary(spark, folder)
+    return publish_mart(spark, typed_summary(spark, folder), "policy_summary", dest)
 
 
 POLICY_SUMMARY_SQL = _on_summary("SELECT * FROM summary")
 
 
-def claims_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+def claims_trends_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Monthly claim counts and amounts per claim type."""
-    return typed_trends(spark, folder)
+    return publish_mart(spark, typed_trends(spark, folder), "claims_trends", dest)
 
 
 CLAIMS_TRENDS_SQL = _on_summary("SELECT * FROM trends")
 
 
-def policy_claim_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+def policy_claim_summary_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Per policy: the customer id found in customers, claimed total and claim count."""
-    return M.policy_claim_summary(
-        read_typed(spark, folder, "policies"), read_typed(spark, folder, "claims"), read_typed(spark, folder, "customers")
-    )
+    policies, claims, customers = (read_typed(spark, folder, t) for t in ("policies", "claims", "customers"))
+    return publish_mart(spark, M.policy_claim_summary(policies, claims, customers), "policy_claim_summary", dest)
 
 
 POLICY_CLAIM_SUMMARY_SQL = with_typed(

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from indemnity.operators import validate as V
 from indemnity.plans.healing import EXTRACT_DATE
 from indemnity.plans.typed_sql import AS_OF, with_typed
+from indemnity.session import scratch_path
+from indemnity.sources.storage import write_table
 from indemnity.sources.tables import RAW_TABLES, read_raw, read_typed
 
 
@@ -121,24 +123,32 @@ VALIDATION_REPORT_SQL = with_typed(
 
 
 def invalid_ages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw customers whose age is missing or under 18."""
-    return V.invalid_ages(read_raw(spark, folder, "customers"))
+    """Raw customers whose age is missing or under 18; their number is logged."""
+    return V.reported(V.invalid_ages(read_raw(spark, folder, "customers")), "customers with a missing or under-18 age")
 
 
 INVALID_AGES_SQL = "SELECT customer_id, age FROM customers WHERE age IS NULL OR age < 18"
 
 
 def orphan_policy_ids_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw policies whose customer id is NOT IN the customers' ids."""
-    return V.orphan_policy_ids(read_raw(spark, folder, "policies"), read_raw(spark, folder, "customers"))
+    """Raw policies whose customer id is NOT IN the customers' ids; their number is logged."""
+    orphans = V.orphan_policy_ids(read_raw(spark, folder, "policies"), read_raw(spark, folder, "customers"))
+    return V.reported(orphans, "policies whose customer is not among the customers")
 
 
 ORPHAN_POLICY_IDS_SQL = "SELECT policy_id FROM policies WHERE customer_id NOT IN (SELECT customer_id FROM customers)"
 
 
-def impute_age_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw customers with missing or under-18 ages replaced by the rounded mean age."""
-    return V.impute_age(read_raw(spark, folder, "customers")).select("customer_id", "age")
+def _rewritten(spark: SparkSession, table: DataFrame, name: str, dest: str | None) -> DataFrame:
+    path = f"{(dest or scratch_path(spark, 'basic')).rstrip('/')}/{name}"
+    write_table(table, path)
+    return spark.read.parquet(path)
+
+
+def impute_age_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Rewrite the raw customers under ``dest``, missing or under-18 ages replaced by the rounded mean age."""
+    fixed = V.impute_age(read_raw(spark, folder, "customers"))
+    return _rewritten(spark, fixed, "customers", dest).select("customer_id", "age")
 
 
 IMPUTE_AGE_SQL = """
@@ -147,11 +157,10 @@ FROM customers, (SELECT CAST(round(avg(age)) AS INTEGER) AS m FROM customers)
 """
 
 
-def drop_orphan_policies_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw policies that remain after deleting those NOT IN the customers' ids."""
-    return V.drop_orphan_policies(read_raw(spark, folder, "policies"), read_raw(spark, folder, "customers")).select(
-        "policy_id", "customer_id"
-    )
+def drop_orphan_policies_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Rewrite the raw policies under ``dest`` without those whose customer is NOT IN the customers' ids."""
+    kept = V.drop_orphan_policies(read_raw(spark, folder, "policies"), read_raw(spark, folder, "customers"))
+    return _rewritten(spark, kept, "policies", dest).select("policy_id", "customer_id")
 
 
 DROP_ORPHAN_POLICIES_SQL = """

@@ -1,8 +1,7 @@
 """The warehouse jobs: typed load, heal with quarantine, marts, and the end-to-end run.
 
-Intermediate results are written to a run folder below the session's
-shared checkpoint folder and read back, so every step starts from a short
-plan; a lost executor recomputes one step, not the cascade. Results are
+What the heal steps find is written below the session's shared checkpoint
+folder as small tables, so a lost executor repeats one step, not the cascade. Results are
 published under a label whose completion marker is written last: a run
 that stops half-way publishes nothing, and rerunning it from the start
 gives the same tables.
@@ -25,9 +24,9 @@ from indemnity.operators.conform import CONTRACTS, conform
 from indemnity.operators.quality import quality_scores
 from indemnity.operators.quarantine import QUARANTINE_SCHEMA
 from indemnity.plans.healing import EXTRACT_DATE
-from indemnity.session import scratch_path
+from indemnity.session import scratch_path, stored
 from indemnity.sources import storage as S
-from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed, table_path
+from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +68,7 @@ def warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class HealRun:
-    """A materialised heal: healed tables, the quarantine and per-step touched counts."""
+    """A heal: healed tables, the quarantine and per-step touched counts."""
 
     healed: H.Healed
     tables: dict[str, DataFrame]
@@ -88,35 +87,17 @@ class HealRun:
         return scores.select("table_name", F.col("cleaned").alias("kept"), "quarantined")
 
 
-def run_heal(spark: SparkSession, typed: dict[str, DataFrame], as_of: dt.date, work: str) -> HealRun:
-    """Heal the four typed main tables, staging every step under ``work``."""
-    stage = S.Stager(spark, work)
-    healed = H.heal(typed["customers"], typed["policies"], typed["claims"], typed["payments"], as_of, stage)
-    quarantine = stage(healed.quarantine(), "quarantine")
-    return HealRun(healed, healed.tables, quarantine)
+def run_heal(typed: dict[str, DataFrame], as_of: dt.date) -> HealRun:
+    """Heal the four typed main tables; their rows are read when the results are written."""
+    healed = H.heal(typed["customers"], typed["policies"], typed["claims"], typed["payments"], as_of)
+    return HealRun(healed, healed.tables, healed.quarantine())
 
 
-_HEAL_RUNS: dict[tuple, HealRun] = {}
-
-
-def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> HealRun:
-    """Conform the main tables of a raw folder and heal them in a fresh run folder.
-
-    Reports over the same extract reuse one staged heal within a Spark
-    application: the run is kept under a key of the folder, the run date
-    and the sizes and modification times of the four source files, so a
-    changed extract is healed again.
-    """
-    key = (
-        spark.sparkContext.applicationId,
-        folder,
-        as_of,
-        S.fingerprint(spark, [table_path(folder, t) for t in MAIN_TABLES]),
-    )
-    if key not in _HEAL_RUNS:
-        typed = {t: read_typed(spark, folder, t) for t in MAIN_TABLES}
-        _HEAL_RUNS[key] = run_heal(spark, typed, as_of, scratch_path(spark, "heal"))
-    return _HEAL_RUNS[key]
+def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> dict[str, DataFrame]:
+    """Conform and heal the main tables of a raw folder; returns the published tables with the quarantine."""
+    root = scratch_path(spark, "healed")
+    heal_all(spark, {t: read_typed(spark, folder, t) for t in MAIN_TABLES}, root, as_of)
+    return S.latest_snapshot(spark, root).tables
 
 
 def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of: dt.date, label: str | None = None) -> DataFrame:
@@ -126,11 +107,10 @@ def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of:
     is published.
     """
     label = label or _unique_label(spark, dest)
-    run = run_heal(spark, typed, as_of, f"{dest.rstrip('/')}/_work-{label}")
+    run = run_heal(typed, as_of)
     outputs = dict(run.tables)
     outputs["quarantine"] = run.quarantine
     S.snapshot(spark, outputs, dest, label)
-    S.remove_own_folder(spark, f"{dest.rstrip('/')}/_work-{label}")
     published = S.latest_snapshot(spark, dest, label).tables
     return quality_scores({t: published[t] for t in MAIN_TABLES}, published["quarantine"]).select(
         "table_name", F.col("cleaned").alias("kept"), "quarantined"
@@ -145,7 +125,7 @@ def heal_all_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE
 
 def heal_audit_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Rows each of the ten heal steps touched, in step order."""
-    return heal_typed_folder(spark, folder, as_of).audit()
+    return run_heal({t: read_typed(spark, folder, t) for t in MAIN_TABLES}, as_of).audit()
 
 
 def quarantine_append(spark: SparkSession, quarantine_path: str, removed: DataFrame) -> DataFrame:
@@ -162,7 +142,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_append_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """The shared quarantine after appending one heal run's removed rows."""
-    run = heal_typed_folder(spark, folder, as_of)
+    run = run_heal({t: read_typed(spark, folder, t) for t in MAIN_TABLES}, as_of)
     return quarantine_append(spark, scratch_path(spark, "quarantine"), run.quarantine)
 
 
@@ -197,27 +177,23 @@ def warehouse_run(
 ) -> DataFrame:
     """Load, (optionally validate,) heal, build the marts and publish everything under one label.
 
-    The typed tables are staged and read back before healing, the healed
-    tables before the marts; the published label carries the four healed
-    main tables, the six typed lookups, the quarantine and both marts,
-    and its completion marker is written last.
+    The typed main tables are stored once before healing. The published
+    label carries the four healed main tables, the six typed lookups, the
+    quarantine and both marts, and its completion marker is written last.
     """
     label = label or _unique_label(spark, root)
-    work = f"{root.rstrip('/')}/_work-{label}"
-    stage = S.Stager(spark, f"{work}/typed")
-    # The main tables are read several times by the heal, so they are staged;
+    # The main tables are read several times by the heal, so they are stored;
     # the lookups are only published, and conform inside the final write.
-    typed = {t: stage(df, t) if t in MAIN_TABLES else df for t, df in conform_all(spark, source).items()}
+    typed = {t: stored(df, t) if t in MAIN_TABLES else df for t, df in conform_all(spark, source).items()}
     if gate:
         V.require_valid(V.validation_report(typed, as_of))
-    run = run_heal(spark, typed, as_of, f"{work}/heal")
+    run = run_heal(typed, as_of)
     outputs: dict[str, DataFrame] = dict(run.tables)
     outputs.update({t: typed[t] for t in LOOKUP_TABLES})
     outputs["quarantine"] = run.quarantine
     outputs["policy_summary"] = M.policy_summary(run.tables["customers"], run.tables["policies"])
     outputs["claims_trends"] = M.claims_trends(run.tables["claims"])
     written = S.snapshot(spark, outputs, root, label)
-    S.remove_own_folder(spark, work)
     log.info("published warehouse label %s", label)
     return written.select("table_name", "rows")
 

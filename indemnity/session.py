@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime, and splits skewed join
@@ -67,3 +67,15 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the scratch root and read it back.
+
+    Spark then knows the table's size, broadcasts it if it is small, and can
+    split a hot key of the table it is joined to. A lost executor repeats the
+    later steps only.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

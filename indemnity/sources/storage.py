@@ -14,6 +14,7 @@ complete label in force.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,18 +43,6 @@ def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return sorted((s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p))
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Sizes and modification times of the files under ``paths``: changes whenever the data does."""
-    out = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            out.append((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())))
-    return tuple(sorted(out))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -73,15 +62,66 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def error_text(exc: Exception) -> str:
+    """The first line of the innermost cause of a failed read or write."""
+    cause = getattr(exc, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    text = str(exc if cause is None else cause.toString()).strip()
+    return text.splitlines()[0] if text else type(exc).__name__
+
+
+def required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that the Parquet file at ``path`` (of a folder: its first file) declares as never NULL."""
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().endswith(".parquet"):
+            hadoop = spark.sparkContext._jvm.org.apache.parquet.hadoop
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            reader = hadoop.ParquetFileReader.open(hadoop.util.HadoopInputFile.fromPath(file, conf))
+            try:
+                fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+                return {f.getName() for f in fields if f.getRepetition().toString() == "REQUIRED"}
+            finally:
+                reader.close()
+    return set()
+
+
 # ------------------------------------------------------------ tables
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    A table that exists is left alone until all new rows are written beside
+    it, so data that can't be read or computed never costs the old table.
+    """
+    spark, beside = df.sparkSession, None
+    if path_exists(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        beside = f"{parent}/_new-{name}-{uuid.uuid4().hex[:12]}"
+    try:
+        if beside:
+            df.write.parquet(beside)
+            df = spark.read.schema(df.schema).parquet(beside)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        if beside:
+            remove_own_folder(spark, beside)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -98,24 +138,6 @@ def write_and_count(df: DataFrame, path: str, partition_by: list[str] | None = N
     return int(obs.get["rows"])
 
 
-class Stager:
-    """Materialises intermediate frames as Parquet tables under one folder and reads them back.
-
-    Passed as ``materialize``/``stage`` to multi-step operators, it cuts
-    each step's plan to a scan of its written input, so later steps plan
-    quickly and a lost executor recomputes one step only.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        write_table(df, path)
-        return self.spark.read.parquet(path)
-
-
 def report(spark: SparkSession, rows: list[tuple], schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
     """A small report DataFrame (one row per table) from driver-side results."""
     return spark.createDataFrame(rows, schema)
@@ -170,8 +192,7 @@ def ingest_directory(
         except Exception as exc:
             if on_error == "raise":
                 raise
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            results.append((stem, "failed", None, message or type(exc).__name__))
+            results.append((stem, "failed", None, error_text(exc)))
     if on_error == "raise":
         return report(spark, [(t, r) for t, _, r, _ in results])
     return report(spark, results, INGEST_SCHEMA)
@@ -201,12 +222,11 @@ def profile_tables(spark: SparkSession, folder: str, tables=None) -> DataFrame:
         stem = name[: -len(".parquet")]
         try:
             df = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-            count = df.count()
+            count, required = df.count(), required_columns(spark, f"{folder.rstrip('/')}/{name}")
             for i, f in enumerate(df.schema.fields, start=1):
-                rows.append((stem, count, i, f.name, f.dataType.simpleString(), f.nullable, None))
+                rows.append((stem, count, i, f.name, f.dataType.simpleString(), f.name not in required, None))
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((stem, None, None, None, None, None, message))
+            rows.append((stem, None, None, None, None, None, error_text(exc)))
     return report(spark, rows, PROFILE_SCHEMA)
 
 
@@ -227,14 +247,14 @@ def new_label(now: dt.datetime | None = None) -> str:
 
 
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, label: str) -> DataFrame:
-    """Write every table under ``root/label/<table>``, then the label's completion marker."""
+    """Write every table under ``root/label/<table>``, then the label's completion marker, which names the tables."""
     base = f"{root.rstrip('/')}/{label}"
     if path_exists(spark, f"{base}/{COMPLETE_MARKER}"):
         raise FileExistsError(f"snapshot {label} already exists and is complete")
     rows = []
     for name, df in tables.items():
         rows.append((label, name, write_and_count(df, f"{base}/{name}")))
-    write_marker(spark, f"{base}/{COMPLETE_MARKER}", label)
+    write_marker(spark, f"{base}/{COMPLETE_MARKER}", "\n".join(tables))
     return report(spark, rows, SNAPSHOT_SCHEMA)
 
 
@@ -263,7 +283,7 @@ def latest_snapshot(spark: SparkSession, root: str, label: str | None = None) ->
     elif label not in labels:
         raise FileNotFoundError(f"snapshot {label} under {root} is missing or incomplete")
     base = f"{root.rstrip('/')}/{label}"
-    names = [n for n, is_dir in list_entries(spark, base) if is_dir and not n.startswith(("_", "."))]
+    names = read_marker(spark, f"{base}/{COMPLETE_MARKER}").split("\n")
     return Restored(label, {n: spark.read.parquet(f"{base}/{n}") for n in names})
 
 
@@ -343,8 +363,18 @@ def read_jdbc(
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
     """Run ``sql`` with named parameters (``:name``) over ``tables`` registered as temporary views.
 
-    Errors are raised, not hidden behind an empty result.
+    Errors are raised, not hidden behind an empty result. Views of the same
+    names that the caller had are back afterwards.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    own = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    before = {name: spark.table(name) for name in tables if name in own}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql, args=args or {})  # names are resolved here, not when the result is read
+    finally:
+        for name in tables:
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

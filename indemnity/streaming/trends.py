@@ -31,13 +31,12 @@ def start_claims_trends_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Start the stream from the claims files of ``source``; returns the ``StreamingQuery``."""
+    """Start the stream from the claims files, or folders of part files, of ``source``; returns the ``StreamingQuery``."""
     schema = spark.read.parquet(f"{source.rstrip('/')}/{file_glob}").schema
     raw = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
+        .parquet(f"{source.rstrip('/')}/{file_glob}")
     )
     trends = claims_trends(conform(raw, CLAIMS))
 

@@ -47,3 +47,14 @@ def test_filters_reach_the_scan(spark, tiny):
     df = spark.read.parquet(f"{tiny}/claims.parquet").where(F.col("claim_date") >= "2025-01-01").select("claim_id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(claim_date), GreaterThanOrEqual(claim_date" in plan
+
+
+def test_removals_read_only_what_the_rule_needs(typed):
+    p, k, y = typed["policies"], typed["claims"], typed["payments"]
+    plans = {
+        "transaction_id": H.invalid_payments(y, p, k).removed.select("payment_id"),
+        "notes": H.claims_outside_period(k, p).removed.select("claim_id"),
+    }
+    for unused, df in plans.items():
+        scans = [line for line in _plan(df).splitlines() if "ReadSchema" in line]
+        assert scans and all(unused not in line for line in scans), unused

@@ -4,6 +4,8 @@ Jobs are paired with their SQL by name (``x_job`` with ``X_SQL``) and run
 on the smallest tables and on the copy with NULLs and repeated keys.
 """
 
+import shutil
+
 import pytest
 
 from indemnity.plans import (
@@ -18,6 +20,7 @@ from indemnity.plans import (
     validation,
     warehouse,
 )
+from indemnity.sources.tables import RAW_TABLES
 from tests.compare import assert_same
 
 # Jobs whose SQL sits in the same module.
@@ -50,7 +53,15 @@ def test_pairs_found():
     assert len({p.id.rsplit("-", 1)[0] for p in PAIRS}) >= 75
 
 
+# Jobs over every file of a folder; their SQL names the ten extracts.
+WHOLE_FOLDER = (maintenance.ingest_directory_job, maintenance.ingest_tolerant_job, maintenance.profile_tables_job)
+
+
 @pytest.mark.parametrize("job, sql, which", PAIRS)
-def test_job_matches_reference_sql(spark, data_root, job, sql, which):
+def test_job_matches_reference_sql(spark, data_root, tmp_path, job, sql, which):
     folder = f"{data_root}/{which}"
+    if job in WHOLE_FOLDER:
+        for table in RAW_TABLES:
+            shutil.copyfile(f"{folder}/{table}.parquet", tmp_path / f"{table}.parquet")
+        folder = str(tmp_path)
     assert_same(job(spark, folder), folder, sql)

@@ -1,49 +1,59 @@
-"""A key owning most rows takes the broadcast path, and the answer does not change."""
+"""A key owning most rows, or missing in many, is spread over several tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from indemnity.operators import heal as H
 from indemnity.operators.quarantine import attach, marker
-from tests.compare import normalize, spark_rows
-
-
-def _payments(spark, n=20000):
-    # 90% of the payments belong to one master policy.
-    return spark.range(n).select(
+from indemnity.session import stored
+
+# Thresholds low enough for small test tables to count as skewed.
+LOW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.fixture
+def low_thresholds(spark):
+    before = {k: spark.conf.get(k, None) for k in LOW}
+    for k, v in LOW.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _payments(spark, n=60000):
+    # A third of the payments belong to one master policy, and 40% have none.
+    return spark.range(0, n, 1, 8).select(
         F.col("id").cast("string").alias("payment_id"),
-        F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise((F.col("id") % 500).cast("string")).alias("policy_id"),
+        F.when(F.col("id") % 10 < 3, F.lit("hot")).when(F.col("id") % 10 > 5, (F.col("id") % 500).cast("string")).alias("policy_id"),
         (F.col("id") % 700).cast("string").alias("claim_id"),
     )
 
 
-def _plan(df) -> str:
+def _final_plan(df) -> str:
+    df.toArrow()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_key_join_matches_plain_join(spark):
-    payments = _payments(spark)
+def test_hot_and_missing_keys_are_split(spark, low_thresholds):
     policies = spark.range(400).select(F.col("id").cast("string").alias("policy_id"))
     policies = policies.unionByName(spark.createDataFrame([("hot",)], "policy_id string"))
-    live = marker(policies, "_live")
-    split = attach(payments, live, ["policy_id"], hot_key_rows=1000)
-    plain = attach(payments, live, ["policy_id"], hot_key_rows=None)
-    assert normalize(spark_rows(split)) == normalize(spark_rows(plain))
-    assert split.where(F.col("policy_id") == "hot").where(F.col("_live")).count() == 18000
-    plan = _plan(split)
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+    joined = attach(_payments(spark), stored(marker(policies, "_live"), "live"), ["policy_id"])
+    assert "skew=true" in _final_plan(joined)
+    assert joined.where(F.col("policy_id") == "hot").where("_live").count() == 18000
 
 
-def test_hot_key_inner_join_multiplies_like_a_join(spark):
-    df = spark.createDataFrame([("a", i) for i in range(5000)] + [("b", -1)], "k string, v int")
-    lookup = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "k string, w string")
-    got = attach(df, lookup, ["k"], how="inner", hot_key_rows=10)
-    assert sorted(r.w for r in got.collect()) == ["x"] * 5000 + ["y"] * 5000
-
-
-def test_invalid_payments_unchanged_by_hot_path(spark):
-    payments = _payments(spark, 5000)
+def test_invalid_payments_with_a_hot_policy(spark, low_thresholds):
+    payments = _payments(spark)
     policies = spark.range(500).select(F.col("id").cast("string").alias("policy_id"), F.lit("Active").alias("status"))
     policies = policies.unionByName(spark.createDataFrame([("hot", "Active")], "policy_id string, status string"))
     claims = spark.range(600).select(F.col("id").cast("string").alias("claim_id"))
     removed = H.invalid_payments(payments, policies, claims).removed.count()
-    assert removed == payments.where(F.col("claim_id").cast("int") >= 600).count()
+    assert removed == payments.where((F.col("claim_id").cast("int") >= 600) | F.col("policy_id").isNull()).count()

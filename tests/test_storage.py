@@ -2,6 +2,7 @@ import datetime as dt
 import shutil
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from indemnity.operators.conform import CLAIMS, conform
 from indemnity.operators.marts import claims_trends
 from indemnity.plans.basic import BASIC_RUN_SQL, basic_run
-from indemnity.plans.warehouse import heal_all, published_tables, warehouse_load, warehouse_run
+from indemnity.plans.healing import dedupe_customers_job
+from indemnity.plans.warehouse import heal_all, published_tables, quarantine_append, warehouse_load, warehouse_run
 from indemnity.sources import storage as S
 from indemnity.sources.tables import MAIN_TABLES, RAW_TABLES, read_raw, read_typed
 from indemnity.streaming.trends import claims_trends_stream
@@ -19,7 +21,7 @@ from tests.compare import assert_same, normalize, spark_rows
 def _copy_tables(src, dest, tables=RAW_TABLES):
     dest.mkdir(parents=True, exist_ok=True)
     for t in tables:
-        shutil.copy(f"{src}/{t}.parquet", dest / f"{t}.parquet")
+        shutil.copyfile(f"{src}/{t}.parquet", dest / f"{t}.parquet")
     return str(dest)
 
 
@@ -45,6 +47,47 @@ def test_ingest_tolerant_skips_a_broken_file(spark, tiny, tmp_path):
     assert rows["claims"].status == "loaded" and rows["claims"].rows == read_raw(spark, tiny, "claims").count()
 
 
+def test_a_damaged_file_leaves_the_loaded_table(spark, tiny, tmp_path):
+    src = _copy_tables(tiny, tmp_path / "src", ["claims"])
+    out, file = str(tmp_path / "dest"), tmp_path / "src" / "claims.parquet"
+    S.ingest_directory(spark, src, out, on_error="skip")
+    before = spark.read.parquet(f"{out}/claims").count()
+    # Made-up damage to the data pages; the footer stays readable.
+    raw = bytearray(file.read_bytes())
+    raw[4 : len(raw) // 2] = b"\xff" * (len(raw) // 2 - 4)
+    file.write_bytes(bytes(raw))
+    row = S.ingest_directory(spark, src, out, on_error="skip").first()
+    assert row.status == "failed" and "calling o" not in row.error
+    assert spark.read.parquet(f"{out}/claims").count() == before > 0
+    assert [n for n, _ in S.list_entries(spark, out)] == ["claims"]
+
+
+def test_profile_reports_required_columns(spark, tmp_path):
+    schema = pa.schema([pa.field("a", pa.int64(), nullable=False), pa.field("b", pa.int64())])
+    pq.write_table(pa.table({"a": [1], "b": [2]}, schema=schema), tmp_path / "t.parquet")
+    assert [r.nullable for r in S.profile_tables(spark, str(tmp_path)).orderBy("position").collect()] == [False, True]
+
+
+def test_trends_stream_reads_a_folder_of_part_files(spark, tiny, tmp_path):
+    raw = read_raw(spark, tiny, "claims")
+    raw.repartition(3).write.parquet(str(tmp_path / "src" / "claims.parquet"))
+    got = claims_trends_stream(spark, str(tmp_path / "src"), str(tmp_path / "trends"), str(tmp_path / "ckpt"))
+    want = claims_trends(conform(raw, CLAIMS)).select(*got.columns)
+    assert normalize(spark_rows(got)) == normalize(spark_rows(want))
+
+
+def test_single_steps_write_their_tables(spark, tiny, tmp_path):
+    removed = dedupe_customers_job(spark, tiny, str(tmp_path)).count()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == removed
+    assert spark.read.parquet(str(tmp_path / "customers")).count() + removed == read_raw(spark, tiny, "customers").count()
+
+
+def test_quarantine_grows_with_every_run(spark, tmp_path):
+    rows = spark.createDataFrame([("claims", "{}", "made-up reason")], "table_name string, row_data string, error_message string")
+    path = str(tmp_path / "quarantine")
+    assert [quarantine_append(spark, path, rows).count() for _ in range(2)] == [1, 2]
+
+
 def test_profile_reports_layout_and_errors(spark, tiny, tmp_path):
     src = _copy_tables(tiny, tmp_path / "src", ["coverage_levels"])
     (tmp_path / "src" / "broken.parquet").write_bytes(b"made-up corrupt file")
