@@ -93,10 +93,15 @@ def run_heal(typed: dict[str, DataFrame], as_of: dt.date) -> HealRun:
     return HealRun(healed, healed.tables, healed.quarantine())
 
 
+def typed_main_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The typed main tables of a raw folder, stored, as the heal reads their columns several times."""
+    return {t: stored(read_typed(spark, folder, t), t) for t in MAIN_TABLES}
+
+
 def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> dict[str, DataFrame]:
     """Conform and heal the main tables of a raw folder; returns the published tables with the quarantine."""
     root = scratch_path(spark, "healed")
-    heal_all(spark, {t: read_typed(spark, folder, t) for t in MAIN_TABLES}, root, as_of)
+    heal_all(spark, typed_main_tables(spark, folder), root, as_of)
     return S.latest_snapshot(spark, root).tables
 
 
@@ -119,13 +124,13 @@ def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of:
 
 def heal_all_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Heal the typed main tables of ``folder``: rows kept and quarantined per table."""
-    typed = {t: read_typed(spark, folder, t) for t in MAIN_TABLES}
+    typed = typed_main_tables(spark, folder)
     return heal_all(spark, typed, scratch_path(spark, "healed"), as_of)
 
 
 def heal_audit_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Rows each of the ten heal steps touched, in step order."""
-    return run_heal({t: read_typed(spark, folder, t) for t in MAIN_TABLES}, as_of).audit()
+    return run_heal(typed_main_tables(spark, folder), as_of).audit()
 
 
 def quarantine_append(spark: SparkSession, quarantine_path: str, removed: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_append_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """The shared quarantine after appending one heal run's removed rows."""
-    run = run_heal({t: read_typed(spark, folder, t) for t in MAIN_TABLES}, as_of)
+    run = run_heal(typed_main_tables(spark, folder), as_of)
     return quarantine_append(spark, scratch_path(spark, "quarantine"), run.quarantine)
 
 
