@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indemnity.llm.common import read_table, staged
+from indemnity.llm.text_arrays import portions
 
 LENGTH = 2048
 OPEN_WINDOWS = 32
 END_ID = 1
 MERGE_TOKENS = 4_000_000  # of leftovers that one merge takes
+BATCH_BYTES = 1 << 20  # of text tokenized at a time
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -38,12 +40,14 @@ class DocumentTokenizer:
 
     The byte-level vocabulary splits a text in front of every single space
     between two other characters before it merges bytes, so the chunks can be
-    encoded one by one.
+    encoded one by one. Encoding stays in the task's own thread: Spark keeps
+    all cores busy already, and more threads would each hold on to memory.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 300_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -133,8 +137,7 @@ def _pack_texts(tokenizer_path: str):
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    part = batch.slice(at, 500)
+                for part in portions(batch, most=BATCH_BYTES):
                     texts = [t or "" for t in part.column("text").to_pylist()]
                     for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
                         yield from packer.add(doc, 0, ids, len(ids))
