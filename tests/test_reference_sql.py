@@ -15,6 +15,7 @@ from indemnity.plans import (
     healing,
     loading,
     maintenance,
+    profitability,
     quality_reports,
     reporting,
     validation,
@@ -24,7 +25,7 @@ from indemnity.sources.tables import RAW_TABLES
 from tests.compare import assert_same
 
 # Jobs whose SQL sits in the same module.
-MODULES = (loading, validation, healing, reporting, basic, maintenance)
+MODULES = (loading, validation, healing, reporting, basic, maintenance, profitability)
 # Jobs over the heal cascade and operations, whose SQL restates the cascade in one place.
 CASCADE_JOBS = (warehouse, quality_reports, maintenance, flagship)
 
