@@ -1,14 +1,15 @@
 """Removing runs of lines that repeat earlier ones, found by winnowing.
 
 A run is a stretch of consecutive lines with at least ``min_words`` words.
-For every line, the shortest run that starts there is a window; the line
-with the smallest hash in it is the window's fingerprint. Equal runs have
-equal windows and so equal fingerprints, which makes it enough to compare
-places whose fingerprints occur more than once. From such a line the match
-is extended both ways, to each window around it, and compared by the hash of
-the window's lines. A window that already stood at an earlier place (in a
-document with a smaller id, or further up in the same one) is deleted;
-overlapping windows make up longer runs.
+For every line, the shortest run that starts there and the shortest one that
+ends there are windows; the line with the smallest hash in a window is its
+fingerprint. Equal runs have equal windows and so equal fingerprints, which
+makes it enough to compare places whose fingerprints occur more than once.
+From such a line the match is extended both ways, to each window around it,
+and compared by the hash of the window's lines. A window that already stood
+at an earlier place (in a document with a smaller id, or further up in the
+same one) is deleted. Together the windows within a repeated run cover it
+from its first line to its last, so nothing of it stays.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _identity() -> Column:
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line at which a run starts: place, last line, fingerprint (hash, place) and content hash."""
+    """The shortest runs from and up to each line: place, last line, fingerprint (hash, place) and content hash."""
     n_words = F.regexp_count(F.col("line"), F.lit("[^\\x20\\x09-\\x0D]+"))
     lines = (
         docs.select("doc_id", _identity().alias("key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -35,14 +36,24 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     )
     upto = Window.partitionBy("doc_id", "key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     placed = lines.withColumn("start", F.coalesce(F.sum("n").over(upto), F.lit(0)))
-    frame = Window.partitionBy("doc_id", "key").orderBy("start").rangeBetween(0, min_words - 1)
-    return placed.select(
-        "doc_id", "key", "at",
-        F.max("at").over(frame).alias("last"),
-        F.sum("n").over(frame).alias("run_words"),
-        F.min(F.struct("h", "at")).over(frame).alias("mark"),
-        F.xxhash64(F.collect_list("h").over(frame)).alias("content"),
-    ).where(F.col("run_words") >= min_words)
+    placed = placed.withColumn("end", F.col("start") + F.col("n"))
+    document = Window.partitionBy("doc_id", "key")
+    ahead = document.orderBy("start").rangeBetween(0, min_words - 1)
+    back = document.orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def run(frame, n_words: Column) -> Column:
+        return F.struct(
+            F.min("at").over(frame).alias("at"),
+            F.max("at").over(frame).alias("last"),
+            n_words.alias("run_words"),
+            F.min(F.struct("h", "at")).over(frame).alias("mark"),
+            F.xxhash64(F.collect_list("h").over(frame)).alias("content"),
+        )
+
+    # a run up to a line that is too short without it is also the shortest from its first line on
+    runs = F.array(run(ahead, F.sum("n").over(ahead)), run(back, F.sum("n").over(back) - F.col("n")))
+    found = placed.select("doc_id", "key", runs.alias("runs")).select("doc_id", "key", F.inline("runs"))
+    return found.where(F.col("run_words") >= min_words)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

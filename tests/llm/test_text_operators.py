@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -142,7 +143,6 @@ def lines_left(texts, min_words):
                 total += len(WORD.findall(lines[b][1]))
                 if total >= min_words:
                     places.append((i, lines[a][0], lines[b][0], tuple(x for _, x in lines[a : b + 1])))
-                    break
     for i, start, end, run in places:
         if run in seen:
             drop[i] |= set(range(start, end + 1))
@@ -157,6 +157,21 @@ def test_repeated_lines_match_brute_force(docs, min_words):
     assert {r.doc_id: r.text for r in found.collect()} == lines_left(TEXTS, min_words)
 
 
+def test_repeated_lines_go_up_to_the_end_of_the_run(spark):
+    passage = sentence(0, 60) + "\n" + sentence(100, 40)
+    texts = [(1, passage), (2, passage), (3, "before\n" + passage + "\nafter")]
+    rng = random.Random(4)
+    pool = [sentence(1000 * k, rng.choice([1, 4, 20, 45, 70])) for k in range(8)]
+    for i in range(10, 60):
+        at = rng.randrange(6)
+        own = [sentence(10_000 * i, 3)] * rng.randrange(2)
+        texts.append((i, "\n".join(pool[at : at + rng.randrange(1, 6)] + own + rng.choices(pool, k=rng.randrange(4)))))
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in line_dedup.without_repeats(df).collect()}
+    assert (left[2], left[3]) == ("", "before\nafter")
+    assert left == lines_left(texts, 50)
+
+
 def test_quality_signals_match_brute_force(docs):
     judged, name = host_quality.judge(docs)
     assert "quality" in judged.columns and name != "quality"
