@@ -1,7 +1,11 @@
-"""A small gated recurrent network over token classes, in numpy.
+"""A small gated recurrent network over words that are grouped in classes, in numpy.
 
-The network reads the class of each token and predicts the class of the
-next. Many documents run side by side in lanes; a lane carries its state from
+The network reads each word and its class, and predicts the class of the next
+word and then the word among those of its class. Words are numbered class by
+class; ``borders`` says where each class starts. Without it every class is
+one word.
+
+Many documents run side by side in lanes; a lane carries its state from
 window to window and starts afresh with every document, so a document of any
 length is scored whole. Training cuts the gradient at window borders.
 """
@@ -18,17 +22,21 @@ STEPS = 32  # per window
 LANES = 512
 LEAST_WINDOWS = 64
 RATE = 0.01
+WORD_RATE = 0.1
 
 
-def new_parameters(classes: int, hidden: int = HIDDEN, seed: int = 7) -> dict[str, np.ndarray]:
+def new_parameters(classes: int, hidden: int = HIDDEN, seed: int = 7, words: int | None = None) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
 
     def some(*shape):
         return (rng.standard_normal(shape) / np.sqrt(hidden)).astype(np.float32)
 
+    n = classes if words is None else words
     return {
         "read": some(classes, 3 * hidden), "keep": some(hidden, 3 * hidden),
         "say": some(hidden, classes) * np.float32(0.1), "bias": np.zeros(classes, dtype=np.float32),
+        "word_read": np.zeros((n, 3 * hidden), dtype=np.float32),
+        "word_say": np.zeros((n, hidden), dtype=np.float32), "word_bias": np.zeros(n, dtype=np.float32),
     }
 
 
@@ -36,8 +44,8 @@ def pack_parameters(p: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([p[k].ravel() for k in sorted(p)])
 
 
-def unpack_parameters(flat: np.ndarray, classes: int, hidden: int = HIDDEN) -> dict[str, np.ndarray]:
-    out, at = new_parameters(classes, hidden), 0
+def unpack_parameters(flat: np.ndarray, classes: int, hidden: int = HIDDEN, words: int | None = None) -> dict[str, np.ndarray]:
+    out, at = new_parameters(classes, hidden, words=words), 0
     for k in sorted(out):
         out[k] = flat[at : at + out[k].size].reshape(out[k].shape).astype(np.float32)
         at += out[k].size
@@ -46,7 +54,7 @@ def unpack_parameters(flat: np.ndarray, classes: int, hidden: int = HIDDEN) -> d
 
 @dataclass
 class Lanes:
-    """Documents end to end in lanes: input and target classes by step and lane, and where each document lies."""
+    """Documents end to end in lanes: input and target words by step and lane, and where each document lies."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -56,8 +64,8 @@ class Lanes:
     first: np.ndarray
 
 
-def in_lanes(classes: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int = LANES) -> Lanes:
-    """Deal documents (``classes[borders[i]:borders[i+1]]``, each ending with class ``end``) to lanes of like length.
+def in_lanes(words: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int = LANES) -> Lanes:
+    """Deal documents (``words[borders[i]:borders[i+1]]``, each ending with word ``end``) to lanes of like length.
 
     Few tokens make fewer lanes, not shorter ones, so training always takes
     many steps.
@@ -71,9 +79,9 @@ def in_lanes(classes: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int
         lane[doc], first[doc] = i, at
         heapq.heappush(heap, (at + int(sizes[doc]), i))
     steps = -(-max(at for at, _ in heap) // STEPS) * STEPS
-    place = np.repeat(lane * steps + first - borders[:-1], sizes) + np.arange(len(classes))
+    place = np.repeat(lane * steps + first - borders[:-1], sizes) + np.arange(len(words))
     targets, used = np.full(n * steps, end, dtype=np.int64), np.zeros(n * steps, dtype=bool)
-    targets[place], used[place] = classes, True
+    targets[place], used[place] = words, True
     inputs, starts = np.roll(targets, 1), np.zeros(n * steps, dtype=bool)
     starts[lane * steps + first] = True
     inputs[starts] = end
@@ -81,10 +89,19 @@ def in_lanes(classes: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int
     return Lanes(*shaped, lane, first)
 
 
-def _forward(p, inputs, starts, state):
+def _borders(p, borders: np.ndarray | None) -> np.ndarray:
+    return np.arange(len(p["bias"]) + 1) if borders is None else borders
+
+
+def _class_of(borders: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+
+
+def _forward(p, inputs, starts, state, borders):
     """States after each step, and what the backward pass needs."""
     hidden = p["keep"].shape[0]
-    given, trace, states = p["read"][inputs], [], np.empty((len(inputs), len(state), hidden), dtype=np.float32)
+    table = p["read"][_class_of(borders)] + p["word_read"]
+    given, trace, states = table[inputs], [], np.empty((len(inputs), len(state), hidden), dtype=np.float32)
     for t in range(len(inputs)):
         if starts[t].any():
             state = np.where(starts[t][:, None], np.float32(0), state)
@@ -99,7 +116,7 @@ def _forward(p, inputs, starts, state):
 
 
 def _predict(p, states, targets):
-    """Log-probabilities of the targets and the softmax over classes."""
+    """Log-probabilities of the target classes and the softmax over classes."""
     logits = states.reshape(-1, states.shape[-1]) @ p["say"] + p["bias"]
     logits -= logits.max(axis=1, keepdims=True)
     rows, flat = np.arange(len(logits)), targets.ravel()
@@ -109,14 +126,45 @@ def _predict(p, states, targets):
     return chosen - np.log(total), logits, total
 
 
-def score(p: dict[str, np.ndarray], lanes: Lanes) -> np.ndarray:
-    """The natural log-probability of every document's classes."""
+def _predict_words(p, states, targets, borders, share=None, grads=None):
+    """Log-probabilities of the targets among the words of their classes.
+
+    With each token's ``share`` in the loss, the words' gradients are put in
+    ``grads``, and the states' gradient is returned too.
+    """
+    flat, targets = states.reshape(-1, states.shape[-1]), targets.ravel()
+    out, onto = np.zeros(len(flat), dtype=flat.dtype), np.zeros_like(flat) if grads is not None else None
+    order = np.argsort(_class_of(borders)[targets].astype(np.uint16), kind="stable")
+    cuts = np.append(0, np.cumsum(np.bincount(_class_of(borders)[targets], minlength=len(borders) - 1)))
+    for c in np.flatnonzero((np.diff(borders) > 1) & (np.diff(cuts) > 0)):
+        own, tokens = slice(borders[c], borders[c + 1]), order[cuts[c] : cuts[c + 1]]
+        seen, say, each = flat[tokens], p["word_say"][own], np.arange(len(tokens))
+        chosen = targets[tokens] - borders[c]
+        logits = seen @ say.T + p["word_bias"][own]
+        logits -= logits.max(axis=1, keepdims=True)
+        out[tokens] = logits[each, chosen]
+        np.exp(logits, out=logits)
+        total = logits.sum(axis=1)
+        out[tokens] -= np.log(total)
+        if grads is not None:
+            logits *= (share[tokens] / total)[:, None]
+            logits[each, chosen] -= share[tokens]
+            grads["word_say"][own], grads["word_bias"][own] = logits.T @ seen, logits.sum(axis=0)
+            onto[tokens] = logits @ say
+    return out, onto
+
+
+def score(p: dict[str, np.ndarray], lanes: Lanes, borders: np.ndarray | None = None) -> np.ndarray:
+    """The natural log-probability of every document's words."""
+    borders = _borders(p, borders)
     steps, n = lanes.inputs.shape
     state, out = np.zeros((n, p["keep"].shape[0]), dtype=np.float32), np.zeros((steps, n))
     for t in range(0, steps, STEPS):
         part = slice(t, t + STEPS)
-        states, _ = _forward(p, lanes.inputs[part], lanes.starts[part], state)
-        out[part] = _predict(p, states, lanes.targets[part])[0].reshape(-1, n)
+        states, _ = _forward(p, lanes.inputs[part], lanes.starts[part], state, borders)
+        targets = lanes.targets[part]
+        found = _predict(p, states, _class_of(borders)[targets])[0] + _predict_words(p, states, targets, borders)[0]
+        out[part] = found.reshape(-1, n)
         state = states[-1]
     flat = np.where(lanes.used, out, 0).T.ravel()
     begins = lanes.lane * steps + lanes.first
@@ -127,10 +175,16 @@ def score(p: dict[str, np.ndarray], lanes: Lanes) -> np.ndarray:
 
 
 class Trainer:
-    """Adam on truncated backpropagation, one step per window of all lanes."""
+    """Truncated backpropagation, one step per window of all lanes.
+
+    Most words are missing from most windows. Adam would take the long
+    stretches without a word for a trend, so the words' own parameters are
+    learned by Adagrad, which starts as if each word had been seen once.
+    """
 
-    def __init__(self, p: dict[str, np.ndarray], rate: float = RATE):
+    def __init__(self, p: dict[str, np.ndarray], rate: float = RATE, borders: np.ndarray | None = None):
         self.p, self.rate, self.turn = {k: v.copy() for k, v in p.items()}, rate, 0
+        self.borders, self.once = _borders(p, borders), 1.0
         self.mean, self.square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
 
     def learn(self, lanes: Lanes) -> None:
@@ -141,14 +195,19 @@ class Trainer:
 
     def _window(self, inputs, targets, starts, used, state):
         p, hidden = self.p, self.p["keep"].shape[0]
-        states, trace = _forward(p, inputs, starts, state)
-        _, weights, total = _predict(p, states, targets)
+        states, trace = _forward(p, inputs, starts, state, self.borders)
+        classes = _class_of(self.borders)[targets]
+        _, weights, total = _predict(p, states, classes)
         error = weights / total[:, None]
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= (used.ravel() / max(used.sum(), 1)).astype(np.float32)[:, None]
+        error[np.arange(len(error)), classes.ravel()] -= 1
+        self.once = 1 / max(used.sum(), 1)
+        share = (used.ravel() * self.once).astype(np.float32)
+        error *= share[:, None]
         flat = states.reshape(-1, hidden)
         grads = {"say": flat.T @ error, "bias": error.sum(axis=0), "keep": np.zeros_like(p["keep"])}
-        onto = (error @ p["say"].T).reshape(states.shape)
+        grads |= {k: np.zeros_like(p[k]) for k in ("word_read", "word_say", "word_bias")}
+        onto = _predict_words(p, states, targets, self.borders, share, grads)[1]
+        onto = (onto + error @ p["say"].T).reshape(states.shape)
         given = np.empty((*inputs.shape, 3 * hidden), dtype=np.float32)
         later = np.zeros_like(state)
         for t in reversed(range(len(inputs))):
@@ -165,8 +224,8 @@ class Trainer:
             later[starts[t]] = 0
         order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
         seen, first = np.unique(inputs.ravel()[order], return_index=True)
-        grads["read"] = np.zeros_like(p["read"])
-        grads["read"][seen] = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], first)
+        grads["word_read"][seen] = np.add.reduceat(given.reshape(-1, 3 * hidden)[order], first)
+        grads["read"] = np.add.reduceat(grads["word_read"], self.borders[:-1])
         self._step(grads)
         return states[-1]
 
@@ -174,6 +233,10 @@ class Trainer:
         self.turn += 1
         scale = self.rate * np.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn)
         for k, g in grads.items():
+            if k.startswith("word_"):
+                self.square[k] += g * g
+                self.p[k] -= np.float32(WORD_RATE) * g / np.sqrt(self.square[k] + np.float32(self.once**2))
+                continue
             self.mean[k] += 0.1 * (g - self.mean[k])
             self.square[k] += 0.01 * (g * g - self.square[k])
             self.p[k] -= (scale * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)).astype(np.float32)

@@ -1,10 +1,12 @@
 """Log-likelihood of whole documents under a recurrent class-based language model.
 
 A token's probability is that of its class given everything before it in
-the document, times its share of the class. Classes come from the words'
-endings, so words never seen before have one too. A small recurrent network
-predicts the class (see ``gru``); the shares come from counts over all
-training documents.
+the document, times that of the word among the words of its class, given the
+same. Classes come from the words' endings, so words never seen before have
+one too. A small recurrent network reads the words and predicts both (see
+``gru``). It knows the most frequent words of the training documents; all
+others of a class share one entry, and are told apart within it by their
+counts.
 
 Training runs in two turns that together see every training document once.
 In each turn every task starts from the same parameters and learns from its
@@ -14,6 +16,7 @@ own documents, and the results are averaged by the number of tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +30,43 @@ from indemnity.llm.common import read_table, staged
 from indemnity.llm.text_arrays import hashed_words, portions, texts_bytes, word_borders
 
 CLASSES = 64  # class 0 is the end of a document
+VOCABULARY = 8192  # words with an entry of their own; with the classes' entries fewer than 2^16
 GATHER = 4_000_000  # tokens that run side by side
 END_HASH = np.uint64(0x8000000000000001)  # stands for the end token among the words' hashes
-COUNTS, TOTALS = 0, 1
+COUNTS, TOTALS, FREQUENT = 0, 1, 2
 _ASKED = np.dtype([("count", "<u4"), ("class", "u1")])
+_FREQUENT = np.dtype([("key", "<u8"), ("count", "<i8"), ("class", "u1")])
+
+
+@dataclass
+class Vocabulary:
+    """The network's entries, class by class: first one for all words without their own, then the frequent words."""
+
+    keys: np.ndarray  # the frequent words' hashes, ascending
+    places: np.ndarray  # the entry of each
+    borders: np.ndarray  # where each class's entries start
+    log_sizes: np.ndarray  # log10 of each entry's smoothed count
+
+    def entries(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        rest = self.borders[classes].astype(np.uint16)
+        if not len(self.keys):
+            return rest
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, self.places[at], rest)
+
+
+def _vocabulary(frequent: np.ndarray, tokens: np.ndarray, distinct: np.ndarray) -> Vocabulary:
+    """Entries for the most frequent words, given each class's tokens and distinct words."""
+    words = frequent[np.lexsort((frequent["key"], -frequent["count"]))][:VOCABULARY]
+    words = words[np.lexsort((words["key"], words["class"]))]
+    own, of_class = words["count"] + 0.5, words["class"].astype(np.int64)
+    borders = np.append(0, np.cumsum(np.bincount(of_class, minlength=CLASSES) + 1))
+    places = np.arange(len(words)) + of_class + 1
+    sizes = np.empty(borders[-1])
+    sizes[places] = own
+    sizes[borders[:-1]] = tokens + 0.5 * (distinct + 1) - np.bincount(of_class, weights=own, minlength=CLASSES)
+    order = np.argsort(words["key"])
+    return Vocabulary(words["key"][order], places[order].astype(np.uint16), borders, np.log10(sizes))
 
 
 def _classes(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,65 +104,78 @@ def _ask(buckets: int):
     return ask
 
 
-def _count(bucket: pa.Table) -> pa.Table:
-    """Each word's count in the training documents; one more row has tokens and distinct words per class."""
+def _count(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Each word's count in the training documents.
+
+    One more row has tokens and distinct words per class, and one the most
+    frequent words. Hashes spread those evenly over the buckets, so a few
+    times a bucket's share has all that can enter the vocabulary.
+    """
     keys, extra = B.joined(bucket.column("keys"), np.uint64), B.joined(bucket.column("extra"), _ASKED)
     distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
     counts = np.bincount(place, weights=extra["count"], minlength=len(distinct))
     of_class = extra["class"][first]
     totals = [np.bincount(of_class, weights=x, minlength=CLASSES).astype(np.int64) for x in (counts, counts > 0)]
+    words = np.flatnonzero((counts > 0) & (of_class > 0))
+    words = words[np.argsort(-counts[words], kind="stable")][: 4 * VOCABULARY // buckets + 64]
+    frequent = np.zeros(len(words), dtype=_FREQUENT)
+    frequent["key"], frequent["count"], frequent["class"] = distinct[words], counts[words], of_class[words]
     summary = pa.table(
         {
-            "block": pa.array([-1], pa.int64()), "level": pa.array([TOTALS], pa.int32()),
-            "bucket": bucket.column("bucket")[:1].combine_chunks(), "found": pa.array([np.concatenate(totals).tobytes()], pa.binary()),
+            "block": pa.array([-1, -1], pa.int64()), "level": pa.array([TOTALS, FREQUENT], pa.int32()),
+            "bucket": pa.array([bucket.column("bucket")[0].as_py()] * 2, pa.int64()),
+            "found": pa.array([np.concatenate(totals).tobytes(), frequent.tobytes()], pa.binary()),
         }
     )
     return pa.concat_tables([B.answers(bucket, COUNTS, counts.astype("<u8")[place], 8), summary])
 
 
-KNOWN = "row_key long, n_tokens long, n_known long, log_counts double, class_totals array<long>"
+KNOWN = "row_key long, n_tokens long, n_known long, log_counts double, class_totals array<long>, frequent binary"
 
 
 def _look_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-    """Per document the number of known tokens and the sum of log10(count + 0.5); totals pass through."""
+    """Per document the number of known tokens and the sum of log10(count + 0.5); totals and frequent words pass through."""
     if not len(block):
-        found = [np.frombuffer(x, dtype=np.int64) for x in replies.column("found").to_pylist()]
-        n, none = len(found), [None] * len(found)
-        columns = [none, none, none, none, [x.tolist() for x in found]]
+        found = list(zip(replies.column("level").to_pylist(), replies.column("found").to_pylist(), strict=True))
+        none = [None] * len(found)
+        totals = [np.frombuffer(x, dtype=np.int64).tolist() if level == TOTALS else None for level, x in found]
+        columns = [none, none, none, none, totals, [x if level == FREQUENT else None for level, x in found]]
     else:
         block, hashes, borders, _ = _tokens(block)
         counts = B.answer_of(replies, COUNTS, "<u8")[np.unique(hashes, return_inverse=True)[1]]
         n = len(block)
         sums = [np.add.reduceat(x, borders[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(counts + 0.5))]
-        columns = [block.column("row_key"), np.diff(borders), *sums, [None] * n]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
-    names = ["row_key", "n_tokens", "n_known", "log_counts", "class_totals"]
+        columns = [block.column("row_key"), np.diff(borders), *sums, [None] * n, [None] * n]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.binary()]
+    names = ["row_key", "n_tokens", "n_known", "log_counts", "class_totals", "frequent"]
     arrays = [c if isinstance(c, pa.ChunkedArray) else pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
     return pa.table(arrays, names=names)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Keys, classes and borders of many documents at a time."""
-    keys, classes, sizes, n = [], [], [], 0
+def _gathered(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Keys, entries and borders of many documents at a time."""
+    keys, entries, sizes, n = [], [], [], 0
     for part in (part for batch in batches for part in portions(batch)):
-        found, borders = _with_ends(*_classes(part.column("text")), 0)
+        words, (classes, first) = hashed_words(part.column("text"), lower=True), _classes(part.column("text"))
+        found, borders = _with_ends(vocabulary.entries(words.hashes, classes), first, 0)
         keys += part.column("row_key").to_pylist()
-        classes.append(found)
+        entries.append(found)
         sizes.append(np.diff(borders))
         n += len(found)
         if n >= GATHER:
-            yield keys, np.concatenate(classes), np.append(0, np.cumsum(np.concatenate(sizes)))
-            keys, classes, sizes, n = [], [], [], 0
+            yield keys, np.concatenate(entries), np.append(0, np.cumsum(np.concatenate(sizes)))
+            keys, entries, sizes, n = [], [], [], 0
     if keys:
-        yield keys, np.concatenate(classes), np.append(0, np.cumsum(np.concatenate(sizes)))
+        yield keys, np.concatenate(entries), np.append(0, np.cumsum(np.concatenate(sizes)))
 
 
-def _learn(flat: np.ndarray):
+def _learn(flat: np.ndarray, vocabulary: Vocabulary):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = gru.Trainer(gru.unpack_parameters(flat, CLASSES)), 0
-        for _, classes, borders in _gathered(batches):
-            trainer.learn(gru.in_lanes(classes, borders))
-            tokens += len(classes)
+        start = gru.unpack_parameters(flat, CLASSES, words=len(vocabulary.log_sizes))
+        trainer, tokens = gru.Trainer(start, borders=vocabulary.borders), 0
+        for _, entries, borders in _gathered(batches, vocabulary):
+            trainer.learn(gru.in_lanes(entries, borders))
+            tokens += len(entries)
         if tokens:
             learned = gru.pack_parameters(trainer.p).astype("<f4").tobytes()
             columns = [pa.array([TaskContext.get().partitionId() % 64], pa.int32()), pa.array([tokens], pa.int64()), pa.array([learned], pa.binary())]
@@ -146,32 +195,34 @@ def _average(team: pa.Table) -> pa.Table:
     return pa.table([team.column("team")[:1].combine_chunks(), pa.array([int(tokens.sum())]), mean], names=team.column_names)
 
 
-def train(texts: DataFrame, class_tokens: np.ndarray) -> np.ndarray:
-    """The network's parameters after one pass over ``row_key, text``; at most 64 sets of them reach the driver.
+def train(texts: DataFrame, class_tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The network's parameters after one pass over ``row_key, text``; at most 8 sets of them reach the driver.
 
-    The network starts from the classes' frequencies.
+    The network starts from the frequencies of classes and words.
     """
-    start = gru.new_parameters(CLASSES)
+    start = gru.new_parameters(CLASSES, words=len(vocabulary.log_sizes))
     start["bias"] = np.log((class_tokens + 0.5) / (class_tokens + 0.5).sum()).astype(np.float32)
+    start["word_bias"] = (vocabulary.log_sizes * np.log(10)).astype(np.float32)
     flat = gru.pack_parameters(start)
     early = F.pmod("row_key", F.lit(4)) == 0
     for some in (texts.where(early), texts.where(~early)):
-        learned = staged(some.mapInArrow(_learn(flat), LEARNED), "learned")
-        teams = learned.groupBy("team").applyInArrow(_average, LEARNED).toArrow()
+        learned = staged(some.mapInArrow(_learn(flat, vocabulary), LEARNED), "learned")
+        teams = learned.groupBy("team").applyInArrow(_average, LEARNED).withColumn("team", F.col("team") % 8)
+        teams = teams.groupBy("team").applyInArrow(_average, LEARNED).toArrow()
         if len(teams):
             flat = np.frombuffer(_average(teams).column("learned")[0].as_py(), dtype="<f4")
     return flat
 
 
-def _score(flat: np.ndarray, log_class_sizes: np.ndarray):
+def _score(flat: np.ndarray, vocabulary: Vocabulary):
     """log10-probability of each document, but for its words' own counts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters = gru.unpack_parameters(flat, CLASSES)
-        for keys, classes, borders in _gathered(batches):
-            found = gru.score(parameters, gru.in_lanes(classes, borders)) / np.log(10)
-            found -= np.add.reduceat(log_class_sizes[classes], borders[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found)], ["row_key", "log_classes"])
+        parameters = gru.unpack_parameters(flat, CLASSES, words=len(vocabulary.log_sizes))
+        for keys, entries, borders in _gathered(batches, vocabulary):
+            found = gru.score(parameters, gru.in_lanes(entries, borders), vocabulary.borders) / np.log(10)
+            found -= np.add.reduceat(vocabulary.log_sizes[entries], borders[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found)], ["row_key", "log_entries"])
 
     return score
 
@@ -188,7 +239,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     keyed = docs.select("doc_id", key.alias("row_key"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     texts = keyed.select(F.pmod("row_key", F.lit(n)).alias("block"), "row_key", "text", "held_out").groupBy("block")
-    replies = texts.applyInArrow(_ask(n), B.QUESTION).groupBy("bucket").applyInArrow(_count, B.ANSWER)
+    replies = texts.applyInArrow(_ask(n), B.QUESTION).groupBy("bucket").applyInArrow(lambda bucket: _count(bucket, n), B.ANSWER)
     known = staged(texts.cogroup(replies.groupBy("block")).applyInArrow(_look_up, KNOWN), "known")
 
     sums = known.where("class_totals is not null").select(F.posexplode("class_totals").alias("at", "n")).groupBy("at").sum("n")
@@ -196,12 +247,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for at, count in sums.collect():  # two numbers per class
         totals[at] = count
     tokens, distinct = totals[:CLASSES], totals[CLASSES:]
-    class_sizes = np.log10(tokens + 0.5 * (distinct + 1))
+    frequent = known.where("frequent is not null").select("frequent").toArrow()
+    vocabulary = _vocabulary(B.joined(frequent.column("frequent"), _FREQUENT), tokens, distinct)
     base = float(np.log10(tokens.sum() + 0.5 * (distinct.sum() + 1)))
 
-    parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"), tokens)
+    parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"), tokens, vocabulary)
     scored = keyed.select("doc_id", "held_out", "row_key", "text")
-    scores = scored.select("row_key", "text").mapInArrow(_score(parameters, class_sizes), "row_key long, log_classes double")
+    scores = scored.select("row_key", "text").mapInArrow(_score(parameters, vocabulary), "row_key long, log_entries double")
     per_text = known.where("row_key is not null").dropDuplicates(["row_key"])
     return (
         keyed.select("doc_id", "held_out", "row_key").join(per_text, "row_key")
@@ -209,7 +261,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens.sum())).alias("train_tokens"),
             (F.col("log_counts") - F.col("n_tokens") * base).alias("base_score"),
-            (F.col("log_counts") + F.col("log_classes")).alias("score"),
+            (F.col("log_counts") + F.col("log_entries")).alias("score"),
         )
     )
 

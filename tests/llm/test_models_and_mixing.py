@@ -156,6 +156,40 @@ def test_network_gradient_matches_differences():
             assert grads[k][at] == pytest.approx(slope, abs=2e-4)
 
 
+def test_gradient_of_words_within_classes_matches_differences():
+    rng = np.random.default_rng(1)
+    borders, class_borders = np.array([0, 7, 8, 20]), np.array([0, 1, 5, 6, 9])
+    words = rng.integers(1, 9, borders[-1])
+    words[borders[1:] - 1] = 0
+    lanes = gru.in_lanes(words, borders, lanes=2)
+    p = {k: v + rng.standard_normal(v.shape) * 0.3 for k, v in gru.new_parameters(4, words=9).items()}
+    trainer, grads = gru.Trainer(p, borders=class_borders), {}
+    trainer._step = grads.update
+    trainer.learn(lanes)
+    for k in p:
+        for at in [tuple(rng.integers(0, n) for n in p[k].shape) for _ in range(8)]:
+            change = {s: {**p, k: p[k].copy()} for s in (1, -1)}
+            for s, q in change.items():
+                q[k][at] += s * 1e-3
+            up, down = (gru.score(change[s], lanes, class_borders).sum() for s in (1, -1))
+            assert grads[k][at] == pytest.approx(-(up - down) / 2e-3 / len(words), abs=2e-4)
+
+
+def test_language_model_learns_which_word_follows_which(spark):
+    circle = ["ban", "dan", "gan", "kan", "lan", "man"]  # all of one class
+    rng = random.Random(6)
+
+    def text(step: int) -> str:
+        at = rng.randrange(6)
+        return " ".join(circle[(at + step * k) % 6] for k in range(120))
+
+    rows = [(i, text(1), False) for i in range(600)] + [(1000 + i, text(1 if i % 2 else 5), True) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r.doc_id: r.score / r.n_tokens for r in language_model.score_documents(df).where("held_out").collect()}
+    forwards, backwards = ([s for i, s in scores.items() if i % 2 == odd] for odd in (1, 0))
+    assert min(forwards) > max(backwards) + 0.3
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(2)
     tongues = [[a + b for a in "bdgklm" for b in ends] for ends in (("an", "on", "in"), ("ez", "uz", "oz"))]
