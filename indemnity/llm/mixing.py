@@ -9,7 +9,9 @@ to the targets too.
 
 Each source's documents are laid end to end in a shuffled but repeatable
 order and cut into blocks of one slot each. The source's n-th slot takes its
-n-th block, and starts over when the blocks are used up. Running sums are
+n-th block, and starts over when the blocks are used up. A source that fills
+few blocks would miss its target by much of a slot, so it gets finer slots of
+its own, as many as its target is worth. Running sums are
 taken in two steps, within chunks and over chunk totals, so a source that
 holds a third of all documents is not handled by a single task.
 """
@@ -27,6 +29,7 @@ from indemnity.llm.common import fresh, read_table, staged, words
 MAX_REPEATS = 3
 SLOT_WORDS = 2048  # at most, in large corpora
 LEAST_SLOTS = 1 << 15
+FEW_BLOCKS = 1024  # sources with fewer get finer slots
 CHUNK_ROWS = 2000
 
 
@@ -122,25 +125,32 @@ def mix(sizes: DataFrame, weights, max_repeats: int = MAX_REPEATS) -> Mix:
     k = (wanted - 1).bit_length()
     slot_words = max(total, 1) / (1 << k)
 
-    turns = schedule(sources, k)
-    blocks = sources.select("source_no", F.ceil(F.col("source_size") / slot_words).alias("blocks"))
-    used = turns.join(blocks, "source_no").where(F.col("turn") < max_repeats * F.col("blocks"))
+    small = F.col("source_size") < FEW_BLOCKS * slot_words
+    own = F.when(small, F.ceil(F.col("source_size") / FEW_BLOCKS).cast("double")).otherwise(F.lit(slot_words))
+    cut = sources.withColumn("small", small).withColumn("slot_words", own)
+    blocks = cut.withColumn("blocks", F.ceil(F.col("source_size") / F.col("slot_words")))
+    turns = schedule(sources, k).join(blocks.where("not small").select("source_no", "blocks"), "source_no")
+    wanted_turns = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")
+    few = blocks.where("small and source_size > 0").withColumn("wanted", wanted_turns).where("wanted > 0")
+    few = few.select("source_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col("wanted") - 1)).alias("turn"), "blocks")
+    used = turns.select("source_no", "turn", "blocks").unionByName(few).where(F.col("turn") < max_repeats * F.col("blocks"))
     used = used.groupBy("source_no", F.pmod("turn", "blocks").alias("block")).agg(F.count(F.lit(1)).alias("times"))
 
     place = F.xxhash64(F.lit("mix"), "key")
     chunks = max(1, math.ceil(rows / CHUNK_ROWS))
     laid = (
-        sizes.join(sources.select("source", "source_no"), sizes["source"].eqNullSafe(sources["source"]))
-        .select("key", "size", "source_no", place.alias("place"))
+        sizes.join(cut.select("source", "source_no", "slot_words"), sizes["source"].eqNullSafe(cut["source"]))
+        .where("size > 0")
+        .select("key", "size", "source_no", "slot_words", place.alias("place"))
         .withColumn("chunk", F.pmod(F.shiftright("place", 20), F.lit(chunks)))
     )
     laid = _running(laid, "source_no", "chunk", ["place", "key"], F.col("size"))
 
     def edge(block):
-        return F.floor(block * F.lit(slot_words))
+        return F.floor(block * F.col("slot_words"))
 
     def block_of(word):
-        return F.floor((word + 1) / F.lit(slot_words))
+        return F.floor((word + 1) / F.col("slot_words"))
 
     end = F.col("before") + F.col("size")
     middle = F.col("before") + F.floor(F.col("size") / 2)

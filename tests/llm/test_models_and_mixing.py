@@ -48,6 +48,18 @@ def test_mix_comes_near_its_targets(spark):
         assert by_source[r.source] == pytest.approx(r.target, rel=0.02)
 
 
+def test_small_sources_beside_a_large_one_meet_their_targets(spark):
+    rows = [(i, "large", 8192) for i in range(8191)]  # makes slots of 2048 words
+    rows += [(10_000 + i, "some", 500) for i in range(5)] + [(20_000, "few", 600), (30_000, "fewer", 300), (40_000, "one", 1)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "key long, source string, size long"), mixing.smoothed_weights)
+    taken, by_source = {r.key: r for r in mixed.taken.collect()}, defaultdict(int)
+    for key, source, _ in rows:
+        by_source[source] += taken[key].taken if key in taken else 0
+    for r in mixed.sources.collect():
+        assert by_source[r.source] == pytest.approx(r.target, rel=0.01)
+    assert all(taken[key].copies == 3 for key, source, _ in rows if source != "large")
+
+
 def test_schedule_is_even_everywhere(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 30.0), (3, 60.0)], "source_no int, target double")
     slots = [(r.slot, r.source_no, r.turn) for r in mixing.schedule(df, 10).orderBy("slot").collect()]
