@@ -195,13 +195,14 @@ def linked_sets(segments: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, row_key, n_shingles, component_id`` for every row of ``doc_id, text``.
+    """``doc_id, row_key, n_shingles, component_id, component`` for every row of ``doc_id, text``.
 
     Two texts link when the shared part of their sets of ``size``-word
     shingles is at least ``percent`` of the union. ``component_id`` is the
     smallest id that links lead to. Texts without words link with nothing; of
     fewer than ``size`` words, all make up one shingle. NULL ids are passed
-    over when the smallest is looked for.
+    over when the smallest is looked for; ``component`` tells components apart
+    even if ids are missing or repeat, and is NULL for texts without words.
     """
     n = B.count_blocks(docs)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
@@ -220,19 +221,34 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     roots = linked_sets(segments, percent)
     grouped = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = grouped.groupBy("root").agg(F.min("low_id").alias("component_id"))
-    labelled = staged(grouped.join(staged(lowest, "components"), "root").select("set_id", "component_id"), "labels")
+    labelled = staged(grouped.join(staged(lowest, "components"), "root").select("set_id", "component_id", F.col("root").alias("component")), "labels")
     alone = F.col("n_shingles") == 0
     joined = sets.join(labelled, "set_id", "left")
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "row_key", "n_shingles", component.alias("component_id"))
+    return joined.select("doc_id", "row_key", "n_shingles", component.alias("component_id"), "component")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest id. Texts without words stay."""
-    key, = fresh(docs, "near_key")
+    """One row of every group of near duplicates: the one with the smallest id. Texts without words stay.
+
+    A NULL id comes after all others. Of texts that share the smallest id one
+    is chosen by hash, and of rows that agree in id and text the one with the
+    smallest other columns.
+    """
+    key, rows = fresh(docs, "near_key", "near_rows")
     found = near_duplicates(docs.select("doc_id", "text"))
-    extra = found.where("n_shingles > 0 and doc_id > component_id").select(F.col("row_key").alias(key)).distinct()
-    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(extra, key, "left_anti").select(*docs.columns)
+    texts = found.where("n_shingles > 0").groupBy("component", "row_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "n")
+    firsts = texts.groupBy("component").agg(F.min(order).alias("first")).select("first.row_key", "first.n")
+    wordless = found.where("n_shingles = 0").select("row_key", F.lit(1).cast("long").alias("n")).distinct()
+    kept = staged(firsts.unionByName(wordless).toDF(key, rows), "kept")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    single = keyed.join(kept.where(F.col(rows) == 1), key).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    repeated = keyed.join(kept.where(F.col(rows) > 1), key).groupBy(key).agg(F.min(F.struct(*others, "doc_id", "text")).alias(rows))
+    return single.unionByName(repeated.select(f"{rows}.*").select(*docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept == {i for i, (n, root) in near_groups(texts).items() if n == 0 or root == i}
 
 
+def test_one_row_stays_where_ids_are_missing_or_repeat(spark):
+    copies, others, third = sentence(0, 60), sentence(500, 60), sentence(900, 60)
+    rows = [(None, copies, "b"), (None, copies, "a"), (None, copies + " end", "c")]
+    rows += [(7, others, "b"), (7, others, "a"), (7, others + " end", "a"), (None, others, "a"), (7, third, "a")]
+    rows += [(9, "", "a"), (9, "", "a"), (None, None, "a")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = [tuple(r) for r in ngram_join.keep_one_of_each(df).collect()]
+    assert sorted(t.split()[0] for _, t, _ in kept if t) == ["w0", "w500", "w900"]
+    assert {i for i, t, _ in kept if t and t.startswith("w500")} == {7}
+    assert all(source != "b" for _, t, source in kept if t)
+    assert sum(not t for _, t, _ in kept) == 3
+
+
 def lines_left(texts, min_words):
     places, seen, drop = [], {}, defaultdict(set)
     for i, text in sorted(((i, t) for i, t in texts if t is not None), key=lambda x: (x[0] is None, x[0])):
@@ -247,7 +260,7 @@ def test_empty_tables(spark):
 def test_repeated_rows_share_one_fate(spark):
     rows = [(1, sentence(0, 60))] * 3 + [(2, sentence(0, 60))] * 2
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert Counter(r.doc_id for r in ngram_join.keep_one_of_each(df).collect()) == {1: 3}
+    assert Counter(r.doc_id for r in ngram_join.keep_one_of_each(df).collect()) == {1: 1}
     done = line_dedup.without_repeats(df).groupBy("doc_id").agg(F.max(F.length("text")).alias("n"), F.count("*").alias("c"))
     assert {tuple(r) for r in done.collect()} == {(1, len(sentence(0, 60)), 3), (2, 0, 2)}
     assert math.isclose(sum(r.n_removed for r in substring_dedup.without_repeated_passages(df).collect()), 120)
