@@ -18,8 +18,10 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ MIN_REVISIT_BYTES = 0
 CAPTURED = "2000-01-01T00:00:00Z"  # the pages carry no time of their own
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 15  # bytes given to the decompressor at a time
+WINDOW = 4 << 20  # bytes read from an archive at a time when all of it is scanned
+STRETCH = 64 << 20  # bytes of an archive whose captures are read by one task
+REPLY_BYTES = 8 << 20
 EMPTY_MEMBER = zlib.compressobj(9, zlib.DEFLATED, 31).flush()
 
 
@@ -99,7 +104,28 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     records.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
-def _open_records(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+class _Archive:
+    """A stored file that gives out slices and holds one window of it in memory."""
+
+    def __init__(self, path: str):
+        if path.startswith("file:"):
+            system, place = fs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
+        else:
+            system, place = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        self.file = system.open_input_file(place)
+        self.size, self.start, self.window = self.file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, end = part.start, min(part.stop, self.size)
+        if start < self.start or end > self.start + len(self.window):
+            self.start, self.window = start, self.file.read_at(min(max(WINDOW, end - start), self.size - start), start)
+        return self.window[start - self.start : end - self.start]
+
+
+def _open_records(data: bytes | _Archive) -> Iterator[tuple[int, int, bytes]]:
     """Offset, length and content of each record in an archive."""
     at = 0
     while at < len(data):
@@ -150,16 +176,21 @@ _RECORD = pa.schema(
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    """The full paths of the archives; their content is not read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path")
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file, content in zip(batch.column("file").to_pylist(), batch.column("content"), strict=True):
-            found = [(sort_key(parse_record(r)["url"]), file, at, n) for at, n, r in _open_records(content.as_py())]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], ["key", "file", "offset", "length"])
+    names = ["key", "file", "offset", "length"]
+    for path in (p for batch in batches for p in batch.column("path").to_pylist()):
+        file, found = path.rsplit("/", 1)[1], []
+        for at, n, record in _open_records(_Archive(path)):
+            found.append((sort_key(parse_record(record)["url"]), file, at, n))
+            if len(found) == 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names)
 
 
 def _pack_blocks(lines_per_block: int):
@@ -233,19 +264,30 @@ def find_captures(index: str, urls: DataFrame) -> DataFrame:
     return wanted.groupBy("part").cogroup(blocks.groupBy("part")).applyInArrow(_search, CAPTURE)
 
 
-def _read_ranges(captures: pa.Table, files: pa.Table) -> pa.Table:
-    if not len(captures):
-        return _RECORD.empty_table()
-    content, out = memoryview(files.column("content")[0].as_buffer()), []
-    for at, n in zip(captures.column("offset").to_pylist(), captures.column("length").to_pylist(), strict=True):
-        out.append(parse_record(next(_open_records(bytes(content[at : at + n])))[2]))
-    return pa.Table.from_pylist(out, schema=_RECORD)
+def _read_ranges(folder: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, archive, out, size = None, None, [], 0
+        for batch in batches:
+            for file, at, n in zip(*[batch.column(c).to_pylist() for c in ("file", "offset", "length")], strict=True):
+                if file != name:
+                    name, archive = file, _Archive(f"{folder}/{file}").file
+                record = next(_open_records(archive.read_at(n, at)))[2]
+                out.append(parse_record(record))
+                size += len(record)
+                if size >= REPLY_BYTES:
+                    yield from pa.Table.from_pylist(out, schema=_RECORD).to_batches()
+                    out, size = [], 0
+        yield from pa.Table.from_pylist(out, schema=_RECORD).to_batches()
+
+    return read
 
 
 def read_captures(archives: str, captures: DataFrame) -> DataFrame:
     """The records at the given places: ids, URL, digest, length, and the payload unless it is a revisit."""
-    places = captures.groupBy("file").cogroup(_archives(captures.sparkSession, archives).groupBy("file"))
-    return places.applyInArrow(_read_ranges, RECORD)
+    one = _archives(captures.sparkSession, archives).first()
+    folder = one.path.rsplit("/", 1)[0] if one else archives
+    places = captures.repartition("file", F.floor(F.col("offset") / STRETCH)).sortWithinPartitions("file", "offset")
+    return places.mapInArrow(_read_ranges(folder), RECORD)
 
 
 def page_archives_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -242,6 +243,17 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert {r.page_id for r in warc.read_captures(archives, warc.find_captures(index, some)).collect()} == {1, 6}
 
 
+def test_captures_are_read_from_archives_of_any_size(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").coalesce(1)
+    archives, index = str(tmp_path / "archives"), str(tmp_path / "index")
+    warc.write_archives(pages, archives)
+    warc.build_index(spark, archives, index)
+    for file in (tmp_path / "archives").glob("part-*"):
+        os.truncate(file, 3 << 30)  # a hole that takes no room on disk
+    some = spark.createDataFrame([("http://www.example.com/b",)], "url string")
+    assert {r.page_id for r in warc.read_captures(archives, warc.find_captures(index, some)).collect()} == {1, 6}
+
+
 def test_large_members_end_with_the_separator():
     data = b"x" * ((1 << 24) + 5)
     stored = warc._member(data) + b"\0" + warc._member(b"next") + b"\0"
