@@ -11,7 +11,7 @@ from indemnity.functions.coerce import (
     as_timestamp,
     as_whole_int,
 )
-from indemnity.functions.columns import display_name, round_half_even, safe_ratio
+from indemnity.functions.columns import display_name, round_half_even, safe_ratio, trimmed
 
 __all__ = [
     "as_bounded_text",
@@ -26,4 +26,5 @@ __all__ = [
     "display_name",
     "round_half_even",
     "safe_ratio",
+    "trimmed",
 ]

@@ -18,18 +18,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indemnity.functions.columns import trimmed
+
 # Accepted date layouts, after trimming: ISO with an optional time of day,
 # ISO with slashes, and US month/day/year.
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_SLASH_DATE = r"^(\d{4})/(\d{2})/(\d{2})$"
-_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+_ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_SLASH_DATE = r"^(\d{4})/(\d{2})/(\d{2})\z"
+_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 # Accepted timestamp layouts: ISO with a space, ISO with a 'T' and an
 # optional fraction of up to six digits, and US month/day/year hour:minute.
-_TS_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_TS_ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_TS_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_TS_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_TS_ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_TS_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
@@ -57,7 +59,7 @@ def as_timestamp(col: Column, source: T.DataType) -> Column:
         return col.cast(T.TimestampNTZType())
     if isinstance(source, T.DateType):
         return col.cast(T.TimestampNTZType())
-    text = F.trim(col.cast(T.StringType()))
+    text = trimmed(col.cast(T.StringType()))
     iso = (
         F.when(text.rlike(_TS_SPACE) | text.rlike(_TS_ISO_T), text)
         .when(text.rlike(_TS_US), F.regexp_replace(text, _TS_US, "$3-$1-$2 $4:$5:00"))
@@ -77,7 +79,7 @@ def as_date(col: Column, source: T.DataType) -> Column:
         return col
     if isinstance(source, (T.TimestampNTZType, T.TimestampType)):
         return col.cast(T.DateType())
-    text = F.trim(col.cast(T.StringType()))
+    text = trimmed(col.cast(T.StringType()))
     iso = (
         F.when(text.rlike(_ISO_DATE), F.concat(text, F.lit(" 00:00:00")))
         .when(text.rlike(_ISO_DATE_TIME), text)
@@ -130,7 +132,7 @@ def as_decimal(col: Column, precision: int, scale: int, source: T.DataType) -> C
     if isinstance(source, _FRACTIONAL):
         col = F.when(F.isnan(col), F.lit(None)).otherwise(col)
     elif isinstance(source, T.StringType):
-        col = F.trim(col).try_cast(T.DoubleType())
+        col = trimmed(col).try_cast(T.DoubleType())
     # Under ANSI semantics the cast raises on overflow; the explicit check
     # keeps the failure when ANSI mode is switched off.
     rounded = col.try_cast(target)
@@ -161,7 +163,7 @@ def as_whole_int(col: Column, source: T.DataType, what: str = "value", strict: b
     if isinstance(source, _INTEGRAL):
         return as_int(col, source, what)
     if isinstance(source, T.StringType):
-        col = F.trim(col).try_cast(T.DoubleType())
+        col = trimmed(col).try_cast(T.DoubleType())
     value = F.when(F.isnan(col), F.lit(None)).otherwise(col)
     fractional = value != F.floor(value)
     cast = F.floor(value).try_cast(T.IntegerType())
@@ -184,9 +186,9 @@ def as_lenient_int(col: Column, source: T.DataType) -> Column:
         return col.try_cast(T.IntegerType())
     if isinstance(source, _FRACTIONAL):
         return as_whole_int(col, source, strict=False)
-    text = F.trim(col.cast(T.StringType()))
-    digits = F.regexp_extract(text, r"^([+-]?\d+)(\.0*)?$", 1)
-    return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), digits.try_cast(T.IntegerType()))
+    text = trimmed(col.cast(T.StringType()))
+    digits = F.regexp_extract(text, r"^([+-]?\d+)(\.0*)?\z", 1)
+    return F.when(text.rlike(r"^[+-]?\d+(\.0*)?\z"), digits.try_cast(T.IntegerType()))
 
 
 def as_flag(col: Column, source: T.DataType) -> Column:
@@ -202,5 +204,5 @@ def as_flag(col: Column, source: T.DataType) -> Column:
         return F.coalesce(col != 0, F.lit(False))
     if isinstance(source, _FRACTIONAL):
         return F.coalesce(~F.isnan(col) & (col != 0), F.lit(False))
-    text = F.lower(F.trim(col.cast(T.StringType())))
+    text = F.lower(trimmed(col.cast(T.StringType())))
     return F.coalesce(text.isin("true", "1", "yes"), F.lit(False))

@@ -6,6 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def trimmed(text: Column | str) -> Column:
+    """``text`` without white space at its ends: spaces, tabs and line breaks (``trim`` takes off spaces only)."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
+
+
 def display_name(first: Column | str, last: Column | str) -> Column:
     """``first + ' ' + last`` where a missing part counts as empty text.
 

@@ -8,14 +8,15 @@ customer can hold a large share of all policies.
 
 This is a two-sided range query: the point ``(b.start, b.end)`` must lie
 in the quadrant ``x <= a.end, y >= a.start``. The ``y`` half-line
-``[a.start, inf)`` splits into at most ``LEVELS + 1`` aligned power-of-two
+``[a.start, inf)`` splits into at most ``levels + 1`` aligned power-of-two
 day blocks (the leaf day plus the right siblings of its ancestors), and
 within one block the ``x`` condition becomes a running maximum over start
 days, read off with a window ordered by day. Everything is first reduced
 to distinct day values per owner, so each window partition holds at most
 the number of distinct start and end days of one owner: bounded by the
 calendar, not by the data volume. The cost is linear in the rows, times
-about ``LEVELS``.
+about ``levels``: the days between the earliest and the latest date, as a
+power of two (14 for 40 years).
 """
 
 from __future__ import annotations
@@ -23,16 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Day numbers are counted from 0001-01-01, so every representable date
-# falls in [0, 2**22).
-LEVELS = 22
-_EPOCH_SHIFT = 719162  # days from 0001-01-01 to 1970-01-01
-
-
-def _day(col: str):
-    return F.unix_date(F.col(col)) + F.lit(_EPOCH_SHIFT)
-
-
 def _shift(col: str, by: str):
     # Block index of day ``col`` at level ``by`` (both columns).
     return F.expr(f"shiftright({col}, {by})")
@@ -57,14 +48,17 @@ def greatest_overlapping(intervals: DataFrame, owner: str, start: str, end: str,
         )
         .groupBy("o", "s", "e")
         .agg(F.max("w").alias("w"))
-        .withColumn("x", _day("s"))
-        .withColumn("y", _day("e"))
     )
-    levels = F.sequence(F.lit(0), F.lit(LEVELS))
+    first, last = pts.agg(
+        F.min(F.unix_date(F.least("s", "e"))), F.max(F.unix_date(F.greatest("s", "e")))
+    ).first()
+    first, last = first or 0, last or 0
+    levels = max((last - first).bit_length(), 1)
+    pts = pts.withColumn("x", F.unix_date("s") - first).withColumn("y", F.unix_date("e") - first)
 
     # Every point is filed under its block at every level.
     entries = (
-        pts.select("o", "x", "w", "y", F.explode(levels).alias("k"))
+        pts.select("o", "x", "w", "y", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k"))
         .withColumn("j", _shift("y", "k"))
         .groupBy("o", "k", "j", "x")
         .agg(F.max("w").alias("w"))
@@ -76,7 +70,7 @@ def greatest_overlapping(intervals: DataFrame, owner: str, start: str, end: str,
     # child, the ancestor's right sibling.
     queries = pts.select("o", "s", "e", F.col("x").alias("qy"), F.col("y").alias("X"))
     siblings = (
-        queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("k"))
+        queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("k"))
         .where(_shift("qy", "k").bitwiseAND(F.lit(1)) == 0)
         .select("o", "s", "e", "k", (_shift("qy", "k") + 1).alias("j"), "X")
     )

@@ -67,6 +67,16 @@ def to_quarantine(rows: DataFrame, table: str, reason: str) -> DataFrame:
     )
 
 
+def from_quarantine(quarantine: DataFrame, table: str, reason: str, schema: T.StructType) -> DataFrame:
+    """The typed rows of ``table`` that were removed for ``reason``, each with its ``row_data`` as it lies in quarantine.
+
+    Text that is no such row fails the job, as it would silently lose a record.
+    """
+    rows = quarantine.where((F.col("table_name") == table) & (F.col("error_message") == reason))
+    parsed = F.from_json("row_data", schema, JSON_OPTIONS | {"mode": "FAILFAST"})
+    return rows.select(parsed.alias("row"), "row_data").select("row.*", "row_data")
+
+
 def empty_quarantine(spark) -> DataFrame:
     return spark.createDataFrame([], QUARANTINE_SCHEMA)
 

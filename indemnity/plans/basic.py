@@ -15,21 +15,20 @@ from indemnity.operators import validate as V
 from indemnity.operators.marts import policy_claim_summary
 from indemnity.session import scratch_path
 from indemnity.sources import storage as S
-from indemnity.sources.tables import RAW_TABLES
 
 log = logging.getLogger(__name__)
 
 
-def basic_run(spark: SparkSession, source: str, dest: str, tables=RAW_TABLES) -> DataFrame:
+def basic_run(spark: SparkSession, source: str, dest: str) -> DataFrame:
     """Run the daily job from ``source`` into ``dest`` and return the published mart.
 
-    Steps: ingest every file (failures reported and skipped), report the
+    Steps: ingest every Parquet file (failures reported and skipped), report the
     invalid-age and orphan-policy counts, impute ages, delete orphan
     policies with SQL ``NOT IN`` semantics, and rebuild
     ``policy_claim_summary`` (missing totals as 0).
     """
     base = dest.rstrip("/")
-    loaded = S.ingest_directory(spark, source, f"{base}/raw", on_error="skip", tables=tables)
+    loaded = S.ingest_directory(spark, source, f"{base}/raw", on_error="skip")
     failed = loaded.where(F.col("status") == "failed").collect()
     for row in failed:
         log.warning("skipped %s: %s", row["table_name"], row["error"])

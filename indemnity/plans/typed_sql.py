@@ -12,12 +12,17 @@ from __future__ import annotations
 AS_OF = "DATE '2026-01-01'"
 
 
+def trim_sql(text: str) -> str:
+    """``text`` without spaces, tabs and line breaks at its ends."""
+    return f"trim({text}, ' \t\n\r\x0b\x0c')"
+
+
 def _date(col: str) -> str:
     return _real_year(_date_raw(col))
 
 
 def _date_raw(col: str) -> str:
-    t = f"trim({col})"
+    t = trim_sql(col)
     return f"""(CASE
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d')
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
@@ -37,7 +42,7 @@ def _timestamp(col: str) -> str:
 
 
 def _timestamp_raw(col: str) -> str:
-    t = f"trim({col})"
+    t = trim_sql(col)
     return f"""(CASE
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN TRY_CAST({t} AS TIMESTAMP)
         WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
@@ -58,8 +63,8 @@ def _whole(col: str) -> str:
 TYPED_CUSTOMERS_SQL = f"""
 SELECT CAST(customer_id AS VARCHAR) AS customer_id, first_name, last_name, gender,
     {_date('dob')} AS dob, age, email, phone, address, city, state, zip, created_at, last_login,
-    CASE WHEN regexp_full_match(trim(risk_score), '[+-]?\\d+(\\.0*)?')
-         THEN TRY_CAST(regexp_extract(trim(risk_score), '^([+-]?\\d+)', 1) AS INTEGER) END AS risk_score,
+    CASE WHEN regexp_full_match({trim_sql('risk_score')}, '[+-]?\\d+(\\.0*)?')
+         THEN TRY_CAST(regexp_extract({trim_sql('risk_score')}, '^([+-]?\\d+)', 1) AS INTEGER) END AS risk_score,
     customer_status, segment, referral_source, preferred_contact, updated_at, created_by, updated_by
 FROM customers
 """
@@ -77,7 +82,7 @@ TYPED_CLAIMS_SQL = f"""
 SELECT CAST(claim_id AS VARCHAR) AS claim_id, CAST(policy_id AS VARCHAR) AS policy_id, claim_date, claim_type,
     {_dec('claim_amount', 15, 2)} AS claim_amount, {_dec('adjusted_amount', 15, 2)} AS adjusted_amount,
     status, resolved_date,
-    coalesce(lower(trim(fraud_flag)) IN ('true', '1', 'yes'), false) AS fraud_flag,
+    coalesce(lower({trim_sql('fraud_flag')}) IN ('true', '1', 'yes'), false) AS fraud_flag,
     {_whole('delay_days')} AS delay_days, approved_by, notes, region, created_at, updated_at, created_by, updated_by
 FROM claims
 """

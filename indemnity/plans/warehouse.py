@@ -38,6 +38,11 @@ def _unique_label(spark: SparkSession, root: str) -> str:
     return label
 
 
+def new_release(spark: SparkSession, root: str, label: str | None = None) -> S.Release:
+    """A release of the warehouse under ``root``, labelled by the time unless ``label`` is given."""
+    return S.Release(spark, root, label or _unique_label(spark, root))
+
+
 # ------------------------------------------------------------------ load
 
 
@@ -105,21 +110,23 @@ def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT
     return S.latest_snapshot(spark, root).tables
 
 
+def publish_healed(release: S.Release, run: HealRun) -> dict[str, DataFrame]:
+    """Write the healed tables of a heal and add what it removed to the lasting quarantine; returns both as written."""
+    written = {t: release.write(t, df) for t, df in run.tables.items()}
+    written["quarantine"] = release.extend("quarantine", run.quarantine)
+    return written
+
+
 def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of: dt.date, label: str | None = None) -> DataFrame:
     """Heal the typed main tables and publish healed tables and quarantine together under ``dest``.
 
-    Returns ``table_name, kept, quarantined``. If any step fails nothing
-    is published.
+    The quarantine keeps the rows of all earlier runs. Returns ``table_name,
+    kept, quarantined`` of this run. If any step fails nothing is published.
     """
-    label = label or _unique_label(spark, dest)
-    run = run_heal(typed, as_of)
-    outputs = dict(run.tables)
-    outputs["quarantine"] = run.quarantine
-    S.snapshot(spark, outputs, dest, label)
-    published = S.latest_snapshot(spark, dest, label).tables
-    return quality_scores({t: published[t] for t in MAIN_TABLES}, published["quarantine"]).select(
-        "table_name", F.col("cleaned").alias("kept"), "quarantined"
-    )
+    release = new_release(spark, dest, label)
+    written = publish_healed(release, run_heal(typed, as_of))
+    release.finish()
+    return quality_scores(written, written["quarantine"]).select("table_name", F.col("cleaned").alias("kept"), "quarantined")
 
 
 def heal_all_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
@@ -172,35 +179,49 @@ def build_marts_job(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- full run
 
 
-def warehouse_run(
+def publish_marts(release: S.Release, tables: dict[str, DataFrame]) -> None:
+    """Rebuild both marts from the written tables of a release."""
+    release.write("policy_summary", M.policy_summary(tables["customers"], tables["policies"]))
+    release.write("claims_trends", M.claims_trends(tables["claims"]))
+
+
+def publish_warehouse(
     spark: SparkSession,
-    source: str,
+    typed: dict[str, DataFrame],
     root: str,
     as_of: dt.date = EXTRACT_DATE,
     gate: bool = False,
     label: str | None = None,
 ) -> DataFrame:
-    """Load, (optionally validate,) heal, build the marts and publish everything under one label.
+    """(Optionally validate,) heal the ten typed tables, build the marts and publish everything under one label.
 
-    The typed main tables are stored once before healing. The published
-    label carries the four healed main tables, the six typed lookups, the
+    The label carries the four healed main tables, the six lookups, the
     quarantine and both marts, and its completion marker is written last.
+    Returns ``table_name, rows`` as written by this run.
     """
-    label = label or _unique_label(spark, root)
-    # The main tables are read several times by the heal, so they are stored;
-    # the lookups are only published, and conform inside the final write.
-    typed = {t: stored(df, t) if t in MAIN_TABLES else df for t, df in conform_all(spark, source).items()}
+    release = new_release(spark, root, label)
+    # The heal reads the main tables several times, so they are stored; the lookups are only published.
+    typed = {t: stored(df, t) if t in MAIN_TABLES else df for t, df in typed.items()}
     if gate:
         V.require_valid(V.validation_report(typed, as_of))
-    run = run_heal(typed, as_of)
-    outputs: dict[str, DataFrame] = dict(run.tables)
-    outputs.update({t: typed[t] for t in LOOKUP_TABLES})
-    outputs["quarantine"] = run.quarantine
-    outputs["policy_summary"] = M.policy_summary(run.tables["customers"], run.tables["policies"])
-    outputs["claims_trends"] = M.claims_trends(run.tables["claims"])
-    written = S.snapshot(spark, outputs, root, label)
-    log.info("published warehouse label %s", label)
-    return written.select("table_name", "rows")
+    written = publish_healed(release, run_heal(typed, as_of))
+    for t in LOOKUP_TABLES:
+        release.write(t, typed[t])
+    publish_marts(release, written)
+    log.info("publishing warehouse label %s", release.label)
+    return release.finish().select("table_name", "rows")
+
+
+def warehouse_run(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    as_of: dt.date = EXTRACT_DATE,
+    gate: bool = False,
+    label: str | None = None,
+) -> DataFrame:
+    """Load the ten raw tables of ``source`` and publish the warehouse made of them, see ``publish_warehouse``."""
+    return publish_warehouse(spark, conform_all(spark, source), root, as_of, gate, label)
 
 
 def warehouse_run_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:

@@ -101,27 +101,50 @@ def required_columns(spark: SparkSession, path: str) -> set[str]:
 # ------------------------------------------------------------ tables
 
 
+# Folders written by this process. Only these are removed when another table takes their place.
+_written_here: set[str] = set()
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` with ``df``.
 
-    A table that exists is left alone until all new rows are written beside
-    it, so data that can't be read or computed never costs the old table.
+    The new rows are written beside the old table and renamed into place when
+    they are complete, so a failure at any point leaves the old or the new
+    table whole, and ``df`` may read the table it replaces. A replaced table
+    that this process didn't write itself is kept beside the new one as
+    ``_replaced-<name>-<id>``; deleting it is left to its owner.
     """
-    spark, beside = df.sparkSession, None
-    if path_exists(spark, path):
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        beside = f"{parent}/_new-{name}-{uuid.uuid4().hex[:12]}"
+    spark, path = df.sparkSession, path.rstrip("/")
+    parent, name = path.rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    new, replaced = f"{parent}/_new-{name}-{run}", f"{parent}/_replaced-{name}-{run}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     try:
-        if beside:
-            df.write.parquet(beside)
-            df = spark.read.schema(df.schema).parquet(beside)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        if beside:
-            remove_own_folder(spark, beside)
+        writer.parquet(new)
+        moved = path_exists(spark, path)
+        if moved:
+            _rename(spark, path, replaced)
+        try:
+            _rename(spark, new, path)
+        except Exception:
+            if moved:
+                _rename(spark, replaced, path)
+            raise
+    except Exception:
+        remove_own_folder(spark, new)
+        raise
+    if moved and path in _written_here:
+        remove_own_folder(spark, replaced)
+    _written_here.add(path)
+    spark.catalog.refreshByPath(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -246,16 +269,65 @@ def new_label(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d%H%M%S")
 
 
+class Release:
+    """One label of tables under ``root``: readers see all of them once ``finish`` has written the marker, and none before.
+
+    The marker has a line per table with its name and the folders that hold
+    its rows. Usually that is one folder of this label. A table that was
+    extended or carried over also names folders of earlier labels, so those
+    must stay as long as a later label uses them. What a stopped run wrote is
+    on no marker and is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, label: str):
+        self.spark, self.root, self.label = spark, root.rstrip("/"), label
+        labels = complete_labels(spark, root)
+        if label in labels:
+            raise FileExistsError(f"snapshot {label} already exists and is complete")
+        self.before = _table_folders(spark, self.root, labels[-1]) if labels else {}
+        self.folders: dict[str, list[str]] = {}
+        self.rows: dict[str, int] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a whole table; returns it as written."""
+        folder = f"{self.label}/{name}"
+        self.rows[name] = write_and_count(df, f"{self.root}/{folder}")
+        self.folders[name] = [folder]
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+
+    def extend(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to the table of the release before, which is not copied; returns the new rows as written."""
+        added = self.write(name, df)
+        self.folders[name] = self.before.get(name, []) + self.folders[name]
+        return added
+
+    def carry_over(self) -> None:
+        """Take all tables of the release before that this one hasn't written as they are."""
+        self.folders = self.before | self.folders
+
+    def table(self, name: str) -> DataFrame:
+        """A table as readers will see it."""
+        return self.spark.read.parquet(*[f"{self.root}/{folder}" for folder in self.folders[name]])
+
+    def finish(self) -> DataFrame:
+        """Make the release the current one; returns ``label, table_name, rows`` of what it wrote."""
+        lines = [" ".join([name, *folders]) for name, folders in self.folders.items()]
+        write_marker(self.spark, f"{self.root}/{self.label}/{COMPLETE_MARKER}", "\n".join(lines))
+        return report(self.spark, [(self.label, name, rows) for name, rows in self.rows.items()], SNAPSHOT_SCHEMA)
+
+
+def _table_folders(spark: SparkSession, root: str, label: str) -> dict[str, list[str]]:
+    """The folders, relative to ``root``, of each table that a complete label names."""
+    lines = read_marker(spark, f"{root}/{label}/{COMPLETE_MARKER}").split("\n")
+    return {name: folders or [f"{label}/{name}"] for name, *folders in (line.split(" ") for line in lines)}
+
+
 def snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, label: str) -> DataFrame:
     """Write every table under ``root/label/<table>``, then the label's completion marker, which names the tables."""
-    base = f"{root.rstrip('/')}/{label}"
-    if path_exists(spark, f"{base}/{COMPLETE_MARKER}"):
-        raise FileExistsError(f"snapshot {label} already exists and is complete")
-    rows = []
+    release = Release(spark, root, label)
     for name, df in tables.items():
-        rows.append((label, name, write_and_count(df, f"{base}/{name}")))
-    write_marker(spark, f"{base}/{COMPLETE_MARKER}", "\n".join(tables))
-    return report(spark, rows, SNAPSHOT_SCHEMA)
+        release.write(name, df)
+    return release.finish()
 
 
 def complete_labels(spark: SparkSession, root: str) -> list[str]:
@@ -282,9 +354,9 @@ def latest_snapshot(spark: SparkSession, root: str, label: str | None = None) ->
         label = labels[-1]
     elif label not in labels:
         raise FileNotFoundError(f"snapshot {label} under {root} is missing or incomplete")
-    base = f"{root.rstrip('/')}/{label}"
-    names = read_marker(spark, f"{base}/{COMPLETE_MARKER}").split("\n")
-    return Restored(label, {n: spark.read.parquet(f"{base}/{n}") for n in names})
+    root = root.rstrip("/")
+    folders = _table_folders(spark, root, label)
+    return Restored(label, {name: spark.read.parquet(*[f"{root}/{f}" for f in held]) for name, held in folders.items()})
 
 
 def restore(spark: SparkSession, root: str, dest: str, label: str | None = None) -> DataFrame:

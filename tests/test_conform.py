@@ -124,3 +124,20 @@ def test_types(spark, tiny):
     assert claims.schema["fraud_flag"].dataType == T.BooleanType()
     assert claims.schema["delay_days"].dataType == T.IntegerType()
     assert claims.schema["created_at"].dataType == T.TimestampNTZType()
+
+
+def test_white_space_around_values_is_trimmed_alike(spark):
+    text, pad = T.StringType(), ["{}", " {}", "{}\n", "\t{}", "{}\r\n", "\x0b{}\x0c "]
+    cases = {
+        as_date: ["2024-01-02", "2024/01/02", "01/02/2024", "2024-01-02 10:11:12"],
+        as_timestamp: ["2024-01-02 10:11:12", "2024-01-02T10:11:12.5", "01/02/2024 10:11"],
+        as_lenient_int: ["42", "42.0"],
+        as_flag: ["True", "yes"],
+    }
+    for convert, values in cases.items():
+        for value in values:
+            rows = spark.createDataFrame([(p.format(value),) for p in pad], "v string")
+            got = {r[0] for r in rows.select(convert(F.col("v"), text)).collect()}
+            assert len(got) == 1 and got != {None} and got != {False}, (convert, value)
+    inner = spark.createDataFrame([("2024-01-02\n10:11:12",), ("4\n2",)], "v string")
+    assert [r[0] for r in inner.select(as_date(F.col("v"), text)).collect()] == [None, None]

@@ -11,10 +11,12 @@ import pytest
 from indemnity.plans import (
     basic,
     cascade_sql,
+    customers,
     flagship,
     healing,
     loading,
     maintenance,
+    outlook,
     profitability,
     quality_reports,
     reporting,
@@ -22,10 +24,11 @@ from indemnity.plans import (
     warehouse,
 )
 from indemnity.sources.tables import RAW_TABLES
+from indemnity.streaming import cash_flow
 from tests.compare import assert_same
 
 # Jobs whose SQL sits in the same module.
-MODULES = (loading, validation, healing, reporting, basic, maintenance, profitability)
+MODULES = (loading, validation, healing, reporting, basic, maintenance, profitability, customers, outlook, cash_flow)
 # Jobs over the heal cascade and operations, whose SQL restates the cascade in one place.
 CASCADE_JOBS = (warehouse, quality_reports, maintenance, flagship)
 

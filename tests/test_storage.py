@@ -175,6 +175,13 @@ def test_basic_run_matches_reference_sql(spark, data_root, tmp_path):
     assert_same(basic_run(spark, folder, str(tmp_path / "basic")), folder, BASIC_RUN_SQL)
 
 
+def test_basic_run_reports_a_damaged_file(spark, tiny, tmp_path, caplog):
+    src = _copy_tables(tiny, tmp_path / "src", ["customers", "policies", "claims"])
+    (tmp_path / "src" / "extra.parquet").write_bytes(b"made-up corrupt file")
+    assert basic_run(spark, src, str(tmp_path / "basic")).count() > 0
+    assert any("skipped extra" in m for m in caplog.messages)
+
+
 def test_trends_stream_restarts_without_double_counting(spark, data_root, tmp_path):
     src = tmp_path / "stream"
     src.mkdir()
