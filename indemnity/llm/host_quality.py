@@ -108,16 +108,16 @@ def judge(
     judged rows are written once, so texts are analysed once although the
     hosts' verdicts need all of them.
     """
-    name, key = fresh(docs, "quality", "quality_host")
+    name, key, rate, failed = fresh(docs, "quality", "quality_host", "quality_rate", "quality_failed")
     marked = docs.withColumn(name, signals(F.col(text)))
     marked = staged(marked if keep_text else marked.drop(text), "quality")
     verdicts = staged(
         host_verdicts(marked.select(F.col(host).alias("host"), F.col(f"{name}.base_failed").alias("failed")), max_rate),
         "hosts",
-    ).withColumnRenamed("host", key)
+    ).toDF(key, rate, failed)
     joined = marked.join(verdicts, F.col(host).eqNullSafe(F.col(key)), "left")
-    kept = ~F.col(f"{name}.base_failed") & ~F.col("host_failed")
-    verdict = F.col(name).withField("host_rate", F.col("host_rate")).withField("kept", kept)
+    kept = ~F.col(f"{name}.base_failed") & ~F.col(failed)
+    verdict = F.col(name).withField("host_rate", F.col(rate)).withField("kept", kept)
     return joined.select(*[c for c in marked.columns if c != name], verdict.alias(name)), name
 
 
