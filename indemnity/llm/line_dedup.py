@@ -34,7 +34,10 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         .where(F.length(F.translate("line", SPACES, "")) > 0)
         .select("doc_id", "key", "at", F.xxhash64("line").alias("h"), n_words.cast("long").alias("n"))
     )
-    upto = Window.partitionBy("doc_id", "key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id", "key").orderBy("at")
+    # Rows that agree in id and text bring each line several times.
+    lines = lines.withColumn("again", F.lag("at").over(in_order) == F.col("at")).where("again is null or not again").drop("again")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = lines.withColumn("start", F.coalesce(F.sum("n").over(upto), F.lit(0)))
     placed = placed.withColumn("end", F.col("start") + F.col("n"))
     document = Window.partitionBy("doc_id", "key")
