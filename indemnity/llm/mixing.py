@@ -187,11 +187,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
+def row_sizes(docs: DataFrame) -> DataFrame:
+    """``key, doc_id, source, size`` of every row; the key depends on what the row holds, not on where it is stored.
+
+    Rows equal in id, source and text are numbered, so each has a key of its own.
+    """
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
+    content = docs.select("doc_id", "source", F.xxhash64("text").alias("text"), size)
+    times = content.groupBy("doc_id", "source", "text", "size").agg(F.count(F.lit(1)).alias("n"))
+    rows = times.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
+    return rows.select(F.xxhash64("doc_id", "source", "text", "copy").alias("key"), "doc_id", "source", "size")
+
+
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with rotating weights takes from every document."""
-    docs = read_table(spark, folder, "documents")
-    size = F.size(words(F.col("text"))).cast("long")
-    sizes = staged(docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "source", size.alias("size")), "sizes")
+    sizes = staged(row_sizes(read_table(spark, folder, "documents")), "sizes")
     mixed = mix(sizes, rotating_weights)
     sources = mixed.sources.select(F.col("source").alias("name"), "source_size", "target")
     return (
