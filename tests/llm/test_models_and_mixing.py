@@ -48,6 +48,20 @@ def test_mix_comes_near_its_targets(spark):
         assert by_source[r.source] == pytest.approx(r.target, rel=0.02)
 
 
+def test_the_mix_of_a_table_does_not_depend_on_its_files(spark, tmp_path):
+    rng = random.Random(12)
+    rows = [(i, " ".join(["w"] * rng.randrange(60)), rng.choice("aab")) for i in range(400)] + [(7, "w w w", "b")] * 3 + [(8, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = []
+    for n in (1, 3, 8):
+        df.repartition(n, "text").sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/{n}/documents.parquet")
+        mixed = mixing.source_mix_job(spark, f"{tmp_path}/{n}")
+        assert dict(mixed.dtypes) | {"doc_id": "bigint", "size": "bigint", "source_size": "bigint", "target": "double", "taken": "bigint"} == dict(mixed.dtypes)
+        mixes.append(sorted(mixed.collect(), key=repr))
+        assert len(mixes[-1]) == len(rows)
+    assert mixes[0] == mixes[1] == mixes[2]
+
+
 def test_small_sources_beside_a_large_one_meet_their_targets(spark):
     rows = [(i, "large", 8192) for i in range(8191)]  # makes slots of 2048 words
     rows += [(10_000 + i, "some", 500) for i in range(5)] + [(20_000, "few", 600), (30_000, "fewer", 300), (40_000, "one", 1)]
@@ -89,7 +103,6 @@ def test_packing_keeps_every_id_once(spark):
     texts = ODD_TEXTS + [" ".join(rng.choice(["alpha", "beta", "gamma.", "d"]) for _ in range(rng.randrange(700))) for _ in range(60)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(df, packing.default_tokenizer()).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:

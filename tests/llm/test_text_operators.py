@@ -276,3 +276,22 @@ def test_repeated_rows_share_one_fate(spark):
     done = line_dedup.without_repeats(df).groupBy("doc_id").agg(F.max(F.length("text")).alias("n"), F.count("*").alias("c"))
     assert {tuple(r) for r in done.collect()} == {(1, len(sentence(0, 60)), 3), (2, 0, 2)}
     assert math.isclose(sum(r.n_removed for r in substring_dedup.without_repeated_passages(df).collect()), 120)
+
+
+def test_repeating_rows_does_not_change_which_lines_go(spark):
+    line, run = sentence(0, 25), "\n".join(sentence(100 * i, 25) for i in range(1, 4))
+    texts = {1: line, 2: line, 3: f"own\n{run}", 4: f"{run}\nends"}
+
+    def left(times):
+        df = spark.createDataFrame(list(texts.items()) * times, "doc_id long, text string").repartition(3)
+        rows = line_dedup.without_repeats(df).collect()
+        assert len(rows) == times * len(texts)
+        return {r.doc_id: r.text for r in rows}
+
+    assert left(1) == left(2) == left(3) == texts | {4: "ends"}
+
+
+def test_hosts_are_judged_beside_columns_of_the_same_names(spark):
+    rows = [(i, sentence(i, 30), "a", 0.5, True) for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, host_rate double, host_failed boolean")
+    assert sorted(host_quality.keep_good(df).collect()) == sorted(df.collect())
