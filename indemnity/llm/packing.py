@@ -10,15 +10,18 @@ same way; only the last window of each merge is padded.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from indemnity.llm.common import read_table, staged
 from indemnity.llm.text_arrays import portions
@@ -27,7 +30,7 @@ LENGTH = 2048
 OPEN_WINDOWS = 32
 END_ID = 1
 MERGE_TOKENS = 4_000_000  # of leftovers that one merge takes
-BATCH_BYTES = 1 << 20  # of text tokenized at a time
+BATCH_BYTES = 1 << 20  # of text turned into Python strings at a time
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -35,46 +38,38 @@ PIECES = (
 _FIELDS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
 
+# How a byte-level vocabulary splits text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class DocumentTokenizer:
-    """Ids of whole texts; the ids of each space-separated chunk are remembered.
+    """Ids of whole texts by the byte-level vocabulary in ``path``, a JSON file, each followed by the end id.
 
-    The byte-level vocabulary splits a text in front of every single space
-    between two other characters before it merges bytes, so the chunks can be
-    encoded one by one. Encoding stays in the task's own thread: Spark keeps
-    all cores busy already, and more threads would each hold on to memory.
+    If the same vocabulary lies beside it as ranks (``.tiktoken``), these are
+    used, as that takes a quarter of the time for the same ids. Only texts with very
+    long runs of white space, which that way can't split, go the slow one.
+    Special tokens of the vocabulary keep their own ids where a text spells
+    them out.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps all cores busy already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        parts = text.split(" ")
-        out = [parts[0]]
-        for part in parts[1:]:
-            last = out[-1]
-            if part and not part[0].isspace() and last and not last[-1].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] = last + " " + part
-        return out
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.chunks(t) for t in texts]
-        if len(self.known) > self.remember:
-            self.known.clear()
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        end = np.array([END_ID], dtype="<u4").tobytes()
-        known = self.known
-        return [np.frombuffer(b"".join([known[c] for c in chunks]) + end, dtype="<u4") for chunks in split]
+        self.fast, ranks_path = None, os.path.splitext(path)[0] + ".tiktoken"
+        if os.path.exists(ranks_path):
+            with open(ranks_path, "rb") as lines:
+                ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+            special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+            self.fast = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all") if self.fast else None
+        except ValueError:
+            ids = None
+        if ids is None:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.append(np.asarray(ids, dtype="<u4"), np.array([END_ID], dtype="<u4"))
 
 
 class Packer:
@@ -138,8 +133,8 @@ def _pack_texts(tokenizer_path: str):
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 for part in portions(batch, most=BATCH_BYTES):
-                    texts = [t or "" for t in part.column("text").to_pylist()]
-                    for doc, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
+                    for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                        ids = tokenizer.encode(text or "")
                         yield from packer.add(doc, 0, ids, len(ids))
             yield from packer.close(with_ids=True)
 
