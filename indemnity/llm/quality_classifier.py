@@ -216,7 +216,9 @@ def score_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     featured = staged(docs.select("doc_id", "text").mapInArrow(_features_of, "doc_id long, features array<int>"), "features")
     (known,) = fresh(labels, "labelled_id")
     chosen = labels.where("label is not null").select(F.col("doc_id").alias(known), F.col("label").cast("boolean").alias("label"))
-    examples = staged(featured.join(chosen, F.col("doc_id") == F.col(known)).select("doc_id", "features", "label"), "labelled")
+    # Labels grow with the documents, so they are never sent to every task.
+    labelled = featured.join(chosen.hint("merge"), F.col("doc_id") == F.col(known))
+    examples = staged(labelled.select("doc_id", "features", "label"), "labelled")
     model = docs.sparkSession.sparkContext.broadcast(train(examples))
     return featured.mapInArrow(_margins_of(model), "doc_id long, margin double, score double")
 
