@@ -7,24 +7,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indemnity.functions.columns import trimmed
 from indemnity.plans.healing import EXTRACT_DATE
-from indemnity.plans.typed_sql import AS_OF, with_typed
+from indemnity.plans.typed_sql import AS_OF, trim_sql, with_typed
 from indemnity.session import stored
 from indemnity.sources.tables import read_typed
 
 
-def latest_policies(policies: DataFrame) -> DataFrame:
-    """One row per policy id, the one updated last, if it has a premium and a period.
+def newest_policies(policies: DataFrame) -> DataFrame:
+    """One row per policy id, the one updated last.
 
-    Ties go to the greatest premium, start, end and type. NULL is the lowest
-    value of each. The type is trimmed and in upper case.
+    Ties go to the greatest premium, start, end, type and customer. NULL is the
+    lowest value of each. The type is trimmed and in upper case.
     """
-    order = ["updated_at", "premium_amount", "start_date", "end_date", "policy_type"]
+    order = ["updated_at", "premium_amount", "start_date", "end_date", "policy_type", "customer_id"]
     last = policies.where("policy_id IS NOT NULL").groupBy("policy_id").agg(F.max(F.struct(*order)).alias("last"))
     return last.select(
-        "policy_id", F.upper(F.trim("last.policy_type")).alias("policy_type"),
-        "last.premium_amount", "last.start_date", "last.end_date",
-    ).where("premium_amount > 0 AND start_date <= end_date")
+        "policy_id", F.upper(trimmed("last.policy_type")).alias("policy_type"),
+        "last.premium_amount", "last.start_date", "last.end_date", "last.customer_id",
+    )
+
+
+def latest_policies(policies: DataFrame) -> DataFrame:
+    """One row per policy id, the one updated last, if it has a premium and a period.
+
+    Ties go as in ``newest_policies``.
+    """
+    return newest_policies(policies).where("premium_amount > 0 AND start_date <= end_date")
 
 
 def earned_premium(policies: DataFrame, as_of: dt.date) -> DataFrame:
@@ -68,6 +77,21 @@ def policy_type_profitability_job(spark: SparkSession, folder: str, as_of: dt.da
     return policy_type_profitability(read_typed(spark, folder, "policies"), read_typed(spark, folder, "claims"), as_of)
 
 
+# One row per policy, and of these the ones that count.
+NEWEST_SQL = f"""
+SELECT policy_id, upper({trim_sql("policy_type")}) AS policy_type, premium_amount, start_date, end_date, customer_id
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY policy_id
+        ORDER BY updated_at DESC NULLS LAST, premium_amount DESC NULLS LAST, start_date DESC NULLS LAST,
+            end_date DESC NULLS LAST, policy_type DESC NULLS LAST, customer_id DESC NULLS LAST
+    ) AS place
+    FROM typed_policies WHERE policy_id IS NOT NULL
+)
+WHERE place = 1
+"""
+CHOSEN_SQL = f"SELECT * FROM ({NEWEST_SQL}) WHERE premium_amount > 0 AND start_date <= end_date"
+
 POLICY_TYPE_PROFITABILITY_SQL = with_typed(
     f"""
 SELECT policy_type, year, coalesce(sum(earned), 0) AS earned_premium, count(amount) AS claim_count,
@@ -85,19 +109,5 @@ FROM (
 )
 GROUP BY ALL
 """,
-    (
-        "chosen",
-        """
-SELECT policy_id, upper(trim(policy_type)) AS policy_type, premium_amount, start_date, end_date
-FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY policy_id
-        ORDER BY updated_at DESC NULLS LAST, premium_amount DESC NULLS LAST, start_date DESC NULLS LAST,
-            end_date DESC NULLS LAST, policy_type DESC NULLS LAST
-    ) AS place
-    FROM typed_policies WHERE policy_id IS NOT NULL
-)
-WHERE place = 1 AND premium_amount > 0 AND start_date <= end_date
-""",
-    ),
+    ("chosen", CHOSEN_SQL),
 )

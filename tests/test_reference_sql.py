@@ -17,18 +17,22 @@ from indemnity.plans import (
     loading,
     maintenance,
     outlook,
+    portfolio,
     profitability,
     quality_reports,
     reporting,
+    segments,
+    sharing,
+    star,
     validation,
     warehouse,
 )
 from indemnity.sources.tables import RAW_TABLES
-from indemnity.streaming import cash_flow
+from indemnity.streaming import cash_flow, intake
 from tests.compare import assert_same
 
 # Jobs whose SQL sits in the same module.
-MODULES = (loading, validation, healing, reporting, basic, maintenance, profitability, customers, outlook, cash_flow)
+MODULES = (loading, validation, healing, reporting, basic, maintenance, profitability, customers, outlook, cash_flow, portfolio, segments, sharing, star, intake)
 # Jobs over the heal cascade and operations, whose SQL restates the cascade in one place.
 CASCADE_JOBS = (warehouse, quality_reports, maintenance, flagship)
 
