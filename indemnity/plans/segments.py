@@ -120,11 +120,14 @@ def customer_clusters(customers: DataFrame, policies: DataFrame, claims: DataFra
     logs = {c: F.log1p(F.col(c).cast("double")) for c in FIGURES}
     facts = figures.agg(*[f(v).alias(f"{k}{n}") for k, v in logs.items() for n, f in enumerate((F.avg, F.stddev_pop))]).first()
     scaled = {c: (v - F.lit(facts[f"{c}0"])) / facts[f"{c}1"] if facts[f"{c}1"] else F.lit(0.0) for c, v in logs.items()}
-    if not facts["policies0"] and facts["policies0"] != 0:  # no customers
-        return figures.withColumn("cluster", F.lit(1))
     points = stored(figures.select(*[v.alias(c) for c, v in scaled.items()]), "points")
+    different = points.distinct().limit(clusters).count()
+    if different < 2:
+        return figures.withColumn("cluster", F.lit(1))
     vectors = VectorAssembler(inputCols=FIGURES, outputCol="features").transform(points)
-    fits = [KMeans(k=clusters, seed=seed, maxIter=300, tol=0.0).fit(vectors) for seed in range(1, STARTS + 1)]
+    # More steps than centres make sure that a start finds all of them, even among few different points.
+    learner = KMeans(k=different, initSteps=2 * clusters, maxIter=300, tol=0.0)
+    fits = [learner.copy().setSeed(seed).fit(vectors) for seed in range(1, STARTS + 1)]
     best = min(fits, key=lambda m: m.summary.trainingCost)
     centres = sorted((list(map(float, c)) for c in best.clusterCenters()), key=sum)
     distances = [sum(((scaled[f] - x) ** 2 for f, x in zip(FIGURES, c, strict=True)), F.lit(0.0)) for c in centres]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +62,9 @@ def test_clusters_of_few_or_no_customers(spark):
     policies = spark.createDataFrame([], "policy_id string, customer_id string, policy_type string, premium_amount decimal(10,2), start_date date, end_date date, updated_at timestamp_ntz")
     claims = spark.createDataFrame([], "policy_id string, claim_amount decimal(15,2)")
     assert len({r.cluster for r in segments.customer_clusters(customers, policies, claims).collect()}) == 1
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+    one = spark.createDataFrame([("p", "1", "AUTO", Decimal(5), start, end, None)], policies.schema)
+    assert {tuple(r)[0::5] for r in segments.customer_clusters(customers, one, claims).collect()} == {("2", 1), ("1", 2)}
     assert segments.customer_clusters(customers.limit(0), policies, claims).count() == 0
 
 
