@@ -1,19 +1,20 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each worth the same number of words. Slot
-``i`` is mapped to the van der Corput point of ``i`` (its bits reversed, as a
-fraction), and the source whose stretch of the cumulative targets holds that
-point fills the slot. With 2^k slots the points are an even grid, so every
-source gets its share to within a slot, and any stretch of the mix is close
+The mix is a sequence of slots. Every source's target is worth a number of
+slots, and these lie end to end on a line. Slot ``i`` is mapped to the van der
+Corput point of ``i`` (its bits reversed, as a place on the line), and the
+source whose stretch holds that point fills the slot. The points are an even
+grid, so every source gets all its slots, and any stretch of the mix is close
 to the targets too.
 
 Each source's documents are laid end to end in a shuffled but repeatable
-order and cut into blocks of one slot each. The source's n-th slot takes its
-n-th block, and starts over when the blocks are used up. A source that fills
-few blocks would miss its target by much of a slot, so it gets finer slots of
-its own, as many as its target is worth. Running sums are
-taken in two steps, within chunks and over chunk totals, so a source that
-holds a third of all documents is not handled by a single task.
+order and cut into blocks of equal size. The source's n-th slot takes its
+n-th block, and starts over when the blocks are used up. Blocks have the same
+size in all sources but those that would fill few of them: these would miss
+their targets by much of a block, so theirs are smaller and they get more
+slots. Running sums are taken in two steps, within chunks and over chunk
+totals, so a source that holds a third of all documents is not handled by a
+single task.
 """
 
 from __future__ import annotations
@@ -75,30 +76,22 @@ def _running(df: DataFrame, group: str, chunk: str, order: list[str], value) ->
     return local.join(offsets, [group, chunk]).withColumn("before", F.col("offset") + F.col("local")).drop("offset", "local")
 
 
-def schedule(sources: DataFrame, slots_log2: int) -> DataFrame:
-    """``slot, source_no, turn``: which source fills each of 2^slots_log2 slots, for the how-manieth time (from 0)."""
-    spark = sources.sparkSession
-    n = 1 << slots_log2
+def schedule(sources: DataFrame, total: int) -> DataFrame:
+    """``slot, source_no, turn``: which source fills each slot, for the how-manieth time (from 0).
+
+    ``sources`` says in ``turns`` how many slots each source gets, ``total`` in
+    all. The line of the sources' cumulative turns is filled up to a power of two.
+    Slot numbers whose point lies beyond the last source are left out.
+    """
+    bits = max((total - 1).bit_length(), 1)
     line = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(Window.partitionBy())
-    share = sources.where("target > 0").select(
-        "source_no", (F.sum("target").over(line) / total).alias("upto"), (F.col("target") / total).alias("share")
-    )
-    last = F.lead("upto").over(Window.orderBy("source_no")).isNull()
-    stretch = share.select(
-        "source_no",
-        F.coalesce(F.lag("upto").over(Window.orderBy("source_no")), F.lit(0.0)).alias("low"),
-        F.when(last, F.lit(1.0)).otherwise(F.col("upto")).alias("high"),
-    )
-    cells = 1024  # slots meet only the sources of their part of the line
-    places = stretch.withColumn(
-        "cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells)))
-    )
-    bits = F.lpad(F.bin("id"), max(slots_log2, 1), "0")
-    points = spark.range(n).select(
-        F.col("id").alias("slot"), (F.conv(F.reverse(bits), 2, 10).cast("double") / max(n, 2)).alias("point")
-    )
-    filled = points.withColumn("cell", F.floor(F.col("point") * cells)).join(places, "cell")
+    stretch = sources.where("turns > 0").select("source_no", "turns", F.sum("turns").over(line).alias("high"))
+    stretch = stretch.withColumn("low", F.col("high") - F.col("turns"))
+    part = max((1 << bits) // 1024, 1)  # slots meet only the sources of their part of the line
+    places = stretch.withColumn("part", F.explode(F.sequence(F.floor(F.col("low") / part), F.floor((F.col("high") - 1) / part))))
+    point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
+    points = sources.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), point.alias("point"))
+    filled = points.where(F.col("point") < total).withColumn("part", F.floor(F.col("point") / part)).join(places, "part")
     filled = filled.where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
     filled = filled.select("slot", "source_no", F.floor(F.col("slot") / CHUNK_ROWS).alias("chunk"))
     return _running(filled, "source_no", "chunk", ["slot"], F.lit(1)).select(
@@ -127,14 +120,12 @@ def mix(sizes: DataFrame, weights, max_repeats: int = MAX_REPEATS) -> Mix:
 
     small = F.col("source_size") < FEW_BLOCKS * slot_words
     own = F.when(small, F.ceil(F.col("source_size") / FEW_BLOCKS).cast("double")).otherwise(F.lit(slot_words))
-    cut = sources.withColumn("small", small).withColumn("slot_words", own)
-    blocks = cut.withColumn("blocks", F.ceil(F.col("source_size") / F.col("slot_words")))
-    turns = schedule(sources, k).join(blocks.where("not small").select("source_no", "blocks"), "source_no")
-    wanted_turns = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")
-    few = blocks.where("small and source_size > 0").withColumn("wanted", wanted_turns).where("wanted > 0")
-    few = few.select("source_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col("wanted") - 1)).alias("turn"), "blocks")
-    used = turns.select("source_no", "turn", "blocks").unionByName(few).where(F.col("turn") < max_repeats * F.col("blocks"))
-    used = used.groupBy("source_no", F.pmod("turn", "blocks").alias("block")).agg(F.count(F.lit(1)).alias("times"))
+    cut = sources.withColumn("slot_words", own)
+    blocks = cut.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / F.col("slot_words")))
+    turns = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")
+    blocks = blocks.select("source_no", "blocks", turns.alias("turns"))
+    filled = schedule(blocks, blocks.agg(F.sum("turns")).first()[0] or 0).join(blocks, "source_no")
+    used = filled.groupBy("source_no", F.pmod("turn", "blocks").alias("block")).agg(F.count(F.lit(1)).alias("times"))
 
     place = F.xxhash64(F.lit("mix"), "key")
     chunks = max(1, math.ceil(rows / CHUNK_ROWS))

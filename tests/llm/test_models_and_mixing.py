@@ -74,15 +74,16 @@ def test_small_sources_beside_a_large_one_meet_their_targets(spark):
     assert all(taken[key].copies == 3 for key, source, _ in rows if source != "large")
 
 
-def test_schedule_is_even_everywhere(spark):
-    df = spark.createDataFrame([(1, 10.0), (2, 30.0), (3, 60.0)], "source_no int, target double")
-    slots = [(r.slot, r.source_no, r.turn) for r in mixing.schedule(df, 10).orderBy("slot").collect()]
-    assert [s for s, _, _ in slots] == list(range(1024))
-    for source, share in ((1, 0.1), (2, 0.3), (3, 0.6)):
-        turns = [t for _, s, t in slots if s == source]
-        assert turns == list(range(len(turns)))
+@pytest.mark.parametrize("turns", [(102, 307, 615), (1, 40, 900)])
+def test_schedule_is_even_everywhere(spark, turns):
+    total = sum(turns)
+    df = spark.createDataFrame(list(enumerate(turns)) + [(3, 0)], "source_no int, turns long")
+    slots = [(r.slot, r.source_no, r.turn) for r in mixing.schedule(df, total).orderBy("slot").collect()]
+    assert len({s for s, _, _ in slots}) == len(slots) == total
+    for source, n in enumerate(turns):
+        assert [t for _, s, t in slots if s == source] == list(range(n))
         for start in range(0, 1024, 128):
-            assert sum(s == source for _, s, _ in slots[start : start + 128]) == pytest.approx(128 * share, abs=3)
+            assert sum(s == source for slot, s, _ in slots if start <= slot < start + 128) == pytest.approx(n / 8, abs=3)
 
 
 def test_mix_of_nothing(spark):
