@@ -1,31 +1,44 @@
 """Asking how often hashes occur in the whole corpus, block by block.
 
 Words, shingles and windows are too many to be rows of their own. So
-documents are dealt to blocks of a few megabytes. Each block asks about its
+documents are dealt to blocks of some megabytes. Each block asks about its
 distinct hashes in packed arrays, one per bucket of the hash range; a bucket
 sees every block's question, counts, and answers in the order of the
 question. A hash that occurs in a third of all documents is asked once per
 block, so no bucket is overrun by it.
 
+There are as many buckets as blocks, and every block asks every bucket. So
+that the arrays don't shrink to a few hashes each as the corpus grows, blocks
+grow with the square root of its size; the number of arrays then grows like
+the corpus itself.
+
 The blocks are read again for every question. Spark shuffles the texts once
 per query and reuses that exchange.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+LEAST_BYTES, MOST_BYTES = 4 << 20, 128 << 20  # of a block's texts; a task takes some 15 times that
+ARRAY_BYTES = 6 << 10  # of text for each array that a block sends: about a thousand words
 QUESTION = "bucket long, block long, keys binary, extra binary"
 ANSWER = "block long, level int, bucket long, found binary"
 
 
+def blocks_for(size: int) -> int:
+    """How many blocks ``size`` bytes of text make."""
+    return size // min(max(math.isqrt(size * ARRAY_BYTES), LEAST_BYTES), MOST_BYTES) + 1
+
+
 def count_blocks(docs: DataFrame) -> int:
-    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1)
+    return blocks_for(int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0))
 
 
 def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:

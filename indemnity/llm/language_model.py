@@ -57,8 +57,7 @@ class Vocabulary:
 
 def _vocabulary(frequent: np.ndarray, tokens: np.ndarray, distinct: np.ndarray) -> Vocabulary:
     """Entries for the most frequent words, given each class's tokens and distinct words."""
-    words = frequent[np.lexsort((frequent["key"], -frequent["count"]))][:VOCABULARY]
-    words = words[np.lexsort((words["key"], words["class"]))]
+    words = frequent[np.lexsort((frequent["key"], frequent["class"]))]
     own, of_class = words["count"] + 0.5, words["class"].astype(np.int64)
     borders = np.append(0, np.cumsum(np.bincount(of_class, minlength=CLASSES) + 1))
     places = np.arange(len(words)) + of_class + 1
@@ -130,6 +129,20 @@ def _count(bucket: pa.Table, buckets: int) -> pa.Table:
     return pa.concat_tables([B.answers(bucket, COUNTS, counts.astype("<u8")[place], 8), summary])
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = B.joined(batch.column("frequent"), _FREQUENT)
+        kinds = {"key": np.int64, "count": np.int64, "class": np.int32}
+        yield pa.RecordBatch.from_arrays([pa.array(words[c].astype(kind)) for c, kind in kinds.items()], list(kinds))
+
+
+def _packed(words: pa.Table) -> np.ndarray:
+    out = np.empty(len(words), dtype=_FREQUENT)
+    out["key"] = words.column("key").to_numpy().view(np.uint64)
+    out["count"], out["class"] = words.column("count").to_numpy(), words.column("class").to_numpy()
+    return out
+
+
 KNOWN = "row_key long, n_tokens long, n_known long, log_counts double, class_totals array<long>, frequent binary"
 
 
@@ -247,8 +260,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for at, count in sums.collect():  # two numbers per class
         totals[at] = count
     tokens, distinct = totals[:CLASSES], totals[CLASSES:]
-    frequent = known.where("frequent is not null").select("frequent").toArrow()
-    vocabulary = _vocabulary(B.joined(frequent.column("frequent"), _FREQUENT), tokens, distinct)
+    frequent = known.where("frequent is not null").select("frequent").mapInArrow(_unpacked, "key long, count long, class int")
+    frequent = frequent.orderBy(F.desc("count"), "key").limit(VOCABULARY).toArrow()
+    vocabulary = _vocabulary(_packed(frequent), tokens, distinct)
     base = float(np.log10(tokens.sum() + 0.5 * (distinct.sum() + 1)))
 
     parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"), tokens, vocabulary)

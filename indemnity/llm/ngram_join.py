@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from indemnity.llm import blocks as B
 from indemnity.llm.common import fresh, read_table, staged
-from indemnity.llm.text_arrays import hashed_words, portions, scramble, stretches
+from indemnity.llm.text_arrays import hashed_words, portions, scramble
 from indemnity.operators.components import components
 
 SHINGLE = 5
@@ -44,8 +44,7 @@ def _shingles(texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts, hashes = words.windows(size)
     owner = words.owner()[starts]
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
-    whole = stretches(words.hashes, words.first[short], words.first[short + 1])
-    owner, hashes = np.concatenate([owner, short]), np.concatenate([hashes, whole])
+    owner, hashes = np.concatenate([owner, short]), np.concatenate([hashes, words.whole(short)])
     order = np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), dtype=bool)

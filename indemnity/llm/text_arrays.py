@@ -1,9 +1,11 @@
 """Words of many texts as numpy arrays of 64-bit hashes.
 
 A text column's UTF-8 bytes lie end to end in one Arrow buffer. White space
-is ASCII, so word borders can be found in the bytes, and a polynomial hash
-of every word comes from one running sum over them. The same sum over the
-words' hashes gives the hash of every window of consecutive words.
+is ASCII, so word borders can be found in the bytes, and words are hashed
+eight bytes at a time. The hash of a window of consecutive words comes from
+those of two windows of half its length. All parts are mixed before they are
+put together: plain sums of powers would give some long words, and some long
+windows, the same hash for certain.
 """
 
 from __future__ import annotations
@@ -14,28 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-PIECE_BYTES = 1 << 20  # hashed at a time, as that takes some 40 times the memory of the text
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out, dtype=np.uint64)
-
-
-class _Table:
-    """Powers of the hash's base and of its inverse, kept as long as the longest input so far."""
-
-    up = down = np.ones(1, dtype=np.uint64)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            cls.up, cls.down = _powers(_MULTIPLIER, n), _powers(_INVERSE, n)
-        return cls.up[:n], cls.down[:n]
+PIECE_BYTES = 1 << 20  # hashed at a time, as that takes many times the memory of the text
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -45,12 +26,9 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair of ``starts`` and ``ends``."""
-    up, down = _Table.upto(len(values) + 1)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+def followed(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of what ``before`` and then ``after`` stand for."""
+    return scramble(before * np.uint64(0x9E3779B97F4A7C15) + after)
 
 
 @dataclass
@@ -70,8 +48,20 @@ class Words:
         """Where a window of ``size`` words of one text starts, and the windows' hashes."""
         n = len(self.hashes)
         room = np.repeat(self.first[1:], self.counts) - np.arange(n) >= size
-        starts = np.flatnonzero(room)
-        return starts, stretches(self.hashes, starts, starts + size)
+        starts, hashes, length = np.flatnonzero(room), self.hashes, 1
+        while length < size:
+            step = min(length, size - length)
+            hashes, length = followed(hashes[:-step], hashes[step:]), length + step
+        return starts, hashes[starts]
+
+    def whole(self, texts: np.ndarray) -> np.ndarray:
+        """Hashes of all words of each of the numbered ``texts``, for texts of few words."""
+        counts = self.counts[texts]
+        out = counts.astype(np.uint64)
+        for n in range(counts.max(initial=0)):
+            longer = counts > n
+            out[longer] = followed(out[longer], self.hashes[self.first[texts[longer]] + n])
+        return out
 
 
 def texts_bytes(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -112,12 +102,26 @@ def word_borders(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
 
 
+def _hashed_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``raw[start:end]`` for each pair of ``starts`` and ``ends``, none of them empty."""
+    padded = np.append(raw, np.zeros(8, dtype=np.uint8))
+    eights = np.ndarray(len(raw) + 1, dtype="<u8", buffer=padded, strides=(1,))  # from every byte on
+    groups = (ends - starts + 7) // 8
+    first = np.cumsum(groups) - groups
+    nth = np.arange(groups.sum()) - np.repeat(first, groups)
+    begins = np.repeat(starts, groups) + 8 * nth
+    unused = 8 - np.minimum(np.repeat(ends, groups) - begins, 8)
+    own = eights[begins] & (np.uint64(2**64 - 1) >> (8 * unused).astype(np.uint64))
+    mixed = scramble(own + scramble(nth.astype(np.uint64) + np.uint64(1)))
+    return scramble(np.add.reduceat(mixed, first) + (ends - starts).astype(np.uint64))
+
+
 def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out, at = np.empty(len(starts), dtype=np.uint64), 0
     while at < len(starts):
         low = starts[at]
         to = max(int(np.searchsorted(ends, low + PIECE_BYTES, side="right")), at + 1)
-        out[at:to] = stretches(raw[low : ends[to - 1]], starts[at:to] - low, ends[at:to] - low)
+        out[at:to] = _hashed_bytes(raw[low : ends[to - 1]], starts[at:to] - low, ends[at:to] - low)
         at = to
     return out
 
