@@ -7,7 +7,8 @@ one word.
 
 Many documents run side by side in lanes; a lane carries its state from
 window to window and starts afresh with every document, so a document of any
-length is scored whole. Training cuts the gradient at window borders.
+length is scored whole. Training cuts the gradient at window borders, and
+long documents into parts that can run side by side.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ import numpy as np
 HIDDEN = 16
 STEPS = 32  # per window
 LANES = 512
+TOGETHER = 16384  # tokens scored at a time
 LEAST_WINDOWS = 64
+LONGEST = 4096  # words of a document that training reads in one go
 RATE = 0.01
 WORD_RATE = 0.1
 
@@ -89,6 +92,13 @@ def in_lanes(words: np.ndarray, borders: np.ndarray, end: int = 0, lanes: int =
     return Lanes(*shaped, lane, first)
 
 
+def in_parts(borders: np.ndarray, longest: int = LONGEST) -> np.ndarray:
+    """``borders`` and further ones between them, so that no part is longer than ``longest``."""
+    parts = -(-np.diff(borders) // longest)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(borders[:-1], parts) + longest * nth, borders[-1])
+
+
 def _borders(p, borders: np.ndarray | None) -> np.ndarray:
     return np.arange(len(p["bias"]) + 1) if borders is None else borders
 
@@ -126,31 +136,51 @@ def _predict(p, states, targets):
     return chosen - np.log(total), logits, total
 
 
+def _weights(seen, say):
+    """``seen @ say.T`` and its exponentials, shifted so that no row overflows or vanishes.
+
+    All of ``seen`` lies between -1 and 1, and its last column is 1. So the
+    largest possible value of every word is known, and as a rule one shift
+    does for all rows.
+    """
+    reach, bias = np.abs(say[:, :-1]).sum(axis=1), say[:, -1]
+    top = (bias + reach).max()
+    if top - (bias - reach).max() < 60:
+        say = say.copy()
+        say[:, -1] -= top
+        logits = seen @ say.T
+    else:
+        logits = seen @ say.T
+        logits -= logits.max(axis=1, keepdims=True)
+    return logits, np.exp(logits)
+
+
 def _predict_words(p, states, targets, borders, share=None, grads=None):
     """Log-probabilities of the targets among the words of their classes.
 
     With each token's ``share`` in the loss, the words' gradients are put in
     ``grads``, and the states' gradient is returned too.
     """
-    flat, targets = states.reshape(-1, states.shape[-1]), targets.ravel()
-    out, onto = np.zeros(len(flat), dtype=flat.dtype), np.zeros_like(flat) if grads is not None else None
-    order = np.argsort(_class_of(borders)[targets].astype(np.uint16), kind="stable")
-    cuts = np.append(0, np.cumsum(np.bincount(_class_of(borders)[targets], minlength=len(borders) - 1)))
+    hidden, targets, class_of = states.shape[-1], targets.ravel(), _class_of(borders)[targets.ravel()]
+    flat = np.ones((len(targets), hidden + 1), dtype=states.dtype)
+    flat[:, :hidden] = states.reshape(-1, hidden)
+    says = np.column_stack([p["word_say"], p["word_bias"]])
+    out, onto = np.zeros(len(flat), dtype=flat.dtype), np.zeros((len(flat), hidden), flat.dtype) if grads is not None else None
+    order = np.argsort(class_of.astype(np.uint16), kind="stable")
+    cuts = np.append(0, np.cumsum(np.bincount(class_of, minlength=len(borders) - 1)))
     for c in np.flatnonzero((np.diff(borders) > 1) & (np.diff(cuts) > 0)):
         own, tokens = slice(borders[c], borders[c + 1]), order[cuts[c] : cuts[c + 1]]
-        seen, say, each = flat[tokens], p["word_say"][own], np.arange(len(tokens))
+        seen, say, each = flat[tokens], says[own], np.arange(len(tokens))
         chosen = targets[tokens] - borders[c]
-        logits = seen @ say.T + p["word_bias"][own]
-        logits -= logits.max(axis=1, keepdims=True)
-        out[tokens] = logits[each, chosen]
-        np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
-        out[tokens] -= np.log(total)
+        logits, weights = _weights(seen, say)
+        total = weights @ np.ones(len(say), dtype=weights.dtype)
+        out[tokens] = logits[each, chosen] - np.log(total)
         if grads is not None:
-            logits *= (share[tokens] / total)[:, None]
-            logits[each, chosen] -= share[tokens]
-            grads["word_say"][own], grads["word_bias"][own] = logits.T @ seen, logits.sum(axis=0)
-            onto[tokens] = logits @ say
+            weights[each, chosen] -= total
+            scale = (share[tokens] / total)[:, None]
+            found = weights.T @ (seen * scale)
+            grads["word_say"][own], grads["word_bias"][own] = found[:, :hidden], found[:, hidden]
+            onto[tokens] = (weights @ say[:, :hidden]) * scale
     return out, onto
 
 
@@ -159,8 +189,9 @@ def score(p: dict[str, np.ndarray], lanes: Lanes, borders: np.ndarray | None = N
     borders = _borders(p, borders)
     steps, n = lanes.inputs.shape
     state, out = np.zeros((n, p["keep"].shape[0]), dtype=np.float32), np.zeros((steps, n))
-    for t in range(0, steps, STEPS):
-        part = slice(t, t + STEPS)
+    window = max(STEPS, TOGETHER // max(n, 1))
+    for t in range(0, steps, window):
+        part = slice(t, t + window)
         states, _ = _forward(p, lanes.inputs[part], lanes.starts[part], state, borders)
         targets = lanes.targets[part]
         found = _predict(p, states, _class_of(borders)[targets])[0] + _predict_words(p, states, targets, borders)[0]

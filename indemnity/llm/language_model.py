@@ -187,7 +187,7 @@ def _learn(flat: np.ndarray, vocabulary: Vocabulary):
         start = gru.unpack_parameters(flat, CLASSES, words=len(vocabulary.log_sizes))
         trainer, tokens = gru.Trainer(start, borders=vocabulary.borders), 0
         for _, entries, borders in _gathered(batches, vocabulary):
-            trainer.learn(gru.in_lanes(entries, borders))
+            trainer.learn(gru.in_lanes(entries, gru.in_parts(borders)))
             tokens += len(entries)
         if tokens:
             learned = gru.pack_parameters(trainer.p).astype("<f4").tobytes()

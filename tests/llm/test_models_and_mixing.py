@@ -201,6 +201,23 @@ def test_gradient_of_words_within_classes_matches_differences():
             assert grads[k][at] == pytest.approx(-(up - down) / 2e-3 / len(words), abs=2e-4)
 
 
+def test_long_documents_are_learned_in_parts():
+    borders = gru.in_parts(np.array([0, 1, 5, 15, 18]), longest=4)
+    assert borders.tolist() == [0, 1, 5, 9, 13, 15, 18]
+
+
+def test_log_probabilities_of_large_parameters_stay_finite():
+    rng = np.random.default_rng(2)
+    words, borders, class_borders = rng.integers(0, 9, 300), np.array([0, 300]), np.array([0, 1, 5, 9])
+    words[-1] = 0
+    p = gru.new_parameters(3, words=9)
+    p["word_say"] += rng.standard_normal(p["word_say"].shape).astype(np.float32) * 40
+    p["word_bias"][3] = -500
+    exact = {k: v.astype(np.float64) for k, v in p.items()}
+    few, many = (gru.score(q, gru.in_lanes(words, borders), class_borders) for q in (p, exact))
+    assert np.isfinite(few).all() and np.allclose(few, many, rtol=1e-3)
+
+
 def test_language_model_learns_which_word_follows_which(spark):
     circle = ["ban", "dan", "gan", "kan", "lan", "man"]  # all of one class
     rng = random.Random(6)
