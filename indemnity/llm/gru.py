@@ -125,34 +125,37 @@ def _forward(p, inputs, starts, state, borders):
     return states, trace
 
 
-def _predict(p, states, targets):
-    """Log-probabilities of the target classes and the softmax over classes."""
-    logits = states.reshape(-1, states.shape[-1]) @ p["say"] + p["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    rows, flat = np.arange(len(logits)), targets.ravel()
-    chosen = logits[rows, flat]
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
-    return chosen - np.log(total), logits, total
-
-
-def _weights(seen, say):
-    """``seen @ say.T`` and its exponentials, shifted so that no row overflows or vanishes.
+def _softmax(seen, say, chosen):
+    """Log-probabilities of the ``chosen`` columns of ``seen @ say.T``, its exponentials and their sums.
 
     All of ``seen`` lies between -1 and 1, and its last column is 1. So the
-    largest possible value of every word is known, and as a rule one shift
-    does for all rows.
+    largest possible value of every column is known, and as a rule one shift
+    keeps all rows from overflowing or vanishing.
     """
     reach, bias = np.abs(say[:, :-1]).sum(axis=1), say[:, -1]
     top = (bias + reach).max()
     if top - (bias - reach).max() < 60:
         say = say.copy()
         say[:, -1] -= top
-        logits = seen @ say.T
+        weights = seen @ say.T
     else:
-        logits = seen @ say.T
-        logits -= logits.max(axis=1, keepdims=True)
-    return logits, np.exp(logits)
+        weights = seen @ say.T
+        weights -= weights.max(axis=1, keepdims=True)
+    found = weights[np.arange(len(seen)), chosen]
+    np.exp(weights, out=weights)
+    total = weights @ np.ones(len(say), dtype=weights.dtype)
+    return found - np.log(total), weights, total
+
+
+def _with_ones(states):
+    """All states as rows, each with a 1 after it."""
+    rows = states.reshape(-1, states.shape[-1])
+    return np.concatenate([rows, np.ones((len(rows), 1), dtype=rows.dtype)], axis=1)
+
+
+def _predict(p, states, targets):
+    """Log-probabilities of the target classes, and the softmax over classes."""
+    return _softmax(_with_ones(states), np.column_stack([p["say"].T, p["bias"]]), targets.ravel())
 
 
 def _predict_words(p, states, targets, borders, share=None, grads=None):
@@ -162,21 +165,17 @@ def _predict_words(p, states, targets, borders, share=None, grads=None):
     ``grads``, and the states' gradient is returned too.
     """
     hidden, targets, class_of = states.shape[-1], targets.ravel(), _class_of(borders)[targets.ravel()]
-    flat = np.ones((len(targets), hidden + 1), dtype=states.dtype)
-    flat[:, :hidden] = states.reshape(-1, hidden)
+    flat = _with_ones(states)
     says = np.column_stack([p["word_say"], p["word_bias"]])
     out, onto = np.zeros(len(flat), dtype=flat.dtype), np.zeros((len(flat), hidden), flat.dtype) if grads is not None else None
     order = np.argsort(class_of.astype(np.uint16), kind="stable")
     cuts = np.append(0, np.cumsum(np.bincount(class_of, minlength=len(borders) - 1)))
     for c in np.flatnonzero((np.diff(borders) > 1) & (np.diff(cuts) > 0)):
         own, tokens = slice(borders[c], borders[c + 1]), order[cuts[c] : cuts[c + 1]]
-        seen, say, each = flat[tokens], says[own], np.arange(len(tokens))
-        chosen = targets[tokens] - borders[c]
-        logits, weights = _weights(seen, say)
-        total = weights @ np.ones(len(say), dtype=weights.dtype)
-        out[tokens] = logits[each, chosen] - np.log(total)
+        seen, say, chosen = flat[tokens], says[own], targets[tokens] - borders[c]
+        out[tokens], weights, total = _softmax(seen, say, chosen)
         if grads is not None:
-            weights[each, chosen] -= total
+            weights[np.arange(len(tokens)), chosen] -= total
             scale = (share[tokens] / total)[:, None]
             found = weights.T @ (seen * scale)
             grads["word_say"][own], grads["word_bias"][own] = found[:, :hidden], found[:, hidden]
