@@ -148,7 +148,8 @@ def _own_texts(trie_bytes: int):
                 continue
             if node.value is None:
                 node.value = [None, 0, []]
-            node.value = [_better(node.value[0], keep), node.value[1] + copies, node.value[2] + members]
+            node.value[0], node.value[1] = _better(node.value[0], keep), node.value[1] + copies
+            node.value[2].extend(members)
             if trie.bytes > trie_bytes and len(trie.root.children) > 0:
                 yield from ((v[2], v[0], v[1], key) for key, v in trie.shed())
         yield from ((v[2], v[0], v[1], None) for _, v in trie.items())
