@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from indemnity.llm import blocks as B
 from indemnity.llm import gru
 from indemnity.llm.common import read_table, staged
-from indemnity.llm.text_arrays import hashed_words, portions, texts_bytes, word_borders
+from indemnity.llm.text_arrays import portions, split_words, texts_bytes, word_hashes
 
 CLASSES = 64  # class 0 is the end of a document
 VOCABULARY = 8192  # words with an entry of their own; with the classes' entries fewer than 2^16
@@ -68,15 +68,13 @@ def _vocabulary(frequent: np.ndarray, tokens: np.ndarray, distinct: np.ndarray)
     return Vocabulary(words["key"][order], places[order].astype(np.uint16), borders, np.log10(sizes))
 
 
-def _classes(texts) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every word, and where each text's words start."""
-    raw, borders = texts_bytes(texts)
-    starts, ends = word_borders(raw, borders)
-    raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
+def _words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and class of every word, and where each text's words start."""
+    raw, starts, ends, first = split_words(texts, lower=True)
     last = raw[ends - 1].astype(np.uint32)
     before = np.where(ends - starts > 1, raw[np.maximum(ends - 2, 0)], 0).astype(np.uint32)
     mixed = ((last * np.uint32(257) + before) * np.uint32(2654435761)) >> np.uint32(16)
-    return (mixed % np.uint32(CLASSES - 1) + 1).astype(np.uint8), np.searchsorted(starts, borders)
+    return word_hashes(raw, starts, ends), (mixed % np.uint32(CLASSES - 1) + 1).astype(np.uint8), first
 
 
 def _with_ends(values: np.ndarray, first: np.ndarray, end) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +84,9 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end) -> tuple[np.ndarray,
 
 def _tokens(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     block = B.in_order(block)
-    words, (classes, _) = hashed_words(block.column("text"), lower=True), _classes(block.column("text"))
-    hashes, borders = _with_ends(words.hashes, words.first, END_HASH)
-    return block, hashes, borders, _with_ends(classes, words.first, 0)[0]
+    hashes, classes, first = _words(block.column("text"))
+    hashes, borders = _with_ends(hashes, first, END_HASH)
+    return block, hashes, borders, _with_ends(classes, first, 0)[0]
 
 
 def _ask(buckets: int):
@@ -165,16 +163,33 @@ def _look_up(block: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table(arrays, names=names)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+ENTRIES = "row_key long, held_out boolean, entries binary"
+
+
+def _encode(vocabulary: Vocabulary):
+    """Each document as the 16-bit entries of its words and the end token."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in portions(batch)):
+            hashes, classes, first = _words(part.column("text"))
+            entries, borders = _with_ends(vocabulary.entries(hashes, classes), first, 0)
+            column = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(part), [None, pa.py_buffer(2 * borders.astype(np.int64)), pa.py_buffer(entries.astype("<u2"))]
+            )
+            yield pa.RecordBatch.from_arrays([part.column("row_key"), part.column("held_out"), column.cast(pa.binary())], ["row_key", "held_out", "entries"])
+
+    return encode
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Keys, entries and borders of many documents at a time."""
     keys, entries, sizes, n = [], [], [], 0
-    for part in (part for batch in batches for part in portions(batch)):
-        words, (classes, first) = hashed_words(part.column("text"), lower=True), _classes(part.column("text"))
-        found, borders = _with_ends(vocabulary.entries(words.hashes, classes), first, 0)
+    for part in (part for batch in batches for part in portions(batch, "entries")):
+        raw, borders = texts_bytes(part.column("entries"))
         keys += part.column("row_key").to_pylist()
-        entries.append(found)
-        sizes.append(np.diff(borders))
-        n += len(found)
+        entries.append(raw.view("<u2"))
+        sizes.append(np.diff(borders) // 2)
+        n += len(entries[-1])
         if n >= GATHER:
             yield keys, np.concatenate(entries), np.append(0, np.cumsum(np.concatenate(sizes)))
             keys, entries, sizes, n = [], [], [], 0
@@ -186,7 +201,7 @@ def _learn(flat: np.ndarray, vocabulary: Vocabulary):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = gru.unpack_parameters(flat, CLASSES, words=len(vocabulary.log_sizes))
         trainer, tokens = gru.Trainer(start, borders=vocabulary.borders), 0
-        for _, entries, borders in _gathered(batches, vocabulary):
+        for _, entries, borders in _gathered(batches):
             trainer.learn(gru.in_lanes(entries, gru.in_parts(borders)))
             tokens += len(entries)
         if tokens:
@@ -208,8 +223,8 @@ def _average(team: pa.Table) -> pa.Table:
     return pa.table([team.column("team")[:1].combine_chunks(), pa.array([int(tokens.sum())]), mean], names=team.column_names)
 
 
-def train(texts: DataFrame, class_tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The network's parameters after one pass over ``row_key, text``; at most 8 sets of them reach the driver.
+def train(documents: DataFrame, class_tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The network's parameters after one pass over ``row_key, entries``; at most 8 sets of them reach the driver.
 
     The network starts from the frequencies of classes and words.
     """
@@ -218,7 +233,7 @@ def train(texts: DataFrame, class_tokens: np.ndarray, vocabulary: Vocabulary) ->
     start["word_bias"] = (vocabulary.log_sizes * np.log(10)).astype(np.float32)
     flat = gru.pack_parameters(start)
     early = F.pmod("row_key", F.lit(4)) == 0
-    for some in (texts.where(early), texts.where(~early)):
+    for some in (documents.where(early), documents.where(~early)):
         learned = staged(some.mapInArrow(_learn(flat, vocabulary), LEARNED), "learned")
         teams = learned.groupBy("team").applyInArrow(_average, LEARNED).withColumn("team", F.col("team") % 8)
         teams = teams.groupBy("team").applyInArrow(_average, LEARNED).toArrow()
@@ -232,7 +247,7 @@ def _score(flat: np.ndarray, vocabulary: Vocabulary):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters = gru.unpack_parameters(flat, CLASSES, words=len(vocabulary.log_sizes))
-        for keys, entries, borders in _gathered(batches, vocabulary):
+        for keys, entries, borders in _gathered(batches):
             found = gru.score(parameters, gru.in_lanes(entries, borders), vocabulary.borders) / np.log(10)
             found -= np.add.reduceat(vocabulary.log_sizes[entries], borders[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found)], ["row_key", "log_entries"])
@@ -265,9 +280,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     vocabulary = _vocabulary(_packed(frequent), tokens, distinct)
     base = float(np.log10(tokens.sum() + 0.5 * (distinct.sum() + 1)))
 
-    parameters = train(keyed.where(~F.col("held_out")).select("row_key", "text"), tokens, vocabulary)
-    scored = keyed.select("doc_id", "held_out", "row_key", "text")
-    scores = scored.select("row_key", "text").mapInArrow(_score(parameters, vocabulary), "row_key long, log_entries double")
+    encoded = staged(keyed.select("row_key", "held_out", "text").mapInArrow(_encode(vocabulary), ENTRIES), "entries")
+    parameters = train(encoded.where(~F.col("held_out")).select("row_key", "entries"), tokens, vocabulary)
+    scores = encoded.select("row_key", "entries").mapInArrow(_score(parameters, vocabulary), "row_key long, log_entries double")
     per_text = known.where("row_key is not null").dropDuplicates(["row_key"])
     return (
         keyed.select("doc_id", "held_out", "row_key").join(per_text, "row_key")

@@ -65,11 +65,11 @@ class Words:
 
 
 def texts_bytes(texts) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes end to end and their ``len(texts) + 1`` borders; NULL is empty."""
+    """The bytes of texts (or byte strings) end to end and their ``len(texts) + 1`` borders; NULL is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
         texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     _, offsets, data = texts.buffers()
@@ -116,7 +116,7 @@ def _hashed_bytes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return scramble(np.add.reduceat(mixed, first) + (ends - starts).astype(np.uint64))
 
 
-def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out, at = np.empty(len(starts), dtype=np.uint64), 0
     while at < len(starts):
         low = starts[at]
@@ -126,10 +126,16 @@ def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def hashed_words(texts, lower: bool = False) -> Words:
-    """Hashes of the words of an Arrow string array, with A-Z lower-cased on request."""
+def split_words(texts, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, start and end byte of every word, and where each text's words start."""
     raw, borders = texts_bytes(texts)
     starts, ends = word_borders(raw, borders)
     if lower:
         raw = np.where((raw >= 65) & (raw <= 90), raw + np.uint8(32), raw)
-    return Words(_word_hashes(raw, starts, ends), np.searchsorted(starts, borders))
+    return raw, starts, ends, np.searchsorted(starts, borders)
+
+
+def hashed_words(texts, lower: bool = False) -> Words:
+    """Hashes of the words of an Arrow string array, with A-Z lower-cased on request."""
+    raw, starts, ends, first = split_words(texts, lower)
+    return Words(word_hashes(raw, starts, ends), first)
