@@ -32,7 +32,10 @@ log = logging.getLogger(__name__)
 
 
 def _unique_label(spark: SparkSession, root: str) -> str:
-    label = S.new_label()
+    """An unused label that sorts after all complete ones, as readers take the last."""
+    label, before = S.new_label(), S.complete_labels(spark, root)
+    if before and label <= before[-1]:
+        return f"{before[-1]}{uuid.uuid4().hex[:6]}"
     if S.path_exists(spark, f"{root.rstrip('/')}/{label}"):
         label = f"{label}{uuid.uuid4().hex[:6]}"
     return label

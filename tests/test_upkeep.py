@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indemnity.operators.merge import merge_delivery
 from indemnity.plans import upkeep
-from indemnity.plans.warehouse import heal_all, published_tables, warehouse_run
+from indemnity.plans.warehouse import heal_all, new_release, published_tables, warehouse_run
 from indemnity.sources import storage as S
 from indemnity.sources.tables import MAIN_TABLES, read_typed
 
@@ -115,3 +115,12 @@ def test_refresh_and_retry_of_a_warehouse(spark, tiny, tmp_path, monkeypatch):
     assert after["quarantine"].count() == refreshed["quarantine"].count()
     assert after["policies"].where(F.col("customer_id") == missing).count() > 0
     assert after["policy_summary"].where(F.col("customer_id") == missing).first().total_policies > 0
+
+
+def test_the_last_release_is_read_even_within_one_second(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "new_label", lambda: "20260101000000")
+    for n in range(6):
+        release = new_release(spark, str(tmp_path))
+        release.write("numbers", spark.range(n, n + 1))
+        release.finish()
+        assert S.latest_snapshot(spark, str(tmp_path)).tables["numbers"].first()[0] == n
