@@ -2,10 +2,8 @@
 
 Gateways send payments again, sometimes much later, so a payment is
 remembered for good: the state holds a 32-byte digest of every successful
-payment's columns, and no watermark ever drops one. On large streams keep
-that state on disk with
-``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB
-provider. The sums are one row per month and currency.
+payment's columns, and no watermark ever drops one. That state grows with the
+payments, so it is kept on disk. The sums are one row per month and currency.
 
 Progress and state are saved in the checkpoint folder. A restart goes on from
 there, and a batch that is repeated publishes the same table again.
@@ -17,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indemnity.functions.columns import trimmed
-from indemnity.operators.conform import PAYMENTS, conform
+from indemnity.operators.conform import PAYMENTS
 from indemnity.operators.quarantine import row_json
 from indemnity.plans.typed_sql import trim_sql, with_typed
 from indemnity.session import scratch_path
 from indemnity.sources import storage as S
+from indemnity.streaming.arrivals import arrivals, with_state_on_disk
 
 
 def cash_flow(payments: DataFrame) -> DataFrame:
@@ -42,12 +41,11 @@ def cash_flow(payments: DataFrame) -> DataFrame:
 
 
 def cash_flow_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, file_glob: str = "payments*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, file_glob: str = "payments*.parquet", batch_bytes: int = 1 << 30
 ) -> DataFrame:
     """Process every payments file of ``source`` that is new since the last run; returns the published table."""
-    path = f"{source.rstrip('/')}/{file_glob}"
-    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    writer = cash_flow(conform(files, PAYMENTS)).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    payments = arrivals(with_state_on_disk(spark), f"{source.rstrip('/')}/{file_glob}", PAYMENTS, batch_bytes)
+    writer = cash_flow(payments).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(lambda batch, _: S.write_table(batch, output)).trigger(availableNow=True).start()
     query.awaitTermination()
     return spark.read.parquet(output)

@@ -8,8 +8,9 @@ import pytest
 
 from indemnity.plans import outlook as O
 from indemnity.sources import storage as S
-from indemnity.sources.tables import read_typed
+from indemnity.sources.tables import read_raw, read_typed
 from indemnity.streaming import cash_flow as CF
+from indemnity.streaming.arrivals import ROCKSDB, STATE_STORE
 from tests.compare import normalize, spark_rows, sql_rows
 
 
@@ -81,3 +82,12 @@ def test_cash_flow_goes_on_after_a_failed_publication(spark, tiny, tmp_path, mon
         CF.cash_flow_stream(spark, tiny, out, checkpoint)
     got = CF.cash_flow_stream(spark, tiny, out, checkpoint)
     assert normalize(spark_rows(got)) == normalize(sql_rows(tiny, CF.CASH_FLOW_STREAM_SQL))
+
+
+def test_cash_flow_takes_small_files_together_and_keeps_its_state_on_disk(spark, tiny, tmp_path):
+    provider = spark.conf.get(STATE_STORE)
+    read_raw(spark, tiny, "payments").repartition(3).write.parquet(str(tmp_path / "src" / "payments.parquet"))
+    CF.cash_flow_stream(spark, str(tmp_path / "src"), str(tmp_path / "cash_flow"), str(tmp_path / "checkpoint"))
+    assert [p.name for p in (tmp_path / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
+    assert ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE) == provider
