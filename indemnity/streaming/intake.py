@@ -16,17 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indemnity.operators.conform import CLAIMS, POLICIES, Contract, conform
+from indemnity.operators.conform import CLAIMS, POLICIES
 from indemnity.operators.quarantine import attach, row_json
 from indemnity.plans.typed_sql import with_typed
 from indemnity.session import scratch_path, stored
 from indemnity.sources import storage as S
-
-
-def _arrivals(spark: SparkSession, source: str, contract: Contract, files_per_batch: int) -> DataFrame:
-    path = f"{source.rstrip('/')}/{contract.table}*.parquet"
-    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
-    return conform(files.parquet(path), contract)
+from indemnity.streaming.arrivals import arrivals
 
 
 def match(claims: DataFrame, periods: DataFrame) -> DataFrame:
@@ -57,11 +52,15 @@ def decide_batch(spark: SparkSession, batch: DataFrame, number: int, root: str)
     release.finish()
 
 
-def claims_intake_stream(spark: SparkSession, claims: str, policies: str, root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Process the claims and policies files of two folders that are new since the last run; returns the current decisions."""
-    arrived = _arrivals(spark, claims, CLAIMS, files_per_batch)
+def claims_intake_stream(spark: SparkSession, claims: str, policies: str, root: str, checkpoint: str, batch_bytes: int = 10 << 30) -> DataFrame:
+    """Process the claims and policies files of two folders that are new since the last run; returns the current decisions.
+
+    Every batch reads what is known of all earlier claims and policies, so a
+    backlog is best worked off in few, large batches.
+    """
+    arrived = arrivals(spark, f"{claims.rstrip('/')}/claims*.parquet", CLAIMS, batch_bytes)
     arrived = arrived.select(F.sha2(row_json(arrived.columns), 256).alias("claim"), "claim_id", "policy_id", "claim_date")
-    known = _arrivals(spark, policies, POLICIES, files_per_batch).select("policy_id", "start_date", "end_date")
+    known = arrivals(spark, f"{policies.rstrip('/')}/policies*.parquet", POLICIES, batch_bytes).select("policy_id", "start_date", "end_date")
     both = arrived.unionByName(known, allowMissingColumns=True)
     query = both.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = query.foreachBatch(lambda batch, number: decide_batch(spark, batch, number, root)).start()

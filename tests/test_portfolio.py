@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indemnity.plans import portfolio as P
 from indemnity.plans import segments, sharing, star
 from indemnity.sources import storage as S
-from indemnity.sources.tables import MAIN_TABLES, read_typed
+from indemnity.sources.tables import MAIN_TABLES, read_raw, read_typed
 from indemnity.streaming import intake
 from tests.compare import normalize, spark_rows, sql_rows
 
@@ -123,3 +123,11 @@ def test_intake_in_any_order_and_across_restarts(spark, data_root, tmp_path, mon
         run()
     for _ in range(2):
         assert normalize(spark_rows(run())) == normalize(sql_rows(folder, intake.CLAIMS_INTAKE_STREAM_SQL))
+
+
+def test_intake_takes_small_files_together(spark, tiny, tmp_path):
+    for table in ("claims", "policies"):
+        read_raw(spark, tiny, table).repartition(3).write.parquet(str(tmp_path / "src" / f"{table}.parquet"))
+    source, root = str(tmp_path / "src"), str(tmp_path / "intake")
+    intake.claims_intake_stream(spark, source, source, root, str(tmp_path / "checkpoint"))
+    assert len(S.complete_labels(spark, root)) == 1
