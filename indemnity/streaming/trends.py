@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indemnity.operators.conform import CLAIMS, conform
+from indemnity.operators.conform import CLAIMS
 from indemnity.operators.marts import claims_trends
 from indemnity.session import scratch_path
 from indemnity.sources import storage as S
+from indemnity.streaming.arrivals import arrivals
 
 
 def start_claims_trends_stream(
@@ -28,17 +29,11 @@ def start_claims_trends_stream(
     output: str,
     checkpoint: str,
     file_glob: str = "claims*.parquet",
-    files_per_batch: int = 1,
+    batch_bytes: int = 1 << 30,
     available_now: bool = True,
 ):
     """Start the stream from the claims files, or folders of part files, of ``source``; returns the ``StreamingQuery``."""
-    schema = spark.read.parquet(f"{source.rstrip('/')}/{file_glob}").schema
-    raw = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{source.rstrip('/')}/{file_glob}")
-    )
-    trends = claims_trends(conform(raw, CLAIMS))
+    trends = claims_trends(arrivals(spark, f"{source.rstrip('/')}/{file_glob}", CLAIMS, batch_bytes))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         S.write_table(batch, output)

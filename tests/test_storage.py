@@ -76,6 +76,12 @@ def test_trends_stream_reads_a_folder_of_part_files(spark, tiny, tmp_path):
     assert normalize(spark_rows(got)) == normalize(spark_rows(want))
 
 
+def test_trends_stream_takes_small_files_together(spark, tiny, tmp_path):
+    read_raw(spark, tiny, "claims").repartition(3).write.parquet(str(tmp_path / "src" / "claims.parquet"))
+    claims_trends_stream(spark, str(tmp_path / "src"), str(tmp_path / "trends"), str(tmp_path / "ckpt"))
+    assert [p.name for p in (tmp_path / "ckpt" / "commits").glob("[0-9]*")] == ["0"]
+
+
 def test_single_steps_write_their_tables(spark, tiny, tmp_path):
     removed = dedupe_customers_job(spark, tiny, str(tmp_path)).count()
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == removed
