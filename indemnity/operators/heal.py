@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indemnity.operators.overlap import greatest_overlapping
-from indemnity.operators.quarantine import Split, attach, marker, split_by_key
+from indemnity.operators.quarantine import Split, attach, marker, split_by_key, to_quarantine
 from indemnity.session import stored
 
 # Quarantine reasons, one per removal rule.
@@ -115,7 +115,7 @@ def repair_customers(customers: DataFrame) -> DataFrame:
     return repair_customers_flagged(customers).drop("_repaired")
 
 
-def dedupe_customers(customers: DataFrame) -> Split:
+def dedupe_customers(customers: DataFrame, whole_row: list[Column] | None = None) -> Split:
     """Keep the oldest customer per exact email; quarantine the others by id.
 
     Rows with the same non-NULL email are ranked by ``created_at``
@@ -123,7 +123,8 @@ def dedupe_customers(customers: DataFrame) -> Split:
     every row after the first offends. The ranking is computed per email
     as a minimum over distinct ``(created_at, customer_id)`` ranks, so a
     heavily shared email is reduced by partial aggregation instead of
-    being sorted in one task.
+    being sorted in one task. ``whole_row``, by default all columns, tells
+    apart rows without id that tie for the first rank.
     """
     rank = F.struct(
         F.col("created_at").isNull().alias("a"),
@@ -145,9 +146,9 @@ def dedupe_customers(customers: DataFrame) -> Split:
     null_tie = F.col("customer_id").isNull() & at_first & (F.col("_first_n") > 1)
     plain = joined.where(~F.coalesce(null_tie, F.lit(False))).withColumn("_off", offends_keyed)
     tied = joined.where(F.coalesce(null_tie, F.lit(False)))
-    order = F.xxhash64(*[F.col(c) for c in customers.columns])
+    whole_row = whole_row or [F.col(c) for c in customers.columns]
     tied = tied.withColumn(
-        "_off", F.row_number().over(Window.partitionBy("email").orderBy(order, F.to_json(F.struct(*customers.columns)))) > 1
+        "_off", F.row_number().over(Window.partitionBy("email").orderBy(F.xxhash64(*whole_row), F.to_json(F.struct(*whole_row)))) > 1
     )
     flagged = plain.unionByName(tied).select(*customers.columns, "_off")
     return split_by_key(flagged, "customer_id", F.col("_off"), "customers", REASONS["dedupe_customers"], customers.columns)
@@ -427,19 +428,60 @@ HEAL_STEPS = (
 )
 
 
+# What the rules read of a table and, of that, what repairs that look at other rows may change.
+RULE_COLUMNS = {
+    "customers": ["customer_id", "email", "phone", "risk_score", "created_at", "last_login"],
+    "policies": ["policy_id", "customer_id", "status", "start_date", "end_date"],
+    "claims": ["claim_id", "policy_id", "claim_date", "claim_amount", "adjusted_amount", "fraud_flag", "delay_days"],
+    "payments": ["payment_id", "policy_id", "claim_id", "transaction_date", "success_flag"],
+}
+REPAIRED_COLUMNS = {
+    "customers": ["email", "phone", "risk_score", "last_login"],
+    "policies": [],
+    "claims": ["claim_amount", "fraud_flag"],
+    "payments": ["transaction_date", "success_flag"],
+}
+ROW = "_row"
+
+
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, stored, with a number for each row in ``_row``."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), purpose)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``numbered`` rows that ``findings`` has, with its values where both have a column."""
+    new = [c for c in findings.columns if c != ROW]
+    columns = [c for c in rows.columns if c != ROW]
+    return rows.drop(*new).join(findings, ROW).select(*columns, *[c for c in new if c not in columns])
+
+
 @dataclass
 class Healed:
-    """Healed tables, the removals of each step and the rows each step touched."""
+    """Every typed row, repaired, with ``_repaired`` (a repair selected it) and ``_reason`` (why it was removed, else NULL)."""
+
+    judged: dict[str, DataFrame] = field(default_factory=dict)
+
+    def _columns(self, table: str) -> list[str]:
+        return [c for c in self.judged[table].columns if c not in ("_repaired", "_reason")]
+
+    def kept(self, table: str) -> DataFrame:
+        return self.judged[table].where(F.col("_reason").isNull()).select(*self._columns(table))
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The healed tables."""
+        return {t: self.kept(t) for t in self.judged}
 
-    tables: dict[str, DataFrame]
-    splits: list[Split] = field(default_factory=list)
-    touched: dict[str, DataFrame] = field(default_factory=dict)
+    def touched(self, step: str, table: str) -> DataFrame:
+        """The rows that a step removed or selected for repair."""
+        return self.judged[table].where(F.col("_reason") == REASONS[step] if step in REASONS else F.col("_repaired"))
 
     def quarantine(self) -> DataFrame:
-        frames = [s.quarantine() for s in self.splits]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        out = None
+        for table, rows in self.judged.items():
+            removed = to_quarantine(rows.where(F.col("_reason").isNotNull()), table, F.col("_reason"), self._columns(table))
+            out = removed if out is None else out.unionByName(removed)
         return out
 
 
@@ -454,32 +496,41 @@ def heal(
 
     Removals cascade: policies are checked against the surviving
     customers, claims against the surviving policies, payments against
-    the surviving policies and claims. Steps hand on what they found (ids,
-    covers, dates) as small stored tables and read only the columns their
-    rule needs. The full rows are joined to these findings when the healed
-    tables are written, once each.
+    the surviving policies and claims. The steps work on the few columns that
+    their rules need. What they find out about a row is joined to the
+    full row once, by its number, and stored. So however large the parent
+    tables are, each full row is shuffled once.
     """
-    touched: dict[str, DataFrame] = {}
-    splits: list[Split] = []
-
-    def removal(step: str, split: Split) -> DataFrame:
-        splits.append(split)
-        touched[step] = split.removed
-        return split.kept
-
-    def repair(step: str, flagged: DataFrame) -> DataFrame:
-        touched[step] = flagged.where(F.col("_repaired"))
-        return flagged.drop("_repaired")
-
-    c = repair("repair_customers", repair_customers_flagged(customers))
-    c = removal("dedupe_customers", dedupe_customers(c))
-    p = repair("repair_policies", repair_policies_flagged(policies, as_of))
-    p = removal("overlapping_policies", overlapping_policies(p))
-    p = removal("orphan_policies", orphan_policies(p, c))
-    k = repair("repair_claims", repair_claims_flagged(claims, p))
-    k = removal("orphan_claims", orphan_claims(k, p))
-    k = removal("claims_outside_period", claims_outside_period(k, p))
-    y = removal("invalid_payments", invalid_payments(payments, p, k))
-    y = repair("repair_payments", repair_payments_flagged(y, k))
-    tables = {"customers": c, "policies": p, "claims": k, "payments": y}
-    return Healed(tables, splits, touched)
+    healed = Healed()
+
+    def judge(table: str, rows: DataFrame, kept: DataFrame, *splits: Split) -> None:
+        new = [c for c in (*REPAIRED_COLUMNS[table], "_repaired") if c in kept.columns]
+        found = kept.select(ROW, *new, F.lit(None).cast("string").alias("_reason"))
+        for s in splits:
+            found = found.unionByName(s.removed.select(ROW, *new, F.lit(s.reason).alias("_reason")))
+        healed.judged[table] = stored(with_findings(rows, found), f"judged-{table}")
+
+    rows = numbered(customers, "customers")
+    used = RULE_COLUMNS["customers"]
+    # Rows without id keep their other columns, as these decide between equal candidates.
+    rest = F.when(F.col("customer_id").isNull(), F.struct(*[c for c in customers.columns if c not in used])).alias("_rest")
+    c = repair_customers_flagged(rows.select(ROW, *used, rest))
+    deduped = dedupe_customers(c, [F.col(x if x in used else f"_rest.{x}") for x in customers.columns])
+    judge("customers", rows, deduped.kept, deduped)
+
+    rows = repair_policies_flagged(numbered(policies, "policies"), as_of)
+    overlapping = overlapping_policies(rows.select(ROW, *RULE_COLUMNS["policies"]))
+    orphans = orphan_policies(overlapping.kept, healed.kept("customers"))
+    judge("policies", rows, orphans.kept, overlapping, orphans)
+
+    rows, p = numbered(claims, "claims"), healed.kept("policies")
+    k = stored(repair_claims_flagged(rows.select(ROW, *RULE_COLUMNS["claims"]), p), "repaired-claims")
+    orphans = orphan_claims(k, p)
+    outside = claims_outside_period(orphans.kept, p)
+    judge("claims", rows, outside.kept, orphans, outside)
+
+    rows, k = numbered(payments, "payments"), healed.kept("claims")
+    y = rows.select(ROW, *RULE_COLUMNS["payments"], F.lit(False).alias("_repaired"))
+    invalid = invalid_payments(y, p, k)
+    judge("payments", rows, repair_payments_flagged(invalid.kept.drop("_repaired"), k), invalid)
+    return healed

@@ -59,11 +59,11 @@ def row_json(columns: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS)
 
 
-def to_quarantine(rows: DataFrame, table: str, reason: str) -> DataFrame:
+def to_quarantine(rows: DataFrame, table: str, reason: str | Column, columns: list[str] | None = None) -> DataFrame:
     return rows.select(
         F.lit(table).alias("table_name"),
-        row_json(rows.columns).alias("row_data"),
-        F.lit(reason).alias("error_message"),
+        row_json(columns or rows.columns).alias("row_data"),
+        (F.lit(reason) if isinstance(reason, str) else reason).alias("error_message"),
     )
 
 

@@ -24,9 +24,9 @@ from indemnity.operators.conform import CONTRACTS, conform
 from indemnity.operators.quality import quality_scores
 from indemnity.operators.quarantine import QUARANTINE_SCHEMA
 from indemnity.plans.healing import EXTRACT_DATE
-from indemnity.session import scratch_path, stored
+from indemnity.session import scratch_path
 from indemnity.sources import storage as S
-from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed
+from indemnity.sources.tables import LOOKUP_TABLES, MAIN_TABLES, RAW_TABLES, read_raw, read_typed, read_typed_tables
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ class HealRun:
     def audit(self) -> DataFrame:
         spark = self.quarantine.sparkSession
         rows = [
-            (i, step, table, self.healed.touched[step].count())
+            (i, step, table, self.healed.touched(step, table).count())
             for i, (step, table) in enumerate(H.HEAL_STEPS, start=1)
         ]
         return spark.createDataFrame(rows, "ordinal int, step string, table_name string, rows bigint")
@@ -96,20 +96,15 @@ class HealRun:
 
 
 def run_heal(typed: dict[str, DataFrame], as_of: dt.date) -> HealRun:
-    """Heal the four typed main tables; their rows are read when the results are written."""
+    """Heal the four typed main tables, each of which is read once."""
     healed = H.heal(typed["customers"], typed["policies"], typed["claims"], typed["payments"], as_of)
     return HealRun(healed, healed.tables, healed.quarantine())
 
 
-def typed_main_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The typed main tables of a raw folder, stored, as the heal reads their columns several times."""
-    return {t: stored(read_typed(spark, folder, t), t) for t in MAIN_TABLES}
-
-
 def heal_typed_folder(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> dict[str, DataFrame]:
     """Conform and heal the main tables of a raw folder; returns the published tables with the quarantine."""
     root = scratch_path(spark, "healed")
-    heal_all(spark, typed_main_tables(spark, folder), root, as_of)
+    heal_all(spark, read_typed_tables(spark, folder, MAIN_TABLES), root, as_of)
     return S.latest_snapshot(spark, root).tables
 
 
@@ -134,13 +129,13 @@ def heal_all(spark: SparkSession, typed: dict[str, DataFrame], dest: str, as_of:
 
 def heal_all_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Heal the typed main tables of ``folder``: rows kept and quarantined per table."""
-    typed = typed_main_tables(spark, folder)
+    typed = read_typed_tables(spark, folder, MAIN_TABLES)
     return heal_all(spark, typed, scratch_path(spark, "healed"), as_of)
 
 
 def heal_audit_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """Rows each of the ten heal steps touched, in step order."""
-    return run_heal(typed_main_tables(spark, folder), as_of).audit()
+    return run_heal(read_typed_tables(spark, folder, MAIN_TABLES), as_of).audit()
 
 
 def quarantine_append(spark: SparkSession, quarantine_path: str, removed: DataFrame) -> DataFrame:
@@ -157,7 +152,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_append_job(spark: SparkSession, folder: str, as_of: dt.date = EXTRACT_DATE) -> DataFrame:
     """The shared quarantine after appending one heal run's removed rows."""
-    run = run_heal(typed_main_tables(spark, folder), as_of)
+    run = run_heal(read_typed_tables(spark, folder, MAIN_TABLES), as_of)
     return quarantine_append(spark, scratch_path(spark, "quarantine"), run.quarantine)
 
 
@@ -203,8 +198,6 @@ def publish_warehouse(
     Returns ``table_name, rows`` as written by this run.
     """
     release = new_release(spark, root, label)
-    # The heal reads the main tables several times, so they are stored; the lookups are only published.
-    typed = {t: stored(df, t) if t in MAIN_TABLES else df for t, df in typed.items()}
     if gate:
         V.require_valid(V.validation_report(typed, as_of))
     written = publish_healed(release, run_heal(typed, as_of))

@@ -58,3 +58,9 @@ def test_removals_read_only_what_the_rule_needs(typed):
     for unused, df in plans.items():
         scans = [line for line in _plan(df).splitlines() if "ReadSchema" in line]
         assert scans and all(unused not in line for line in scans), unused
+
+
+def test_healed_rows_are_joined_to_the_findings_once(typed):
+    healed = H.heal(*(typed[t] for t in ("customers", "policies", "claims", "payments")), "2026-01-01")
+    for df in (*healed.tables.values(), healed.quarantine()):
+        assert "Join" not in _plan(df) and "Exchange" not in _plan(df)
