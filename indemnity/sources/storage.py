@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indemnity.session import COMPRESSION
+
 COMPLETE_MARKER = "_COMPLETE"
 
 REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
@@ -128,7 +130,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(new)
+        writer.parquet(new, compression=COMPRESSION)
         moved = path_exists(spark, path)
         if moved:
             _rename(spark, path, replaced)
@@ -151,7 +153,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=COMPRESSION)
 
 
 def write_and_count(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
