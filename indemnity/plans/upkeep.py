@@ -66,7 +66,7 @@ def refresh_warehouse(
     for t in MAIN_TABLES:
         arrived = delivery.get(t, current[t].limit(0))
         merged = merge_delivery(current[t], arrived, KEYS[t])
-        tables[t] = stored(merged.table, t)
+        tables[t] = merged.table
         one = merged.ids.agg(F.count_if("known").alias("replaced"), F.count_if(~F.col("known")).alias("inserted"))
         one = one.select(F.lit(t).alias("table_name"), "*")
         counts = one if counts is None else counts.unionByName(one)
@@ -85,7 +85,7 @@ def refresh_warehouse(
 
 def open_quarantine(tables: dict[str, DataFrame]) -> DataFrame:
     """The quarantined rows that no retry has resolved; a row quarantined twice and resolved once is open once."""
-    return tables["quarantine"].exceptAll(tables[RESOLVED]) if RESOLVED in tables else tables["quarantine"]
+    return stored(tables["quarantine"].exceptAll(tables[RESOLVED]), "open-quarantine") if RESOLVED in tables else tables["quarantine"]
 
 
 def retry_quarantine(spark: SparkSession, customers: DataFrame, root: str, label: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def retry_quarantine(spark: SparkSession, customers: DataFrame, root: str, label
     """
     current = S.latest_snapshot(spark, root).tables
     release = new_release(spark, root, label)
-    waiting = stored(open_quarantine(current), "open-quarantine")
+    waiting = open_quarantine(current)
 
     deduped = H.dedupe_customers(H.repair_customers(stored(customers, "customers")))
     parents = {"customers": release.write("customers", deduped.kept)}
@@ -115,8 +115,9 @@ def retry_quarantine(spark: SparkSession, customers: DataFrame, root: str, label
 
     for table, retry in RETRIES.items():
         reason = REASONS[table]
-        rows = stored(from_quarantine(waiting, table, reason, current[table].schema), f"retried-{table}")
-        passed = stored(retry(rows, parents), f"restored-{table}")
+        rows = H.numbered(from_quarantine(waiting, table, reason, current[table].schema), f"retried-{table}")
+        found = retry(rows.select(H.ROW, *H.RULE_COLUMNS[table]), parents).select(H.ROW, *H.REPAIRED_COLUMNS[table])
+        passed = stored(H.with_findings(rows, found), f"restored-{table}")
         release.extend(table, passed.select(*current[table].columns))
         parents[table] = release.table(table)
         resolved = resolved.unionByName(passed.select(F.lit(table).alias("table_name"), "row_data", F.lit(reason).alias("error_message")))
