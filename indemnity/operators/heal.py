@@ -14,6 +14,7 @@ keeps the build side as small as the distinct keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from indemnity.operators.overlap import greatest_overlapping
-from indemnity.operators.quarantine import Split, attach, marker, split_by_key, to_quarantine
+from indemnity.operators.quarantine import OFFENDS, REASON, Split, attach, marker, repeated_keys, split_by_key, split_rows, to_quarantine
 from indemnity.session import stored
 
 # Quarantine reasons, one per removal rule.
@@ -51,6 +52,14 @@ def _as_of(as_of: dt.date | str | None) -> Column:
     return F.lit(as_of)
 
 
+def _joining(table: DataFrame, fact: str, lookup: Callable[[], DataFrame], on: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Joins ``lookup``, stored, to rows of ``table``; or nothing where an earlier step has joined its column ``fact``."""
+    if fact in table.columns:
+        return lambda rows: rows
+    known = stored(lookup(), fact.strip("_"))
+    return lambda rows: attach(rows, known, on)
+
+
 def _plus_year(day: Column) -> Column:
     # One calendar year later; 29 February maps to 28 February.
     return F.add_months(day, 12)
@@ -138,20 +147,21 @@ def dedupe_customers(customers: DataFrame, whole_row: list[Column] | None = None
     first = per_rank.groupBy("email").agg(
         F.min("_rank").alias("_first"), F.min_by("_n", "_rank").alias("_first_n")
     )
-    joined = attach(ranked, stored(first, "first_by_email"), ["email"])
-    at_first = F.col("_rank") == F.col("_first")
-    offends_keyed = F.col("email").isNotNull() & (~at_first | (F.col("_first_n") > 1))
-    # Ties at the first rank share the id; with a NULL id one of them is
-    # kept, chosen by a hash of the whole row so reruns pick the same one.
-    null_tie = F.col("customer_id").isNull() & at_first & (F.col("_first_n") > 1)
-    plain = joined.where(~F.coalesce(null_tie, F.lit(False))).withColumn("_off", offends_keyed)
-    tied = joined.where(F.coalesce(null_tie, F.lit(False)))
+    first = stored(first, "first_by_email")
     whole_row = whole_row or [F.col(c) for c in customers.columns]
-    tied = tied.withColumn(
-        "_off", F.row_number().over(Window.partitionBy("email").orderBy(F.xxhash64(*whole_row), F.to_json(F.struct(*whole_row)))) > 1
-    )
-    flagged = plain.unionByName(tied).select(*customers.columns, "_off")
-    return split_by_key(flagged, "customer_id", F.col("_off"), "customers", REASONS["dedupe_customers"], customers.columns)
+
+    def later_than_first(rows: DataFrame) -> DataFrame:
+        joined = attach(rows.withColumn("_rank", rank), first, ["email"])
+        at_first = F.col("_rank") == F.col("_first")
+        # Ties at the first rank share the id; with a NULL id one of them is
+        # kept, chosen by a hash of the whole row so reruns pick the same one.
+        null_id, tie = F.col("customer_id").isNull(), F.coalesce(at_first & (F.col("_first_n") > 1), F.lit(False))
+        later = F.col("email").isNotNull() & (~at_first | (F.col("_first_n") > 1))
+        order = [F.xxhash64(*whole_row), F.to_json(F.struct(*whole_row))]
+        tied = joined.where(null_id).where(tie).withColumn(OFFENDS, F.row_number().over(Window.partitionBy("email").orderBy(*order)) > 1)
+        return joined.where(~(null_id & tie)).withColumn(OFFENDS, later).unionByName(tied).select(*rows.columns, OFFENDS)
+
+    return split_by_key(customers, "customer_id", later_than_first, "customers", REASONS["dedupe_customers"])
 
 
 # ----------------------------------------------------------------- policies
@@ -247,18 +257,17 @@ def overlapping_policies(policies: DataFrame, active_status: str = ACTIVE_STATUS
     """Quarantine overlapping active policies by the pair-ranking rule, removing by policy id."""
     bad = marker(overlapping_policy_ids(policies, active_status).select("policy_id"), "_off")
     flagged = attach(policies, stored(bad, "overlapping"), ["policy_id"])
-    return split_by_key(
-        flagged, "policy_id", F.col("_off"), "policies", REASONS["overlapping_policies"], policies.columns
-    )
+    return split_rows(flagged, F.col("_off"), "policies", REASONS["overlapping_policies"], policies.columns)
 
 
 def orphan_policies(policies: DataFrame, customers: DataFrame) -> Split:
     """Quarantine policies whose customer id matches no customer (a NULL id never matches)."""
-    known = marker(customers.select("customer_id"), "_known")
-    flagged = attach(policies, stored(known, "customers"), ["customer_id"])
-    return split_by_key(
-        flagged, "policy_id", F.col("_known").isNull(), "policies", REASONS["orphan_policies"], policies.columns
-    )
+    known = stored(marker(customers.select("customer_id"), "_known"), "customers")
+
+    def orphaned(rows: DataFrame) -> DataFrame:
+        return attach(rows, known, ["customer_id"]).withColumn(OFFENDS, F.col("_known").isNull())
+
+    return split_by_key(policies, "policy_id", orphaned, "policies", REASONS["orphan_policies"])
 
 
 # ------------------------------------------------------------------- claims
@@ -274,27 +283,41 @@ def claim_cover(policies: DataFrame) -> DataFrame:
     )
 
 
+def policy_periods(policies: DataFrame) -> DataFrame:
+    """Per policy id the smallest and the greatest of its complete periods, which are mostly the same one."""
+    period = F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), F.struct("start_date", "end_date"))
+    return (
+        policies.where(F.col("policy_id").isNotNull())
+        .groupBy("policy_id")
+        .agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
+    )
+
+
 def repair_claims_with_cover(claims: DataFrame, cover: DataFrame) -> DataFrame:
     """One repair pass against ``claim_cover``; adds ``_repaired`` and ``_changed``."""
-    j = attach(claims, cover, ["policy_id"])
+    return _repaired_claims(attach(claims, cover, ["policy_id"]), claims.columns)
+
+
+def _repaired_claims(j: DataFrame, columns: list[str]) -> DataFrame:
     has = F.coalesce(F.col("_has_policy"), F.lit(False))
     amt, cov = F.col("claim_amount"), F.col("_cov")
     new_amount = (
         F.when(has & (amt <= 0), F.abs(amt)).when(has & (amt > cov), cov).otherwise(amt)
-    ).cast(claims.schema["claim_amount"].dataType)
+    ).cast(j.schema["claim_amount"].dataType)
     weak = F.col("fraud_flag") & ((F.col("delay_days") <= FRAUD_DELAY_DAYS) | (F.col("adjusted_amount") <= amt))
     new_flag = F.when(has & weak, F.lit(False)).otherwise(F.col("fraud_flag"))
     selected = has & ((amt <= 0) | (amt > cov) | weak)
     changed = ~new_amount.eqNullSafe(amt) | ~new_flag.eqNullSafe(F.col("fraud_flag"))
     fixes = {"claim_amount": new_amount, "fraud_flag": new_flag}
-    cols = [fixes[c].alias(c) if c in fixes else F.col(c) for c in claims.columns]
+    cols = [fixes[c].alias(c) if c in fixes else F.col(c) for c in columns]
     return j.select(
         *cols, F.coalesce(selected, F.lit(False)).alias("_repaired"), F.coalesce(changed, F.lit(False)).alias("_changed")
     )
 
 
 def repair_claims_flagged(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    return repair_claims_with_cover(claims, stored(claim_cover(policies), "cover")).drop("_changed")
+    with_cover = _joining(claims, "_cov", lambda: claim_cover(policies), ["policy_id"])
+    return _repaired_claims(with_cover(claims), claims.columns).drop("_changed")
 
 
 def repair_claims_until_stable(claims: DataFrame, policies: DataFrame, max_rounds: int = 10) -> tuple[DataFrame, int]:
@@ -332,67 +355,112 @@ def repair_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return repair_claims_flagged(claims, policies).drop("_repaired")
 
 
-def orphan_claims(claims: DataFrame, policies: DataFrame) -> Split:
-    """Quarantine claims whose policy id matches no policy."""
-    known = marker(policies.select("policy_id"), "_known")
-    flagged = attach(claims, stored(known, "policies"), ["policy_id"])
-    return split_by_key(flagged, "claim_id", F.col("_known").isNull(), "claims", REASONS["orphan_claims"], claims.columns)
+def orphan_claims(claims: DataFrame, policies: DataFrame, repeated: DataFrame | None = None) -> Split:
+    """Quarantine claims whose policy id matches no policy.
+
+    ``repeated`` are the claims' ``repeated_keys``, where known.
+    """
+    with_policy = _joining(claims, "_has_policy", lambda: marker(policies.select("policy_id"), "_has_policy"), ["policy_id"])
+
+    def orphaned(rows: DataFrame) -> DataFrame:
+        return with_policy(rows).withColumn(OFFENDS, F.col("_has_policy").isNull())
+
+    return split_by_key(claims, "claim_id", orphaned, "claims", REASONS["orphan_claims"], repeated)
 
 
-def claims_outside_period(claims: DataFrame, policies: DataFrame) -> Split:
+def claims_outside_period(claims: DataFrame, policies: DataFrame, repeated: DataFrame | None = None) -> Split:
     """Quarantine claims not dated inside any period of their policy.
 
-    The range test runs on distinct ``(policy_id, claim_date)`` pairs
-    against distinct policy periods, and the answer comes back to the
+    Claims are tested against the first and the last period of their policy.
+    For policies with further periods, the range test runs on distinct
+    ``(policy_id, claim_date)`` pairs, and the answer comes back to the
     claims as an existence marker, so repeated claims or policy versions
-    never multiply rows.
+    never multiply rows. ``repeated`` are the claims' ``repeated_keys``,
+    where known.
     """
-    days = claims.select("policy_id", "claim_date").where(
-        F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()
-    ).distinct()
-    periods = (
-        policies.select("policy_id", "start_date", "end_date")
-        .where(F.col("policy_id").isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-        .distinct()
+    with_periods = _joining(claims, "_first", lambda: policy_periods(policies), ["policy_id"])
+    changed = policy_periods(policies).where(F.col("_first") != F.col("_last")).select("policy_id")
+    periods = stored(
+        policies.join(stored(changed, "changed-policies"), "policy_id", "left_semi")
+        .select("policy_id", "start_date", "end_date")
+        .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+        .distinct(),
+        "periods",
     )
     inside = (
-        days.join(periods, "policy_id")
+        claims.join(periods, "policy_id", "left_semi")
+        .select("policy_id", "claim_date")
+        .distinct()
+        .join(periods, "policy_id")
         .where(F.col("claim_date").between(F.col("start_date"), F.col("end_date")))
         .select("policy_id", "claim_date")
         .distinct()
         .withColumn("_inside", F.lit(True))
     )
-    flagged = attach(claims, stored(inside, "inside"), ["policy_id", "claim_date"])
-    return split_by_key(
-        flagged, "claim_id", F.col("_inside").isNull(), "claims", REASONS["claims_outside_period"], claims.columns
-    )
+    inside = stored(inside, "inside")
+    covered = F.col("_inside")
+    for period in ("_first", "_last"):
+        covered = covered | F.col("claim_date").between(F.col(f"{period}.start_date"), F.col(f"{period}.end_date"))
+
+    def uncovered(rows: DataFrame) -> DataFrame:
+        return attach(with_periods(rows), inside, ["policy_id", "claim_date"]).withColumn(OFFENDS, ~F.coalesce(covered, F.lit(False)))
+
+    return split_by_key(claims, "claim_id", uncovered, "claims", REASONS["claims_outside_period"], repeated)
 
 
 # ----------------------------------------------------------------- payments
 
 
+def claim_resolutions(claims: DataFrame) -> DataFrame:
+    """One row per claim id with its latest resolution date."""
+    return (
+        claims.where(F.col("claim_id").isNotNull())
+        .groupBy("claim_id")
+        .agg(F.max("resolved_date").alias("_res"))
+        .withColumn("_has_claim", F.lit(True))
+    )
+
+
+def valid_links(payments: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """The ``(policy_id, claim_id)`` pairs of payments with a non-cancelled policy and a claim among ``claims``.
+
+    ``claims`` has one row per id, whose further columns are added.
+    """
+    live = marker(policies.where(F.col("status") != CANCELLED_STATUS).select("policy_id"), "_live")
+    pairs = payments.select("policy_id", "claim_id").where(F.col("policy_id").isNotNull() & F.col("claim_id").isNotNull())
+    valid = attach(pairs, stored(live, "live_policies"), ["policy_id"], how="inner").select("policy_id", "claim_id")
+    facts = [c for c in claims.columns if c != "claim_id"]
+    return (
+        attach(valid, stored(claims, "claims"), ["claim_id"], how="inner")
+        .groupBy("claim_id", "policy_id")
+        .agg(*[F.max(c).alias(c) for c in facts])
+    )
+
+
 def invalid_payments(payments: DataFrame, policies: DataFrame, claims: DataFrame) -> Split:
     """Quarantine payments without a non-cancelled policy or without an existing claim.
 
     The status test is exact: ``cancelled`` passes and a NULL status fails.
+    Both tests run on the pairs of ids that payments have, so each full
+    payment is joined once. With ``claim_resolutions`` as ``claims``, the
+    payment repair can follow without another join.
     """
-    live = marker(policies.where(F.col("status") != CANCELLED_STATUS).select("policy_id"), "_live")
-    known = marker(claims.select("claim_id"), "_claim")
-    flagged = attach(attach(payments, stored(live, "live_policies"), ["policy_id"]), stored(known, "claims"), ["claim_id"])
-    offends = F.col("_live").isNull() | F.col("_claim").isNull()
-    return split_by_key(flagged, "payment_id", offends, "payments", REASONS["invalid_payments"], payments.columns)
+    known = claims if "_has_claim" in claims.columns else marker(claims.select("claim_id"), "_has_claim")
+    links = stored(valid_links(payments, policies, known), "valid-links")
+
+    def unlinked(rows: DataFrame) -> DataFrame:
+        return attach(rows, links, ["claim_id", "policy_id"]).withColumn(OFFENDS, F.col("_has_claim").isNull())
+
+    return split_by_key(payments, "payment_id", unlinked, "payments", REASONS["invalid_payments"])
 
 
 def repair_payments_flagged(payments: DataFrame, claims: DataFrame) -> DataFrame:
-    resolved = (
-        claims.where(F.col("claim_id").isNotNull())
-        .groupBy("claim_id")
-        .agg(F.max("resolved_date").alias("_res"))
-        .withColumn("_has_claim", F.lit(True))
-    )
-    j = attach(payments, stored(resolved, "resolved"), ["claim_id"])
-    has = F.coalesce(F.col("_has_claim"), F.lit(False))
+    """Repaired payments plus ``_repaired``; rows that an earlier rule removed stay as they are."""
+    j = _joining(payments, "_has_claim", lambda: claim_resolutions(claims), ["claim_id"])(payments)
     midnight = F.col("_res").cast(T.TimestampNTZType())
+    has = F.coalesce(F.col("_has_claim"), F.lit(False))
+    if REASON in payments.columns:
+        has = has & F.col(REASON).isNull()
     early = F.col("transaction_date") < midnight
     fixes = {
         "transaction_date": F.when(has & early, midnight).otherwise(F.col("transaction_date")),
@@ -496,19 +564,16 @@ def heal(
 
     Removals cascade: policies are checked against the surviving
     customers, claims against the surviving policies, payments against
-    the surviving policies and claims. The steps work on the few columns that
-    their rules need. What they find out about a row is joined to the
-    full row once, by its number, and stored. So however large the parent
-    tables are, each full row is shuffled once.
+    the surviving policies and claims. A removed row stays in its table with
+    the reason until all rules have run, and what they need from other tables
+    is joined once. So however large the parent tables are, each full row is
+    shuffled about once. Tables are read several times, by a few columns
+    mostly: pass stored ones if they take long to compute.
     """
     healed = Healed()
 
-    def judge(table: str, rows: DataFrame, kept: DataFrame, *splits: Split) -> None:
-        new = [c for c in (*REPAIRED_COLUMNS[table], "_repaired") if c in kept.columns]
-        found = kept.select(ROW, *new, F.lit(None).cast("string").alias("_reason"))
-        for s in splits:
-            found = found.unionByName(s.removed.select(ROW, *new, F.lit(s.reason).alias("_reason")))
-        healed.judged[table] = stored(with_findings(rows, found), f"judged-{table}")
+    def judge(table: str, rows: DataFrame, columns: list[str]) -> None:
+        healed.judged[table] = stored(rows.select(*columns, "_repaired", REASON), f"judged-{table}")
 
     rows = numbered(customers, "customers")
     used = RULE_COLUMNS["customers"]
@@ -516,21 +581,19 @@ def heal(
     rest = F.when(F.col("customer_id").isNull(), F.struct(*[c for c in customers.columns if c not in used])).alias("_rest")
     c = repair_customers_flagged(rows.select(ROW, *used, rest))
     deduped = dedupe_customers(c, [F.col(x if x in used else f"_rest.{x}") for x in customers.columns])
-    judge("customers", rows, deduped.kept, deduped)
-
-    rows = repair_policies_flagged(numbered(policies, "policies"), as_of)
-    overlapping = overlapping_policies(rows.select(ROW, *RULE_COLUMNS["policies"]))
-    orphans = orphan_policies(overlapping.kept, healed.kept("customers"))
-    judge("policies", rows, orphans.kept, overlapping, orphans)
-
-    rows, p = numbered(claims, "claims"), healed.kept("policies")
-    k = stored(repair_claims_flagged(rows.select(ROW, *RULE_COLUMNS["claims"]), p), "repaired-claims")
-    orphans = orphan_claims(k, p)
-    outside = claims_outside_period(orphans.kept, p)
-    judge("claims", rows, outside.kept, orphans, outside)
-
-    rows, k = numbered(payments, "payments"), healed.kept("claims")
-    y = rows.select(ROW, *RULE_COLUMNS["payments"], F.lit(False).alias("_repaired"))
-    invalid = invalid_payments(y, p, k)
-    judge("payments", rows, repair_payments_flagged(invalid.kept.drop("_repaired"), k), invalid)
+    found = deduped.rows.select(ROW, *REPAIRED_COLUMNS["customers"], "_repaired", REASON)
+    judge("customers", with_findings(rows, found), customers.columns)
+
+    overlapping = overlapping_policies(repair_policies_flagged(policies, as_of))
+    orphans = orphan_policies(overlapping.rows, healed.kept("customers"))
+    judge("policies", orphans.rows, policies.columns)
+
+    p, repeated = healed.kept("policies"), repeated_keys(claims, "claim_id")
+    facts = stored(claim_cover(p).join(policy_periods(p), "policy_id"), "claimed-policies")
+    k = repair_claims_flagged(attach(claims, facts, ["policy_id"]), p)
+    orphans = orphan_claims(k, p, repeated)
+    judge("claims", claims_outside_period(orphans.rows, p, repeated).rows, claims.columns)
+
+    k = claim_resolutions(healed.kept("claims"))
+    judge("payments", repair_payments_flagged(invalid_payments(payments, p, k).rows, k), payments.columns)
     return healed

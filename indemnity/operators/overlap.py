@@ -1,12 +1,15 @@
-"""Overlap tests between closed date intervals of the same owner, without pairing rows.
+"""Overlap tests between closed date intervals of the same owner, without pairing the rows of large owners.
 
 For every interval ``a`` we need the greatest weight (a policy id) among
 the owner's intervals ``b`` with ``b.start <= a.end`` and
 ``b.end >= a.start``. A self-join on the owner would emit every pair of
 an owner's intervals, which is quadratic in the largest owner: one group
-customer can hold a large share of all policies.
+customer can hold a large share of all policies. So only owners with few
+distinct intervals are joined to themselves. That needs one shuffle of the
+intervals, and no more pairs for each than the method for larger owners
+needs rows.
 
-This is a two-sided range query: the point ``(b.start, b.end)`` must lie
+For those, this is a two-sided range query: the point ``(b.start, b.end)`` must lie
 in the quadrant ``x <= a.end, y >= a.start``. The ``y`` half-line
 ``[a.start, inf)`` splits into at most ``levels + 1`` aligned power-of-two
 day blocks (the leaf day plus the right siblings of its ancestors), and
@@ -24,12 +27,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indemnity.session import stored
+
+# Up to so many distinct intervals of an owner are compared in pairs.
+PAIRED = 32
+
+
 def _shift(col: str, by: str):
     # Block index of day ``col`` at level ``by`` (both columns).
     return F.expr(f"shiftright({col}, {by})")
 
 
-def greatest_overlapping(intervals: DataFrame, owner: str, start: str, end: str, weight: str) -> DataFrame:
+def greatest_overlapping(
+    intervals: DataFrame, owner: str, start: str, end: str, weight: str, paired: int = PAIRED
+) -> DataFrame:
     """Per distinct ``(owner, start, end)``: the greatest ``weight`` of an overlapping interval.
 
     ``intervals`` holds one row per interval with non-NULL columns.
@@ -37,7 +48,8 @@ def greatest_overlapping(intervals: DataFrame, owner: str, start: str, end: str,
     ``b.end >= a.start``); an interval whose end lies before its start
     overlaps only intervals that contain it, and not itself. Returns
     ``owner, start, end, best`` where ``best`` is NULL when nothing
-    overlaps.
+    overlaps. Owners with up to ``paired`` distinct intervals have these
+    compared in pairs.
     """
     pts = (
         intervals.select(
@@ -49,10 +61,24 @@ def greatest_overlapping(intervals: DataFrame, owner: str, start: str, end: str,
         .groupBy("o", "s", "e")
         .agg(F.max("w").alias("w"))
     )
+    pts = stored(pts, "intervals")
+    large = stored(pts.groupBy("o").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > paired).select("o"), "large-owners")
+    best = _compare_pairs(pts.join(large, "o", "left_anti"))
+    if not large.isEmpty():
+        best = best.unionByName(_search_blocks(stored(pts.join(large, "o", "left_semi"), "large-intervals")))
+    return best
+
+
+def _compare_pairs(pts: DataFrame) -> DataFrame:
+    others = pts.select(F.col("o").alias("o2"), F.col("s").alias("s2"), F.col("e").alias("e2"), "w")
+    overlap = (F.col("o") == F.col("o2")) & (F.col("s2") <= F.col("e")) & (F.col("e2") >= F.col("s"))
+    return pts.drop("w").join(others, overlap, "left").groupBy("o", "s", "e").agg(F.max("w").alias("best"))
+
+
+def _search_blocks(pts: DataFrame) -> DataFrame:
     first, last = pts.agg(
         F.min(F.unix_date(F.least("s", "e"))), F.max(F.unix_date(F.greatest("s", "e")))
     ).first()
-    first, last = first or 0, last or 0
     levels = max((last - first).bit_length(), 1)
     pts = pts.withColumn("x", F.unix_date("s") - first).withColumn("y", F.unix_date("e") - first)
 

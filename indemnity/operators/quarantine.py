@@ -13,7 +13,8 @@ the reason it was removed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,41 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-_OFFENDS = "_offends"
+REASON = "_reason"
+OFFENDS = "_offends"
 _HIT = "_key_hit"
 
 
 @dataclass
 class Split:
-    """The outcome of one removal rule."""
+    """The outcome of one removal rule.
 
-    kept: DataFrame
-    removed: DataFrame
+    ``rows`` holds all rows, with helper columns of the rule and with
+    ``_reason``: why a row was removed, else NULL. Passed on to the next rule,
+    they keep the reasons they have, so a chain of rules reads its table once.
+    """
+
+    rows: DataFrame
+    columns: list[str]
     table: str
     reason: str
 
+    @property
+    def kept(self) -> DataFrame:
+        return self.rows.where(F.col(REASON).isNull()).select(*self.columns)
+
+    @property
+    def removed(self) -> DataFrame:
+        return self.rows.where(F.col(REASON) == self.reason).select(*self.columns)
+
     def quarantine(self) -> DataFrame:
         """The removed rows in quarantine form."""
         return to_quarantine(self.removed, self.table, self.reason)
 
+    def settled(self) -> Split:
+        """The same outcome, stored, for use in several places: the rule's joins run once."""
+        return replace(self, rows=stored(self.rows.select(*self.columns, REASON), f"judged-{self.table}"))
+
 
 def row_json(columns: list[str]) -> Column:
     """The row as a JSON object with every column present."""
@@ -103,24 +122,45 @@ def marker(keys: DataFrame, name: str) -> DataFrame:
     return keys.where(cond).distinct().withColumn(name, F.lit(True))
 
 
+def split_rows(flagged: DataFrame, offends: Column, table: str, reason: str, columns: list[str]) -> Split:
+    """Remove the rows that offend, a NULL result counting as not offending.
+
+    Rows that an earlier rule removed stay removed for its reason. ``columns``
+    are the table's own columns; ``kept`` and ``removed`` have no others.
+    """
+    before = F.col(REASON) if REASON in flagged.columns else F.lit(None).cast("string")
+    return Split(
+        flagged.withColumn(REASON, F.coalesce(before, F.when(offends, F.lit(reason)))),
+        [c for c in columns if c != REASON],
+        table,
+        reason,
+    )
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-NULL keys that several rows share, stored."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return stored(counts.where(F.col("_n") > 1).select(key), "repeated")
+
+
 def split_by_key(
-    flagged: DataFrame, key: str, offends: Column, table: str, reason: str, columns: list[str] | None = None
+    rows: DataFrame, key: str, rule: Callable[[DataFrame], DataFrame], table: str, reason: str, repeated: DataFrame | None = None
 ) -> Split:
     """Remove every row whose ``key`` equals that of an offending row.
 
-    ``offends`` is evaluated on ``flagged``; a NULL result counts as not
-    offending. Rows with a NULL key are removed only when they offend.
-    The offending keys are found on the few columns the rule needs, written
-    as distinct values and joined back, so a heavily repeated key cannot
-    multiply rows and the full rows are read once. ``columns`` are the table's own columns; helper
-    columns of ``flagged`` beyond them are dropped from both outputs.
+    ``rule`` adds the column ``_offends`` to the rows it gets; a NULL counts
+    as not offending. Rows with a NULL key are removed only when they offend.
+
+    Only a key with offending and other rows needs a look at the other rows.
+    Such keys are sought among ``repeated``, the table's ``repeated_keys``.
+    They are few where ids are meant to be unique, so the full rows needn't
+    be shuffled by key.
     """
-    base_cols = list(columns) if columns is not None else list(flagged.columns)
-    with_flag = flagged.withColumn(_OFFENDS, F.coalesce(offends, F.lit(False)))
-    bad_keys = stored(marker(with_flag.where(F.col(_OFFENDS)).select(key), _HIT), "offending")
-    joined = attach(with_flag, bad_keys, [key])
-    removed_flag = F.coalesce(F.col(_HIT), F.lit(False)) | (F.col(key).isNull() & F.col(_OFFENDS))
-    out = joined.withColumn("_removed", removed_flag)
-    kept = out.where(~F.col("_removed")).select(*base_cols)
-    removed = out.where(F.col("_removed")).select(*base_cols)
-    return Split(kept, removed, table, reason)
+    offends = F.coalesce(F.col(OFFENDS), F.lit(False))
+    if REASON in rows.columns:
+        offends = offends & F.col(REASON).isNull()
+    sharing = rows.join(repeated or repeated_keys(rows, key), key, "left_semi")
+    mixed = rule(sharing).groupBy(key).agg(F.bool_or(offends).alias("_some"), F.bool_and(offends).alias("_all"))
+    hits = stored(mixed.where("_some and not _all").select(key, F.lit(True).alias(_HIT)), "offending")
+    split = split_rows(attach(rule(rows), hits, [key]), offends | F.col(_HIT), table, reason, rows.columns)
+    return replace(split, rows=split.rows.drop(OFFENDS, _HIT))

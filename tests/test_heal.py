@@ -229,6 +229,23 @@ def test_claims_outside_period(spark):
     assert removed == ["3", "4"]
 
 
+def test_claims_in_any_of_several_periods(spark):
+    policies = _policies(spark, [_pol("1", "c", D(y, 1, 1), D(y, 3, 1)) for y in (2020, 2021, 2022, 2023)])
+    days = [D(y, m, 1) for y in (2020, 2021, 2022, 2023) for m in (2, 6)]
+    claims = spark.createDataFrame([(str(i), "1", d) for i, d in enumerate(days)], "claim_id string, policy_id string, claim_date date")
+    removed = H.claims_outside_period(claims, policies).removed.collect()
+    assert sorted(r.claim_date for r in removed) == [d for d in days if d.month == 6]
+
+
+def test_only_large_owners_need_the_block_search(spark, monkeypatch):
+    rows = [(o, D(2024, 1, 1 + 2 * i), D(2024, 1, 3 + 2 * i), f"{o}{i}") for o, n in (("a", 3), ("b", 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "o string, s date, e date, w string")
+    want = sorted(greatest_overlapping(df, "o", "s", "e", "w", paired=0).collect())
+    assert sorted(greatest_overlapping(df, "o", "s", "e", "w", paired=5).collect()) == want
+    monkeypatch.setattr("indemnity.operators.overlap._search_blocks", None)
+    assert sorted(greatest_overlapping(df, "o", "s", "e", "w").collect()) == want
+
+
 def test_invalid_payments(spark):
     policies = spark.createDataFrame([("p1", "Active"), ("p2", None), ("p3", "cancelled"), ("p4", "Cancelled")],
                                      "policy_id string, status string")
