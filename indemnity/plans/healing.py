@@ -37,6 +37,7 @@ def publish_split(spark: SparkSession, split: Split, dest: str | None = None) ->
 
     ``dest`` is a fresh folder by default.
     """
+    split = split.settled()
     base = (dest or scratch_path(spark, "healed")).rstrip("/")
     S.write_table(split.kept, f"{base}/{split.table}")
     S.append_table(split.quarantine(), f"{base}/quarantine", ["table_name"])

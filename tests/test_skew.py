@@ -1,5 +1,7 @@
 """A key owning most rows, or missing in many, is spread over several tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,14 @@ def test_invalid_payments_with_a_hot_policy(spark, low_thresholds):
     claims = spark.range(600).select(F.col("id").cast("string").alias("claim_id"))
     removed = H.invalid_payments(payments, policies, claims).removed.count()
     assert removed == payments.where((F.col("claim_id").cast("int") >= 600) | F.col("policy_id").isNull()).count()
+
+
+def test_full_payments_are_shuffled_once(spark, low_thresholds):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    payments = _payments(spark).withColumn("note", F.sha2("payment_id", 256))
+    policies = spark.range(500).select(F.col("id").cast("string").alias("policy_id"), F.lit("Active").alias("status"))
+    claims = spark.range(600).select(F.col("id").cast("string").alias("claim_id"))
+    kept = H.invalid_payments(payments, policies, claims).kept
+    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", plan)
+    assert sum("note" in columns for columns in shuffled) == 1
