@@ -66,7 +66,7 @@ def refresh_warehouse(
     for t in MAIN_TABLES:
         arrived = delivery.get(t, current[t].limit(0))
         merged = merge_delivery(current[t], arrived, KEYS[t])
-        tables[t] = merged.table
+        tables[t] = stored(merged.table, f"merged-{t}")
         one = merged.ids.agg(F.count_if("known").alias("replaced"), F.count_if(~F.col("known")).alias("inserted"))
         one = one.select(F.lit(t).alias("table_name"), "*")
         counts = one if counts is None else counts.unionByName(one)
