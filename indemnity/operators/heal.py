@@ -129,11 +129,13 @@ def dedupe_customers(customers: DataFrame, whole_row: list[Column] | None = None
 
     Rows with the same non-NULL email are ranked by ``created_at``
     (missing last), then ``customer_id`` (binary order, missing last);
-    every row after the first offends. The ranking is computed per email
-    as a minimum over distinct ``(created_at, customer_id)`` ranks, so a
-    heavily shared email is reduced by partial aggregation instead of
-    being sorted in one task. ``whole_row``, by default all columns, tells
-    apart rows without id that tie for the first rank.
+    every row after the first offends. The ranking is computed per shared
+    email, which are few where emails are meant to be unique, so full rows
+    needn't be shuffled by email. It is a minimum over distinct
+    ``(created_at, customer_id)`` ranks, so a heavily shared email is
+    reduced by partial aggregation instead of being sorted in one task.
+    ``whole_row``, by default all columns, tells apart rows without id that
+    tie for the first rank.
     """
     rank = F.struct(
         F.col("created_at").isNull().alias("a"),
@@ -141,9 +143,8 @@ def dedupe_customers(customers: DataFrame, whole_row: list[Column] | None = None
         F.col("customer_id").isNull().alias("c"),
         F.col("customer_id").alias("d"),
     )
-    ranked = customers.withColumn("_rank", rank)
-    with_email = ranked.where(F.col("email").isNotNull())
-    per_rank = with_email.groupBy("email", "_rank").agg(F.count(F.lit(1)).alias("_n"))
+    sharing = customers.join(repeated_keys(customers, "email"), "email", "left_semi")
+    per_rank = sharing.withColumn("_rank", rank).groupBy("email", "_rank").agg(F.count(F.lit(1)).alias("_n"))
     first = per_rank.groupBy("email").agg(
         F.min("_rank").alias("_first"), F.min_by("_n", "_rank").alias("_first_n")
     )
@@ -156,7 +157,7 @@ def dedupe_customers(customers: DataFrame, whole_row: list[Column] | None = None
         # Ties at the first rank share the id; with a NULL id one of them is
         # kept, chosen by a hash of the whole row so reruns pick the same one.
         null_id, tie = F.col("customer_id").isNull(), F.coalesce(at_first & (F.col("_first_n") > 1), F.lit(False))
-        later = F.col("email").isNotNull() & (~at_first | (F.col("_first_n") > 1))
+        later = ~at_first | (F.col("_first_n") > 1)
         order = [F.xxhash64(*whole_row), F.to_json(F.struct(*whole_row))]
         tied = joined.where(null_id).where(tie).withColumn(OFFENDS, F.row_number().over(Window.partitionBy("email").orderBy(*order)) > 1)
         return joined.where(~(null_id & tie)).withColumn(OFFENDS, later).unionByName(tied).select(*rows.columns, OFFENDS)
@@ -273,24 +274,27 @@ def orphan_policies(policies: DataFrame, customers: DataFrame) -> Split:
 # ------------------------------------------------------------------- claims
 
 
+def _cover() -> list[Column]:
+    return [F.min("coverage_amount").alias("_cov"), F.lit(True).alias("_has_policy")]
+
+
+def _periods() -> list[Column]:
+    period = F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), F.struct("start_date", "end_date"))
+    return [F.min(period).alias("_first"), F.max(period).alias("_last")]
+
+
+def _per_policy(policies: DataFrame, facts: list[Column]) -> DataFrame:
+    return policies.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(*facts)
+
+
 def claim_cover(policies: DataFrame) -> DataFrame:
     """One row per policy id with its smallest coverage: the cap for its claims."""
-    return (
-        policies.where(F.col("policy_id").isNotNull())
-        .groupBy("policy_id")
-        .agg(F.min("coverage_amount").alias("_cov"))
-        .withColumn("_has_policy", F.lit(True))
-    )
+    return _per_policy(policies, _cover())
 
 
 def policy_periods(policies: DataFrame) -> DataFrame:
     """Per policy id the smallest and the greatest of its complete periods, which are mostly the same one."""
-    period = F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), F.struct("start_date", "end_date"))
-    return (
-        policies.where(F.col("policy_id").isNotNull())
-        .groupBy("policy_id")
-        .agg(F.min(period).alias("_first"), F.max(period).alias("_last"))
-    )
+    return _per_policy(policies, _periods())
 
 
 def repair_claims_with_cover(claims: DataFrame, cover: DataFrame) -> DataFrame:
@@ -368,18 +372,20 @@ def orphan_claims(claims: DataFrame, policies: DataFrame, repeated: DataFrame |
     return split_by_key(claims, "claim_id", orphaned, "claims", REASONS["orphan_claims"], repeated)
 
 
-def claims_outside_period(claims: DataFrame, policies: DataFrame, repeated: DataFrame | None = None) -> Split:
+def claims_outside_period(
+    claims: DataFrame, policies: DataFrame, repeated: DataFrame | None = None, known: DataFrame | None = None
+) -> Split:
     """Quarantine claims not dated inside any period of their policy.
 
     Claims are tested against the first and the last period of their policy.
     For policies with further periods, the range test runs on distinct
     ``(policy_id, claim_date)`` pairs, and the answer comes back to the
     claims as an existence marker, so repeated claims or policy versions
-    never multiply rows. ``repeated`` are the claims' ``repeated_keys``,
-    where known.
+    never multiply rows. ``repeated`` are the claims' ``repeated_keys`` and
+    ``known`` the ``policy_periods``, where an earlier step has them.
     """
-    with_periods = _joining(claims, "_first", lambda: policy_periods(policies), ["policy_id"])
-    changed = policy_periods(policies).where(F.col("_first") != F.col("_last")).select("policy_id")
+    known = known or stored(policy_periods(policies), "first")
+    changed = known.where(F.col("_first") != F.col("_last")).select("policy_id")
     periods = stored(
         policies.join(stored(changed, "changed-policies"), "policy_id", "left_semi")
         .select("policy_id", "start_date", "end_date")
@@ -403,7 +409,8 @@ def claims_outside_period(claims: DataFrame, policies: DataFrame, repeated: Data
         covered = covered | F.col("claim_date").between(F.col(f"{period}.start_date"), F.col(f"{period}.end_date"))
 
     def uncovered(rows: DataFrame) -> DataFrame:
-        return attach(with_periods(rows), inside, ["policy_id", "claim_date"]).withColumn(OFFENDS, ~F.coalesce(covered, F.lit(False)))
+        dated = rows if "_first" in claims.columns else attach(rows, known, ["policy_id"])
+        return attach(dated, inside, ["policy_id", "claim_date"]).withColumn(OFFENDS, ~F.coalesce(covered, F.lit(False)))
 
     return split_by_key(claims, "claim_id", uncovered, "claims", REASONS["claims_outside_period"], repeated)
 
@@ -498,13 +505,11 @@ HEAL_STEPS = (
 
 # What the rules read of a table and, of that, what repairs that look at other rows may change.
 RULE_COLUMNS = {
-    "customers": ["customer_id", "email", "phone", "risk_score", "created_at", "last_login"],
     "policies": ["policy_id", "customer_id", "status", "start_date", "end_date"],
     "claims": ["claim_id", "policy_id", "claim_date", "claim_amount", "adjusted_amount", "fraud_flag", "delay_days"],
     "payments": ["payment_id", "policy_id", "claim_id", "transaction_date", "success_flag"],
 }
 REPAIRED_COLUMNS = {
-    "customers": ["email", "phone", "risk_score", "last_login"],
     "policies": [],
     "claims": ["claim_amount", "fraud_flag"],
     "payments": ["transaction_date", "success_flag"],
@@ -566,8 +571,9 @@ def heal(
     customers, claims against the surviving policies, payments against
     the surviving policies and claims. A removed row stays in its table with
     the reason until all rules have run, and what they need from other tables
-    is joined once. So however large the parent tables are, each full row is
-    shuffled about once. Tables are read several times, by a few columns
+    is joined once. So however large the parent tables are, full claims and
+    payments are shuffled about once, and full customers only where very many
+    share an email. Tables are read several times, by a few columns
     mostly: pass stored ones if they take long to compute.
     """
     healed = Healed()
@@ -575,24 +581,18 @@ def heal(
     def judge(table: str, rows: DataFrame, columns: list[str]) -> None:
         healed.judged[table] = stored(rows.select(*columns, "_repaired", REASON), f"judged-{table}")
 
-    rows = numbered(customers, "customers")
-    used = RULE_COLUMNS["customers"]
-    # Rows without id keep their other columns, as these decide between equal candidates.
-    rest = F.when(F.col("customer_id").isNull(), F.struct(*[c for c in customers.columns if c not in used])).alias("_rest")
-    c = repair_customers_flagged(rows.select(ROW, *used, rest))
-    deduped = dedupe_customers(c, [F.col(x if x in used else f"_rest.{x}") for x in customers.columns])
-    found = deduped.rows.select(ROW, *REPAIRED_COLUMNS["customers"], "_repaired", REASON)
-    judge("customers", with_findings(rows, found), customers.columns)
+    c = repair_customers_flagged(stored(customers, "customers"))
+    judge("customers", dedupe_customers(c, [F.col(x) for x in customers.columns]).rows, customers.columns)
 
     overlapping = overlapping_policies(repair_policies_flagged(policies, as_of))
     orphans = orphan_policies(overlapping.rows, healed.kept("customers"))
     judge("policies", orphans.rows, policies.columns)
 
     p, repeated = healed.kept("policies"), repeated_keys(claims, "claim_id")
-    facts = stored(claim_cover(p).join(policy_periods(p), "policy_id"), "claimed-policies")
+    facts = stored(_per_policy(p, _cover() + _periods()), "claimed-policies")
     k = repair_claims_flagged(attach(claims, facts, ["policy_id"]), p)
     orphans = orphan_claims(k, p, repeated)
-    judge("claims", claims_outside_period(orphans.rows, p, repeated).rows, claims.columns)
+    judge("claims", claims_outside_period(orphans.rows, p, repeated, facts).rows, claims.columns)
 
     k = claim_resolutions(healed.kept("claims"))
     judge("payments", repair_payments_flagged(invalid_payments(payments, p, k).rows, k), payments.columns)

@@ -61,12 +61,32 @@ def test_invalid_payments_with_a_hot_policy(spark, low_thresholds):
     assert removed == payments.where((F.col("claim_id").cast("int") >= 600) | F.col("policy_id").isNull()).count()
 
 
+def _shuffled(df) -> list[str]:
+    """The columns that each shuffle of the plan sends."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", plan)
+
+
+def test_customers_are_not_shuffled_for_few_shared_emails(spark, low_thresholds):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    n = F.col("id").cast("string")
+    # Made-up customers; the last two share the address of the first.
+    customers = spark.range(0, 20000, 1, 8).select(
+        n.alias("customer_id"),
+        F.concat(F.when(F.col("id") >= 19998, "0").otherwise(n), F.lit("@example.com")).alias("email"),
+        F.timestamp_seconds("id").alias("created_at"),
+        F.sha2(n, 256).alias("note"),
+    )
+    split = H.dedupe_customers(customers)
+    assert sorted(r.customer_id for r in split.removed.collect()) == ["19998", "19999"]
+    with_id = split.kept.where(F.col("customer_id").isNotNull())
+    assert not any("note" in columns for columns in _shuffled(with_id))
+
+
 def test_full_payments_are_shuffled_once(spark, low_thresholds):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
     payments = _payments(spark).withColumn("note", F.sha2("payment_id", 256))
     policies = spark.range(500).select(F.col("id").cast("string").alias("policy_id"), F.lit("Active").alias("status"))
     claims = spark.range(600).select(F.col("id").cast("string").alias("claim_id"))
     kept = H.invalid_payments(payments, policies, claims).kept
-    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
-    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", plan)
-    assert sum("note" in columns for columns in shuffled) == 1
+    assert sum("note" in columns for columns in _shuffled(kept)) == 1
